@@ -50,8 +50,8 @@ def values(df: DataFrame, *value_cols: str) -> DataFrame:
 
 
 def swap_key_value(df: DataFrame, key: str, value: str) -> DataFrame:
-    """Exchange the key and value columns, keeping their names."""
-    return df.select(F.col(value).alias(key), F.col(key).alias(value))
+    """Exchange the roles of key and value: the value column comes first, as the key."""
+    return df.select(value, key)
 
 
 def route_index(index: Column, n: int) -> Column:

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from keyflow.plans import keyed, revenue, windowed
+from keyflow.plans import enrollments, keyed, purchases, revenue, windowed
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -30,6 +30,22 @@ CASES = [
     (windowed.window_then_map, windowed.WINDOW_THEN_MAP_SQL),
     (windowed.discarding_count_panes, windowed.DISCARDING_COUNT_PANES_SQL),
     (windowed.accumulating_count_panes, windowed.ACCUMULATING_COUNT_PANES_SQL),
+    (enrollments.enrollment_profile, enrollments.ENROLLMENT_PROFILE_SQL),
+    (enrollments.courses_per_student, enrollments.COURSES_PER_STUDENT_SQL),
+    (enrollments.enrollments_per_student, enrollments.ENROLLMENTS_PER_STUDENT_SQL),
+    (enrollments.enrollments_per_course, enrollments.ENROLLMENTS_PER_COURSE_SQL),
+    (enrollments.distinct_enrollments, enrollments.DISTINCT_ENROLLMENTS_SQL),
+    (enrollments.distinct_students, enrollments.DISTINCT_STUDENTS_SQL),
+    (enrollments.course_students, enrollments.COURSE_STUDENTS_SQL),
+    (enrollments.students_without_major, enrollments.STUDENTS_IN_ONE_TABLE_SQL),
+    (enrollments.course_major_mix, enrollments.COURSE_MAJOR_MIX_SQL),
+    (enrollments.enrollment_keys_values, enrollments.ENROLLMENT_KEYS_VALUES_SQL),
+    (purchases.device_purchases, purchases.DEVICE_PURCHASES_SQL),
+    (purchases.device_purchases_json, purchases.DEVICE_PURCHASES_JSON_SQL),
+    (purchases.apps_on_min_devices, purchases.APPS_ON_MIN_DEVICES_SQL),
+    (purchases.popular_app_devices, purchases.POPULAR_APP_DEVICES_SQL),
+    (purchases.purchases_of_popular_apps, purchases.PURCHASES_OF_POPULAR_APPS_SQL),
+    (purchases.popular_app_revenue, purchases.POPULAR_APP_REVENUE_SQL),
 ]
 
 
