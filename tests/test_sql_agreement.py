@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from keyflow.plans import enrollments, keyed, purchases, revenue, windowed
+from keyflow.plans import enrollments, keyed, purchases, revenue, windowed, words
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -46,6 +46,14 @@ CASES = [
     (purchases.popular_app_devices, purchases.POPULAR_APP_DEVICES_SQL),
     (purchases.purchases_of_popular_apps, purchases.PURCHASES_OF_POPULAR_APPS_SQL),
     (purchases.popular_app_revenue, purchases.POPULAR_APP_REVENUE_SQL),
+    (words.word_counts, words.WORD_COUNTS_SQL),
+    (words.frequent_words, words.FREQUENT_WORDS_SQL),
+    (words.word_counts_per_path, words.WORD_COUNTS_PER_PATH_SQL),
+    (words.line_words, words.LINE_WORDS_SQL),
+    (words.route_lines, words.ROUTE_LINES_SQL),
+    (words.route_and_merge, words.ROUTE_AND_MERGE_SQL),
+    (words.lines_containing_any, words.LINES_CONTAINING_ANY_SQL),
+    (words.compress_text_lines, words.LINE_VALUE_COUNTS_SQL),
 ]
 
 
