@@ -11,7 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optionally signed run of decimal digits: the integer syntax accepted.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# \A and \z anchor the whole text (Java's $ would also match before a final line break).
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
 
 def split_fields(line: Column) -> Column:

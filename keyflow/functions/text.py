@@ -35,4 +35,4 @@ def contains_any(text: Column, chars: Iterable[str]) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Null, empty, or only white space."""
-    return text.isNull() | text.rlike(r"^\s*$")
+    return text.isNull() | text.rlike(r"\A\s*\z")

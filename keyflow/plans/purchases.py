@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.functions import wire
 from keyflow.operators.aggregate import keys_with_min_distinct, sum_and_union, total
 from keyflow.operators.joins import assert_reconciled, join_one_to_one, side_input_filter
 from keyflow.session import materialize, run_dir
 from keyflow.sources.csv import Field, parse_lines, quarantine, valid_rows
+from keyflow.sources.records import base64_line, encode_purchase_summaries
 from keyflow.sources.tables import read_table
 from keyflow.sources.text import write_text
 
@@ -142,19 +142,12 @@ def device_purchases_json(spark: SparkSession, base_dir: str, out_dir: str | Non
     return lines.select(F.get_json_object("value", "$.dev_id.id").alias("dev_id"), F.col("value").alias("json"))
 
 
-def summary_record(df: DataFrame):
-    """Binary record of a summary: dev_id=1 {id=1}, iap_total=2 int64, iap_app=3 repeated string."""
-    return wire.message(
-        wire.message_field(1, wire.string_field(1, F.col("dev_id")), F.lit(True)),
-        wire.int_field(2, F.col("iap_total")),
-        wire.repeated_string_field(3, F.col("iap_app")))
-
-
 def device_purchases_base64(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-device summaries as Base64 binary records, one line each, written to text shards."""
     out = out_dir or run_dir(spark, "device_purchases_base64")
     summaries = purchase_summaries(valid_purchases(spark, base_dir))
-    encoded = materialize(summaries.select("dev_id", wire.base64_line(summary_record(summaries)).alias("line")))
+    records = encode_purchase_summaries(summaries)
+    encoded = materialize(records.select("dev_id", base64_line(F.col("payload")).alias("line")))
     write_text(encoded, "line", f"{out}/records")
     return encoded
 

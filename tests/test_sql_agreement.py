@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from keyflow.plans import enrollments, keyed, purchases, revenue, windowed, words
+from keyflow.plans import bid_requests, enrollments, keyed, purchases, revenue, windowed, words
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -54,6 +54,10 @@ CASES = [
     (words.route_and_merge, words.ROUTE_AND_MERGE_SQL),
     (words.lines_containing_any, words.LINES_CONTAINING_ANY_SQL),
     (words.compress_text_lines, words.LINE_VALUE_COUNTS_SQL),
+    (bid_requests.bid_request_os_counts, bid_requests.OS_COUNTS_SQL),
+    (bid_requests.flatten_blocked_apps, bid_requests.BLOCKED_APPS_SQL),
+    (bid_requests.blocked_app_frequency, bid_requests.BLOCKED_APP_FREQUENCY_SQL),
+    (bid_requests.profile_encoded_size, bid_requests.ENCODED_SIZE_SQL),
 ]
 
 
