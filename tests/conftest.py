@@ -12,11 +12,11 @@ import time
 
 import pytest
 
+from keyflow.session import build_session
+
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from keyflow.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
