@@ -13,9 +13,9 @@ from pyspark.sql import types as T
 
 from keyflow.operators.aggregate import sorted_values, total
 from keyflow.operators.panes import count_trigger_panes
-from keyflow.operators.windows import (fixed_window_agg, result_timestamp, session_window_agg,
-                                       sliding_window_agg, window_metadata as with_metadata,
-                                       with_event_time)
+from keyflow.operators.windows import (fixed_window_agg, result_timestamp, sliding_window_agg,
+                                       window_metadata as with_metadata, with_event_time)
+from keyflow.operators.windows import session_totals as sessions_of
 from keyflow.sources.tables import read_table
 
 SPECIAL_KEY = "com.kalomi.checkout"
@@ -153,19 +153,21 @@ def sliding_window_totals(spark: SparkSession, base_dir: str) -> DataFrame:
                               total(F.col("value")).alias("total"), F.count(F.lit(1)).alias("n"))
 
 
+def _sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sessions_of(read_table(spark, base_dir, "key_events"), ["key"], "event_ms", "value", SESSION_GAP_MS)
+
+
 def session_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per key and activity session (gap 6 minutes): bounds, total and count."""
-    return session_window_agg(_stamped(spark, base_dir), ["key"], "ts", SESSION_GAP_MS,
-                              total(F.col("value")).alias("total"), F.count(F.lit(1)).alias("n"))
+    return _sessions(spark, base_dir).select("key", "window_start", "window_end", "total", "n")
 
 
 def sessions_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per key: number of sessions, most rows in one, longest span in milliseconds."""
-    sessions = session_window_agg(_stamped(spark, base_dir), ["key"], "ts", SESSION_GAP_MS,
-                                  F.count(F.lit(1)).alias("n"),
-                                  (F.max(F.unix_millis("ts")) - F.min(F.unix_millis("ts"))).alias("span"))
+    sessions = _sessions(spark, base_dir)
     return sessions.groupBy("key").agg(F.count(F.lit(1)).alias("n_sessions"),
-                                       F.max("n").alias("max_rows"), F.max("span").alias("max_span_ms"))
+                                       F.max("n").alias("max_rows"),
+                                       F.max(F.col("last_ms") - F.col("first_ms")).alias("max_span_ms"))
 
 
 def window_values(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -166,3 +166,74 @@ def test_heavy_hitters_bounds(spark):
     n = len(items)
     assert "a" in got and "b" in got and "c" not in got
     assert all(abs(got[w] - items.count(w)) <= 0.001 * n for w in got)
+
+
+@pytest.mark.parametrize("parts", [1, 3, 8])
+def test_session_fragments_do_not_depend_on_partitioning(spark, sf_small, parts):
+    from keyflow.operators.windows import session_totals
+    from keyflow.plans.windowed import SESSION_TOTALS_SQL
+    from tests.oracle import assert_matches_sql
+    ev = spark.read.parquet(f"{sf_small}/key_events.parquet").repartition(parts)
+    got = session_totals(ev, ["key"], "event_ms", "value", 6 * 60 * 1000).select(
+        "key", "window_start", "window_end", "total", "n")
+    assert_matches_sql(got, sf_small, SESSION_TOTALS_SQL)
+
+
+def test_session_fragments_fixture(spark):
+    data = [("A", 1, 0), ("A", 3, 5), ("A", 5, 11), ("A", 7, 14), ("A", 9, 21),
+            ("B", 2, 3), ("B", 4, 8), ("B", 6, 13), ("B", 8, 21), (None, 1, 0), (None, 2, 6)]
+    ev = _events(spark, data).withColumn("ms", F.unix_millis("ts")).repartition(4)
+    from keyflow.operators.windows import session_totals
+    got = _spans(session_totals(ev, ["key"], "ms", "value", 6 * 60 * 1000))
+    assert got == {"A": [(0, 11, 4), (11, 20, 12), (21, 27, 9)], "B": [(3, 19, 12), (21, 27, 8)],
+                   None: [(0, 6, 1), (6, 12, 2)]}
+
+
+def test_key_value_shaping(spark):
+    df = spark.createDataFrame([("a", 1), ("b", 2), ("a", 1)], "k string, v int")
+    keyed = rows.with_keys(df, F.upper("k"))
+    assert sorted((r.key, r.value.v) for r in keyed.collect()) == [("A", 1), ("A", 1), ("B", 2)]
+    assert sorted(r.k for r in rows.keys(df, "k").collect()) == ["a", "a", "b"]
+    assert sorted(r.v for r in rows.values(df, "v").collect()) == [1, 1, 2]
+    assert rows.swap_key_value(df, "k", "v").columns == ["v", "k"]
+    rec = df.select("k", F.struct(F.lit(None).cast("string").alias("id"), F.col("v").alias("v")).alias("r"))
+    assert {r.r.id for r in rows.embed_key(rec, "r", "id", F.col("k")).collect()} == {"a", "b"}
+    assert rows.union_all([df, df, df]).count() == 9
+    assert aggregate.count_per_element(df).where("n = 2").count() == 1
+
+
+def test_threshold_complements_cover_the_input(spark):
+    df = spark.createDataFrame([("A", 1), ("B", 11), ("C", 21), ("D", None)], "key string, value int")
+    keep = rows.threshold_keys(df, "value", 10, ["key"])
+    rej = rows.threshold_rejects(df, "value", 10, ["key"])
+    assert sorted(r.key for r in keep.collect()) == ["B", "C"]
+    assert sorted(r.key for r in rej.collect()) == ["A", "D"]
+    assert [r.key for r in rows.threshold_keys(df, "value", 0, ["key"]).collect()] == ["A", "B", "C"]
+    recs = rows.threshold_records(spark.createDataFrame([("B", 1), ("B", 11), ("B", 21)], "key string, value int"),
+                                  "value", 20, [], ["key", "value"])
+    assert [tuple(r.record) for r in recs.collect()] == [("B", 21)]
+
+
+def test_user_functions(spark):
+    import pandas as pd
+    from keyflow.operators.custom import apply_partitions, apply_scalar, apply_table_fn
+    df = spark.createDataFrame([("data",), ("processing",), ("",)], "value string")
+    shout = apply_scalar(lambda s: s.str.upper(), "string")
+    assert sorted(r.u for r in df.select(shout("value").alias("u")).collect()) == ["", "DATA", "PROCESSING"]
+    split = apply_table_fn(df, lambda pdf: pd.DataFrame(
+        {"ch": [c for v in pdf["value"] for c in v[:2]]}), "ch string")
+    assert sorted(r.ch for r in split.collect()) == ["a", "d", "p", "r"]
+    events = []
+
+    def setup():
+        return {"seen": 0}
+
+    def process(res, pdf):
+        res["seen"] += len(pdf)
+        return pdf.assign(n=len(pdf))
+
+    def teardown(res):
+        events.append(res["seen"])
+
+    out = apply_partitions(df.coalesce(1), setup, process, teardown, "value string, n long")
+    assert out.count() == 3
