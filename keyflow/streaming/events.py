@@ -9,7 +9,7 @@ Update-mode jobs (fixed windows, global totals) keep every key and window
 in state and drop nothing. Append-mode jobs (sessions, window value lists)
 emit each result once, after the watermark passes it; the watermark delay
 is ``lateness``, so rows later than that are dropped. A finite input is
-ended by :func:`finish`, which feeds one far-future end marker through a
+ended by :func:`end_input`, which feeds one far-future end marker through a
 second source so every open window closes; the marker never reaches the
 output.
 """
@@ -99,11 +99,14 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def finish(spark: SparkSession, run: StreamRun, restart: Callable[[], StreamingQuery]) -> None:
-    """End a finite input: add the end marker and run once more, closing every window."""
+def end_input(spark: SparkSession, run: StreamRun) -> None:
+    """Declare the input finished: publish the end marker, which closes every window.
+
+    After it, the job's watermark is far in the future, so the stream
+    accepts no further rows; use it only when the input is complete.
+    """
     marker = spark.createDataFrame([(None, None, None, END_MARKER_MS, END_MARKER_MS)], KEY_EVENTS)
     marker.write.mode("append").parquet(run.markers)
-    run_until_caught_up(restart())
 
 
 # ---- queries --------------------------------------------------------------------------------
@@ -167,16 +170,18 @@ def run_update_job(spark: SparkSession, source: Source, run: StreamRun, build: C
 
 def run_append_job(spark: SparkSession, source: Source, run: StreamRun, build: Callable[[DataFrame], DataFrame],
                    schema: str, max_files_per_trigger: int | None = None, end_of_input: bool = True) -> DataFrame:
-    """Run an append-mode job over what is in ``source`` now; optionally close all windows."""
+    """Run an append-mode job over what is in ``source`` now.
+
+    With ``end_of_input`` the input is declared complete first, so the same
+    run also closes and emits every remaining window.
+    """
     # An empty marker folder, so the second source has something to watch from the start.
     spark.createDataFrame([], KEY_EVENTS).write.mode("ignore").parquet(run.markers)
-
-    def start() -> StreamingQuery:
-        stream = event_stream(spark, source, max_files_per_trigger, markers=run.markers)
-        return _start(build(stream), run, "append", BatchTable(run.table, keep=~F.col(MARKER), drop=[MARKER]))
-    run_until_caught_up(start())
     if end_of_input:
-        finish(spark, run, start)
+        end_input(spark, run)
+    stream = event_stream(spark, source, max_files_per_trigger, markers=run.markers)
+    run_until_caught_up(_start(build(stream), run, "append",
+                               BatchTable(run.table, keep=~F.col(MARKER), drop=[MARKER])))
     return read_append_table(spark, run.table, schema)
 
 
