@@ -289,7 +289,7 @@ def generate_bid_requests(spark: SparkSession, base_dir: str, n: int = GENERATED
 
     def keep_half(name: str, words: list[str]) -> Column:
         arr = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
-        return F.filter(arr, lambda w: F.xxhash64(F.lit(seed), F.lit(name), row, w).bitwiseAND(1) == 1)
+        return F.filter(arr, lambda w, i: F.xxhash64(F.lit(seed), F.lit(name), row, i).bitwiseAND(1) == 1)
 
     return rows.select(
         _uuid_text(_feistel64(row, "id", seed), F.xxhash64(F.lit(seed), F.lit("id"), row)).alias("id"),
