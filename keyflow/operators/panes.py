@@ -11,35 +11,64 @@ batch and streaming agree:
 
 Discarding panes total only their new rows; accumulating panes total all
 rows so far, so the closing pane always equals the window's full sum.
+
+Ranking rows inside a group is the costly step. With a ``bucket`` column
+(non-decreasing in the order, e.g. the second of the event time) a group is
+split into buckets: rows are ranked inside their bucket, and each bucket's
+offset is the row count of the earlier buckets of its group, taken from a
+small aggregate. No task then has to sort a whole hot group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+GROUP = "_group"
+
+
+def rank_in_groups(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
+                   bucket: Column | None = None) -> DataFrame:
+    """Adds ``_rn`` (1-based rank by ``order_cols`` within the group) and ``_cnt`` (group size).
+
+    Also adds ``_group``, a struct of the group columns (a null key is a key).
+    """
+    g = df.withColumn(GROUP, F.struct(*group_cols))
+    if bucket is None:
+        ordered = Window.partitionBy(GROUP).orderBy(*order_cols)
+        return (g.withColumn("_rn", F.row_number().over(ordered))
+                 .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(GROUP))))
+    b = g.withColumn("_bucket", bucket)
+    counts = b.groupBy(GROUP, "_bucket").agg(F.count(F.lit(1)).alias("_c"))
+    earlier = Window.partitionBy(GROUP).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(GROUP, "_bucket",
+                            F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_before"),
+                            F.sum("_c").over(Window.partitionBy(GROUP)).alias("_cnt"))
+    inside = Window.partitionBy(GROUP, "_bucket").orderBy(*order_cols)
+    ranked = b.withColumn("_r", F.row_number().over(inside))
+    return (ranked.join(offsets, [GROUP, "_bucket"])
+                  .withColumn("_rn", F.col("_r") + F.col("_before"))
+                  .drop("_r", "_before", "_bucket"))
+
 
 def count_trigger_panes(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-                        value: str, n: int, accumulating: bool = False) -> DataFrame:
+                        value: str, n: int, accumulating: bool = False,
+                        bucket: Column | None = None) -> DataFrame:
     """One row per group and pane: ``pane_index``, ``timing``, ``is_last``, ``n_new``, ``total``."""
     group_cols = list(group_cols)
-    ordered = Window.partitionBy(*group_cols).orderBy(*order_cols)
-    whole = Window.partitionBy(*group_cols)
-    ranked = (df.withColumn("_rn", F.row_number().over(ordered))
-                .withColumn("_cnt", F.count(F.lit(1)).over(whole)))
+    ranked = rank_in_groups(df, group_cols, order_cols, bucket)
     full = (F.col("_cnt") / n).cast("bigint") * n
-    pane = F.when(F.col("_rn") <= full, ((F.col("_rn") - 1) / n).cast("bigint")).otherwise(
-        (F.col("_cnt") / n).cast("bigint"))
+    last_pane = (F.col("_cnt") / n).cast("bigint")
+    pane = F.when(F.col("_rn") <= full, ((F.col("_rn") - 1) / n).cast("bigint")).otherwise(last_pane)
     # The last row of a group whose count divides evenly also opens the empty closing pane.
     entry = F.struct(pane.alias("p"), F.col(value).cast("bigint").alias("v"), F.lit(1).alias("c"))
-    closing = F.struct((F.col("_cnt") / n).cast("bigint").alias("p"), F.lit(None).cast("bigint").alias("v"),
-                       F.lit(0).alias("c"))
+    closing = F.struct(last_pane.alias("p"), F.lit(None).cast("bigint").alias("v"), F.lit(0).alias("c"))
     entries = F.when((F.col("_rn") == F.col("_cnt")) & (F.col("_cnt") % n == 0),
                      F.array(entry, closing)).otherwise(F.array(entry))
-    exploded = ranked.select(*group_cols, "_cnt", F.explode(entries).alias("e"))
-    panes = (exploded.groupBy(*group_cols, F.col("e.p").alias("pane_index"))
+    exploded = ranked.select(GROUP, "_cnt", F.explode(entries).alias("e"))
+    panes = (exploded.groupBy(GROUP, F.col("e.p").alias("pane_index"))
                      .agg(F.sum("e.c").cast("bigint").alias("n_new"),
                           F.coalesce(F.sum("e.v"), F.lit(0).cast("bigint")).alias("total"),
                           F.max("_cnt").alias("_cnt")))
@@ -50,7 +79,8 @@ def count_trigger_panes(df: DataFrame, group_cols: Sequence[str], order_cols: Se
         "is_last": is_last,
     })
     if accumulating:
-        running = Window.partitionBy(*group_cols).orderBy("pane_index").rowsBetween(
+        running = Window.partitionBy(GROUP).orderBy("pane_index").rowsBetween(
             Window.unboundedPreceding, Window.currentRow)
         panes = panes.withColumn("total", F.sum("total").over(running))
-    return panes.select(*group_cols, "pane_index", "timing", "is_last", "n_new", "total")
+    return panes.select(*[F.col(f"{GROUP}.{c}").alias(c) for c in group_cols],
+                        "pane_index", "timing", "is_last", "n_new", "total")

@@ -21,6 +21,8 @@ from keyflow.sources.tables import read_table
 SPECIAL_KEY = "com.kalomi.checkout"
 SESSION_GAP_MS = 6 * 60 * 1000
 PANE_ROWS = 3
+# Rows of a key and window are ranked inside one-second buckets of event time.
+PANE_BUCKET_MS = 1000
 
 _STAMPED = "(SELECT * FROM key_events WHERE event_ms IS NOT NULL)"
 
@@ -203,8 +205,9 @@ def window_then_map(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _panes(spark: SparkSession, base_dir: str, accumulating: bool) -> DataFrame:
     stamped = _stamped(spark, base_dir).withColumn("window_start", F.window("ts", "10 minutes").start)
+    bucket = F.floor(F.col("event_ms") / PANE_BUCKET_MS)
     return count_trigger_panes(stamped, ["key", "window_start"], ["ts", "event_id"], "value",
-                               PANE_ROWS, accumulating=accumulating)
+                               PANE_ROWS, accumulating=accumulating, bucket=bucket)
 
 
 def discarding_count_panes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -146,11 +146,15 @@ def test_fixed_sliding_and_session_windows(spark):
     ([i + 1 for i in range(19)], [[6, 15, 24, 10], [36, 45, 54, 0]], [[6, 21, 45, 55], [36, 81, 135, 135]]),
     ([2 ** (i % 10) for i in range(19)], [[7, 56, 448, 512], [7, 56, 448, 0]], [[7, 63, 511, 1023], [7, 63, 511, 511]]),
 ])
-def test_count_trigger_panes(spark, values, discarding, accumulating):
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_count_trigger_panes(spark, values, discarding, accumulating, bucketed):
     ev = _events(spark, [("A", v, i) for i, v in enumerate(values)]).withColumn(
         "window_start", F.window("ts", "10 minutes").start)
+    # Two-minute buckets split each window into several ranked pieces.
+    bucket = F.floor(F.unix_millis("ts") / 120000) if bucketed else None
     for acc, want in ((False, discarding), (True, accumulating)):
-        panes = count_trigger_panes(ev, ["key", "window_start"], ["ts", "event_id"], "value", 3, accumulating=acc)
+        panes = count_trigger_panes(ev, ["key", "window_start"], ["ts", "event_id"], "value", 3,
+                                    accumulating=acc, bucket=bucket)
         got = {}
         for r in panes.orderBy("window_start", "pane_index").collect():
             got.setdefault(r.window_start, []).append((r.total, r.timing, r.is_last))
