@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from keyflow.plans import bid_requests, enrollments, keyed, purchases, revenue, windowed, words
+from keyflow.plans import bid_requests, enrollments, keyed, purchases, quality, revenue, windowed, words
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -58,6 +58,10 @@ CASES = [
     (bid_requests.flatten_blocked_apps, bid_requests.BLOCKED_APPS_SQL),
     (bid_requests.blocked_app_frequency, bid_requests.BLOCKED_APP_FREQUENCY_SQL),
     (bid_requests.profile_encoded_size, bid_requests.ENCODED_SIZE_SQL),
+    (quality.event_lateness_profile, quality.EVENT_LATENESS_SQL),
+    (quality.duplicate_deliveries, quality.DUPLICATE_DELIVERIES_SQL),
+    (quality.key_totals_once, quality.KEY_TOTALS_ONCE_SQL),
+    (quality.csv_quarantine_summary, quality.CSV_QUARANTINE_SUMMARY_SQL),
 ]
 
 
