@@ -180,3 +180,12 @@ def test_encoded_sizes_match_sql(spark, data_root, scale):
     from tests.oracle import assert_matches_sql
     base = os.path.join(data_root, scale)
     assert_matches_sql(br.profile_encoded_size(spark, base), base, br.ENCODED_SIZE_SQL)
+
+
+def test_reading_v2_records_as_v1_truncates_and_strips(spark):
+    from keyflow.sources.records import decode_bid_requests
+    v2 = message_class(2)(id="z", tmax=2_000_000_000_000, bidfloor_micros=5)
+    v2.device.devicetype = 7
+    lines = spark.createDataFrame([(1, "requests/v2/x", _line(2, v2))], "line_id bigint, path string, value string")
+    (r,) = decode_bid_requests(lines, reader_version=1).collect()
+    assert r.ok and r.tmax == -1454759936 and r.devicetype == 7 and r.had_unknown and r.bidfloor_micros == 0
