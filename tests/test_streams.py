@@ -109,3 +109,23 @@ def test_late_rows_fixture(spark, scratch):
                             ev.WINDOW_TOTALS_SCHEMA, max_files_per_trigger=1, end_of_input=False)
     rows = sorted((r.window_start.minute, r.total) for r in got.collect())
     assert rows == [(0, 3), (10, 44)]
+
+
+def test_window_values_restart_then_end_of_input(spark, sf_small, scratch):
+    from keyflow.streaming import events as ev
+    staged = _split_by_arrival(spark, sf_small, f"{scratch}/staged", 4)
+    src = f"{scratch}/landing"
+    run = ev.StreamRun(f"{scratch}/run")
+
+    def build(e):
+        return ev.window_values_query(e, "10 minutes", ev.DEFAULT_LATENESS)
+
+    for p in staged[:2]:
+        _publish(p, src)
+    partial = ev.run_append_job(spark, Source(src), run, build, ev.WINDOW_VALUES_SCHEMA, end_of_input=False)
+    n_first = partial.count()
+    for p in staged[2:]:
+        _publish(p, src)
+    final = ev.run_append_job(spark, Source(src), run, build, ev.WINDOW_VALUES_SCHEMA, end_of_input=True)
+    assert final.count() >= n_first
+    _same(final, windowed.window_values(spark, sf_small))
