@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyflow.session import ship_code
+
 # Merge the per-batch counts of a task once this many rows have piled up.
 _MERGE_ROWS = 200_000
 
@@ -61,6 +63,7 @@ def _merge(tables: list[pa.Table]) -> pa.Table:
 def heavy_hitters(items: DataFrame, item: str, threshold: int, error: float,
                   name: str = "item", estimate: str = "n_est") -> DataFrame:
     """Items whose estimated count reaches ``threshold``, with that estimate."""
+    ship_code(items.sparkSession)
     schema = T.StructType([T.StructField("item", items.schema[item].dataType),
                            T.StructField("n", T.LongType())])
     survivors = items.select(item).mapInArrow(_local_heavy(error), schema)

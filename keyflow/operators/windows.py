@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.functions.time import from_epoch_ms, minus_ms
+from keyflow.session import ship_code
 
 
 def with_event_time(df: DataFrame, ms: str, name: str = "ts") -> DataFrame:
@@ -116,6 +117,7 @@ def session_totals(df: DataFrame, key_cols: Sequence[str], ms: str, value: str,
     """
     from pyspark.sql import types as T
 
+    ship_code(df.sparkSession)
     key_cols = list(key_cols)
     stamped = df.where(F.col(ms).isNotNull()).select(*key_cols, ms, value)
     frag_schema = T.StructType([stamped.schema[k] for k in key_cols] + [

@@ -28,6 +28,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyflow.session import ship_code
+
 # Strict standard Base64: groups of four from A-Z a-z 0-9 + /, padding only at the end.
 STRICT_BASE64 = r"\A(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
@@ -185,6 +187,7 @@ def _encode_requests(keep: str, fields):
 
 def encode_bid_requests(df: DataFrame, keep: str = "id", layout: str = "full") -> DataFrame:
     """``(keep, payload)``: each typed request as version 1 record bytes under ``layout``."""
+    ship_code(df.sparkSession)
     schema = T.StructType([df.schema[keep], T.StructField("payload", T.BinaryType())])
     cols = list(dict.fromkeys([keep, "id", "device", "badv", "bapp", "bcat", "cur", "tmax"]))
     return df.select(*cols).mapInArrow(_encode_requests(keep, LAYOUTS[layout]), schema)
@@ -198,6 +201,7 @@ def _request_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def encoded_sizes(df: DataFrame) -> DataFrame:
     """Per request, its encoded size under every layout (``full_bytes``, ``core_bytes``)."""
+    ship_code(df.sparkSession)
     schema = T.StructType([T.StructField(f"{n}_bytes", T.LongType()) for n in LAYOUTS])
     return df.select("id", "device", "badv", "bapp", "bcat", "cur", "tmax").mapInArrow(_request_sizes, schema)
 
@@ -222,6 +226,7 @@ def _encode_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def encode_purchase_summaries(df: DataFrame) -> DataFrame:
     """``(dev_id, payload)``: each (dev_id, iap_total, iap_app) summary as record bytes."""
+    ship_code(df.sparkSession)
     schema = T.StructType([T.StructField("dev_id", T.StringType()), T.StructField("payload", T.BinaryType())])
     return df.select("dev_id", "iap_total", "iap_app").mapInArrow(_encode_summaries, schema)
 
@@ -299,6 +304,7 @@ def decode_bid_requests(lines: DataFrame, reader_version: int | None = None) ->
     ``reader_version`` when given. Text checks and Base64 decoding run in
     the JVM; only the record parse runs in Python.
     """
+    ship_code(lines.sparkSession)
     prepared = lines.select("line_id", version_from_path(F.col("path")).alias("version"),
                             strict_base64_bytes(F.col("value")).alias("payload"))
     return prepared.mapInArrow(_decode_batches(reader_version), DECODED)

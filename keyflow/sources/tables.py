@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from keyflow.session import ship_code
+
 KEY_EVENTS = T.StructType([
     T.StructField("event_id", T.LongType()),
     T.StructField("key", T.StringType()),
@@ -73,5 +75,10 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one input table from ``base_dir`` with its declared schema."""
+    """Read one input table from ``base_dir`` with its declared schema.
+
+    Also makes sure executors can import this package, since several jobs
+    run Python over the rows they read.
+    """
+    ship_code(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))

@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceWriter, InputPartition,
                                     WriterCommitMessage)
 
+from keyflow.session import ship_code
+
 _CRC32C_POLY = 0x82F63B78  # Castagnoli polynomial, bit-reversed form
 _MASK_DELTA = 0xA282EAD8
 
@@ -228,6 +230,7 @@ class TFRecordDataSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    ship_code(spark)
     spark.dataSource.register(TFRecordDataSource)
 
 

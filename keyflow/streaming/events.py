@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.functions.time import from_epoch_ms
 from keyflow.operators.aggregate import sorted_values, total
+from keyflow.session import ship_code
 from keyflow.sources.tables import KEY_EVENTS
 from keyflow.streaming.sinks import BatchTable, read_append_table, read_upsert_table
 
@@ -71,6 +72,7 @@ def event_stream(spark: SparkSession, source: Source, max_files_per_trigger: int
 
     Adds ``MARKER`` (true only for the end marker).
     """
+    ship_code(spark)
     reader = spark.readStream.schema(KEY_EVENTS).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
