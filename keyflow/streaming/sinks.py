@@ -1,8 +1,10 @@
-"""Idempotent table sinks for ``foreachBatch``.
+"""Exactly-once table sinks for ``foreachBatch``, without deleting anything.
 
-Each micro-batch is written to its own folder ``batch=<id>`` with
-overwrite, so a batch replayed after a failure or restart replaces its
-earlier copy instead of adding to it. Readers rebuild the table:
+Each micro-batch is written to a new folder ``batch=<id>/attempt=<uuid>``.
+A batch that is replayed after a failure or restart gets a second attempt
+folder holding the same rows; readers keep exactly one attempt per batch, so
+nothing is counted twice and no earlier output has to be removed. Spark's
+output committer only publishes an attempt's files once it completes.
 
 * an upsert table keeps, per key, the row of the latest batch;
 * an append table is the union of all batches (each row emitted once).
@@ -10,6 +12,7 @@ earlier copy instead of adding to it. Readers rebuild the table:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,18 +29,24 @@ class BatchTable:
         out = batch.where(self.keep) if self.keep is not None else batch
         if self.drop:
             out = out.drop(*self.drop)
-        out.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        out.write.mode("error").parquet(f"{self.path}/batch={batch_id}/attempt={uuid.uuid4().hex}")
+
+
+def _one_attempt_per_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    rows = spark.read.schema(f"{schema}, batch bigint, attempt string").parquet(path)
+    chosen = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return rows.join(chosen, ["batch", "attempt"], "left_semi")
 
 
 def read_append_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All rows of an append table."""
-    return spark.read.schema(f"{schema}, batch bigint").parquet(path).drop("batch")
+    """All rows of an append table, one attempt per batch."""
+    return _one_attempt_per_batch(spark, path, schema).drop("batch", "attempt")
 
 
 def read_upsert_table(spark: SparkSession, path: str, schema: str, key_cols: Sequence[str]) -> DataFrame:
     """The latest row per key of an upsert table (a null key is a key)."""
-    rows = spark.read.schema(f"{schema}, batch bigint").parquet(path)
-    value_cols = [c for c in rows.columns if c not in (*key_cols, "batch")]
+    rows = _one_attempt_per_batch(spark, path, schema)
+    value_cols = [c for c in rows.columns if c not in (*key_cols, "batch", "attempt")]
     latest = rows.groupBy(*key_cols).agg(
         F.max_by(F.struct(*value_cols), F.col("batch")).alias("_v"))
     return latest.select(*key_cols, *[F.col(f"_v.{c}").alias(c) for c in value_cols])

@@ -129,3 +129,17 @@ def test_window_values_restart_then_end_of_input(spark, sf_small, scratch):
     final = ev.run_append_job(spark, Source(src), run, build, ev.WINDOW_VALUES_SCHEMA, end_of_input=True)
     assert final.count() >= n_first
     _same(final, windowed.window_values(spark, sf_small))
+
+
+def test_replayed_batch_is_counted_once(spark, scratch):
+    from keyflow.streaming.sinks import BatchTable, read_append_table, read_upsert_table
+    sink = BatchTable(f"{scratch}/t")
+    b0 = spark.createDataFrame([("a", 1), ("b", 2)], "key string, total bigint")
+    b1 = spark.createDataFrame([("a", 5)], "key string, total bigint")
+    sink(b0, 0)
+    sink(b0, 0)  # the same batch delivered again after a restart
+    sink(b1, 1)
+    rows = sorted(tuple(r) for r in read_append_table(spark, f"{scratch}/t", "key string, total bigint").collect())
+    assert rows == [("a", 1), ("a", 5), ("b", 2)]
+    latest = read_upsert_table(spark, f"{scratch}/t", "key string, total bigint", ["key"])
+    assert sorted(tuple(r) for r in latest.collect()) == [("a", 5), ("b", 2)]
