@@ -116,6 +116,8 @@ class _Shard(WriterCommitMessage):
 class _TFRecordWriter(DataSourceWriter):
     def __init__(self, path: str, compression: str | None, batch: int):
         self.path, self.compression, self.batch = path, compression, batch
+        # One staging folder per write job, so commit removes only what this job made.
+        self.staging = f"_temporary-{uuid.uuid4().hex[:12]}"
 
     def write(self, iterator: Iterator) -> _Shard:
         from pyspark import TaskContext
@@ -124,9 +126,9 @@ class _TFRecordWriter(DataSourceWriter):
         part, attempt = ctx.partitionId(), ctx.attemptNumber()
         fs, root = _fs(self.path)
         suffix = ".tfrecord.gz" if self.compression == "gzip" else ".tfrecord"
-        temp = f"{root}/_temporary/part-{part:05d}-{attempt}-{uuid.uuid4().hex[:8]}{suffix}"
-        final = f"{root}/part-{part:05d}{suffix}"
-        fs.create_dir(f"{root}/_temporary", recursive=True)
+        temp = f"{root}/{self.staging}/part-{part:05d}-{attempt}-{uuid.uuid4().hex[:8]}{suffix}"
+        final = f"{root}/part-{part:05d}-{self.staging[-12:]}{suffix}"
+        fs.create_dir(f"{root}/{self.staging}", recursive=True)
         with fs.open_output_stream(temp, compression=self.compression) as out:
             pending: list[bytes] = []
             for row in iterator:
@@ -145,7 +147,7 @@ class _TFRecordWriter(DataSourceWriter):
         for m in messages:
             if m is not None:
                 fs.move(m.temp, m.final)
-        fs.delete_dir(f"{root}/_temporary")
+        fs.delete_dir(f"{root}/{self.staging}")
         with fs.open_output_stream(f"{root}/_SUCCESS"):
             pass
 

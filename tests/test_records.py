@@ -66,7 +66,7 @@ def test_tfrecord_round_trip_and_frames(spark, sf_mid, scratch):
     files = [f for f in os.listdir(f"{scratch}/tfrecord") if f.startswith("part-")]
     total = sum(os.path.getsize(f"{scratch}/tfrecord/{f}") for f in files)
     assert total == sum(len(p) + 16 for (_, p), n in enc.items() for _ in range(n))
-    assert not os.path.exists(f"{scratch}/tfrecord/_temporary")
+    assert not [f for f in os.listdir(f"{scratch}/tfrecord") if f.startswith("_temporary")]
 
 
 def test_tfrecord_gzip_round_trip(spark, scratch):
