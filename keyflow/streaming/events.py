@@ -89,9 +89,13 @@ def _stamped(events: DataFrame) -> DataFrame:
     return events.where(F.col("event_ms").isNotNull()).withColumn("ts", from_epoch_ms(F.col("event_ms")))
 
 
-def _start(result: DataFrame, run: StreamRun, mode: str, sink: BatchTable) -> StreamingQuery:
-    return (result.writeStream.outputMode(mode).option("checkpointLocation", run.checkpoint)
-            .foreachBatch(sink).trigger(availableNow=True).start())
+def _start(result: DataFrame, run: StreamRun, mode: str, sink: BatchTable,
+           every: str | None = None) -> StreamingQuery:
+    """Start the query: to the end of the present input, or every ``every`` (e.g. '1 minute')."""
+    writer = (result.writeStream.outputMode(mode).option("checkpointLocation", run.checkpoint)
+              .foreachBatch(sink))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
@@ -253,3 +257,26 @@ def count_panes_query(events: DataFrame, n: int, size_ms: int, lateness: str) ->
                .select("key", MARKER, "ts", "event_ms", "event_id", "value"))
     return stamped.groupBy("key", MARKER).applyInPandasWithState(
         panes, out_schema, "windows binary", "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def start_update_job(spark: SparkSession, source: Source, run: StreamRun,
+                     build: Callable[[DataFrame], DataFrame], every: str = "1 minute",
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start an update-mode job that keeps running, one micro-batch every ``every``.
+
+    Read the results at any time with ``read_upsert_table(spark, run.table, ...)``.
+    """
+    stream = build(event_stream(spark, source, max_files_per_trigger))
+    return _start(stream, run, "update", BatchTable(run.table), every=every)
+
+
+def start_append_job(spark: SparkSession, source: Source, run: StreamRun,
+                     build: Callable[[DataFrame], DataFrame], every: str = "1 minute",
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start an append-mode job that keeps running; each closed window is written once.
+
+    Call :func:`end_input` when the input is complete to close the last windows.
+    """
+    spark.createDataFrame([], KEY_EVENTS).write.mode("ignore").parquet(run.markers)
+    stream = build(event_stream(spark, source, max_files_per_trigger, markers=run.markers))
+    return _start(stream, run, "append", BatchTable(run.table, keep=~F.col(MARKER), drop=[MARKER]), every=every)

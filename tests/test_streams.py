@@ -143,3 +143,18 @@ def test_replayed_batch_is_counted_once(spark, scratch):
     assert rows == [("a", 1), ("a", 5), ("b", 2)]
     latest = read_upsert_table(spark, f"{scratch}/t", "key string, total bigint", ["key"])
     assert sorted(tuple(r) for r in latest.collect()) == [("a", 5), ("b", 2)]
+
+
+def test_continuous_job_keeps_running_until_stopped(spark, sf_small, scratch):
+    from keyflow.streaming import events as ev
+    from keyflow.streaming.sinks import read_upsert_table
+    run = ev.StreamRun(f"{scratch}/run")
+    q = ev.start_update_job(spark, Source(sf_small, "key_events.parquet"), run,
+                            ev.global_key_totals_query, every="1 second")
+    try:
+        q.processAllAvailable()
+        assert q.isActive
+    finally:
+        q.stop()
+    got = read_upsert_table(spark, run.table, ev.KEY_TOTALS_SCHEMA, ["key"])
+    _same(got, keyed.global_key_totals(spark, sf_small))
