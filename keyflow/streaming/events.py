@@ -118,9 +118,17 @@ def end_input(spark: SparkSession, run: StreamRun) -> None:
 # ---- queries --------------------------------------------------------------------------------
 
 
-def fixed_window_totals_query(events: DataFrame, size: str = "5 minutes") -> DataFrame:
-    """Per key and tumbling window: total and count (update mode, no watermark)."""
-    g = _stamped(events).groupBy("key", F.window("ts", size).alias("w")).agg(
+def fixed_window_totals_query(events: DataFrame, size: str = "5 minutes", lateness: str | None = None) -> DataFrame:
+    """Per key and tumbling window: total and count, revised as rows arrive (update mode).
+
+    Without ``lateness`` every window stays in state and no row is ever
+    dropped; with it, windows older than the watermark leave the state (which
+    bounds it on an endless stream) and rows for them are dropped.
+    """
+    stamped = _stamped(events)
+    if lateness:
+        stamped = stamped.withWatermark("ts", lateness)
+    g = stamped.groupBy("key", F.window("ts", size).alias("w")).agg(
         total(F.col("value")).alias("total"), F.count(F.lit(1)).alias("n"))
     return g.select("key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "total", "n")
