@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyflow.operators.rows import flat_map
-from keyflow.session import materialize, run_dir
+from keyflow.session import materialize, run_dir, ship_code
 from keyflow.sources import tfrecord
 from keyflow.sources.records import (base64_line, decode_bid_requests, decode_one, encode_bid_requests,
                                      encoded_sizes)
@@ -243,16 +243,6 @@ def audit_bid_request_migration(spark: SparkSession, base_dir: str) -> DataFrame
         F.count_if(F.when(v2, F.col("bidfloor_micros") != 0).otherwise(F.size("cur") > 0)).alias("n_stripped"))
 
 
-def _feistel64(x: Column, key: str, seed: int) -> Column:
-    """A bijection on 64-bit integers (three Feistel rounds keyed by ``seed`` and ``key``)."""
-    lo_mask = F.lit(0xFFFFFFFF).cast("bigint")
-    left, right = F.shiftrightunsigned(x, 32), x.bitwiseAND(lo_mask)
-    for r in range(3):
-        f = F.xxhash64(F.lit(seed), F.lit(key), F.lit(r), right).bitwiseAND(lo_mask)
-        left, right = right, left.bitwiseXOR(f)
-    return F.shiftleft(left, 32).bitwiseOR(right)
-
-
 def _uuid_text(unique: Column, random_bits: Column) -> Column:
     h = F.lower(F.concat(F.lpad(F.hex(unique), 16, "0"), F.lpad(F.hex(random_bits), 16, "0")))
     return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
@@ -279,20 +269,71 @@ def generate_bid_requests(spark: SparkSession, base_dir: str, n: int = GENERATED
                           seed: int = GENERATOR_SEED, num_partitions: int | None = None) -> DataFrame:
     """n reproducible random requests drawn from the vocabularies of ``bid_requests``.
 
-    Every value is a hash of (seed, row number, field), so a row does not
-    depend on partitioning or on which attempt of a task computes it. ids
-    and ifas are distinct: half of each is a bijection of the row number.
+    Every value is a function of (seed, row number), so a row does not depend
+    on partitioning or on which attempt of a task computes it. The random
+    draws run vectorized over Arrow batches (``random_requests``); ids and
+    ifas are distinct because half of each is a bijection of the row number.
     """
+    ship_code(spark)
     vocab = request_vocabularies(_requests(spark, base_dir))
     rows = spark.range(0, n, 1, num_partitions) if num_partitions else spark.range(n)
-    row = F.col("id")
-
-    def keep_half(name: str, words: list[str]) -> Column:
-        arr = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
-        return F.filter(arr, lambda w, i: F.xxhash64(F.lit(seed), F.lit(name), row, i).bitwiseAND(1) == 1)
-
-    return rows.select(
-        _uuid_text(_feistel64(row, "id", seed), F.xxhash64(F.lit(seed), F.lit("id"), row)).alias("id"),
-        F.when(F.xxhash64(F.lit(seed), F.lit("os"), row).bitwiseAND(1) == 0, "iOS").otherwise("Android").alias("os"),
-        _uuid_text(_feistel64(row, "ifa", seed), F.xxhash64(F.lit(seed), F.lit("ifa"), row)).alias("ifa"),
-        *[keep_half(c, vocab[c]).alias(c) for c in ("badv", "bapp", "bcat", "cur")])
+    drawn = rows.mapInArrow(random_requests(vocab, seed), GENERATED_DRAWS)
+    return drawn.select(
+        _uuid_text(F.col("id_unique"), F.col("id_random")).alias("id"),
+        F.when(F.col("ios"), "iOS").otherwise("Android").alias("os"),
+        _uuid_text(F.col("ifa_unique"), F.col("ifa_random")).alias("ifa"),
+        "badv", "bapp", "bcat", "cur")
+
+
+LISTS = ("badv", "bapp", "bcat", "cur")
+
+GENERATED_DRAWS = T.StructType(
+    [T.StructField(c, T.LongType()) for c in ("id_unique", "id_random", "ifa_unique", "ifa_random")]
+    + [T.StructField("ios", T.BooleanType())]
+    + [T.StructField(c, T.ArrayType(T.StringType())) for c in LISTS])
+
+
+def _splitmix64(x):
+    """The splitmix64 finalizer on uint64 arrays: a bijection with well-mixed output bits."""
+    import numpy as np
+    x = (x + np.uint64(0x9E3779B97F4A7C15))
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def random_requests(vocab: dict[str, list[str]], seed: int):
+    """Arrow-batch function: random request fields for a batch of row numbers."""
+    import numpy as np
+    import pyarrow as pa
+
+    salts = {name: int(_splitmix64(np.array([seed * 1000003 + i], dtype=np.uint64))[0])
+             for i, name in enumerate(("id", "id_r", "ifa", "ifa_r", "os") + LISTS)}
+    words = {c: pa.array(vocab[c], pa.string()) for c in LISTS}
+
+    def draw(rows, salt):
+        with np.errstate(over="ignore"):
+            return _splitmix64(rows ^ np.uint64(salt))
+
+    def run(batches):
+        with np.errstate(over="ignore"):
+            for batch in batches:
+                rows = batch.column(0).to_numpy().astype(np.uint64)
+                out = {k: pa.array(draw(rows, salts[s]).view(np.int64))
+                       for k, s in (("id_unique", "id"), ("id_random", "id_r"),
+                                    ("ifa_unique", "ifa"), ("ifa_random", "ifa_r"))}
+                out["ios"] = pa.array((draw(rows, salts["os"]) & np.uint64(1)) == 0)
+                for c in LISTS:
+                    size = len(words[c])
+                    # Entry i is kept when bit i % 64 of the row's (i // 64)-th draw is set.
+                    blocks = [draw(rows * np.uint64(64) + np.uint64(j), salts[c]) for j in range((size + 63) // 64)]
+                    bits = np.zeros((len(rows), size), dtype=bool)
+                    for i in range(size):
+                        bits[:, i] = (blocks[i // 64] >> np.uint64(i % 64)) & np.uint64(1) == 1
+                    r, col = np.nonzero(bits)
+                    offsets = np.zeros(len(rows) + 1, dtype=np.int32)
+                    np.cumsum(bits.sum(axis=1), out=offsets[1:])
+                    out[c] = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
+                                                      words[c].take(pa.array(col, pa.int64())))
+                yield pa.RecordBatch.from_pydict(out)
+    return run
