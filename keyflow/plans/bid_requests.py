@@ -75,6 +75,31 @@ SELECT layout, n_records, total_bytes, total_bytes / n_records AS mean_bytes FRO
 """
 
 
+def _json_list(name: str) -> str:
+    return f"""CASE WHEN len({name}) > 0 THEN '"{name}":' || to_json({name}) END"""
+
+
+def _json_text(name: str, expr: str) -> str:
+    return f"""CASE WHEN coalesce({expr}, '') <> '' THEN '"{name}":' || to_json({expr}) END"""
+
+
+_DEVICE_TYPE_JSON = """CASE WHEN device.devicetype = 1 THEN '"devicetype":"MOBILE"'
+     WHEN device.devicetype = 2 THEN '"devicetype":"PC"'
+     WHEN device.devicetype = 3 THEN '"devicetype":"TV"'
+     WHEN coalesce(device.devicetype, 0) <> 0 THEN '"devicetype":"' || CAST(device.devicetype AS VARCHAR) || '"' END"""
+
+# Each request as compact JSON in field-number order, defaults and nulls omitted.
+REQUEST_JSON_SQL = f"""
+SELECT id, '{{' || concat_ws(',',
+    {_json_text('id', 'id')},
+    CASE WHEN device IS NOT NULL THEN '"device":{{' || concat_ws(',',
+        {_json_text('os', 'device.os')}, {_json_text('ifa', 'device.ifa')}, {_DEVICE_TYPE_JSON}) || '}}' END,
+    {_json_list('badv')}, {_json_list('bapp')}, {_json_list('bcat')}, {_json_list('cur')},
+    CASE WHEN coalesce(tmax, 0) <> 0 THEN '"tmax":' || CAST(tmax AS VARCHAR) END) || '}}' AS json
+FROM bid_requests
+"""
+
+
 def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "bid_requests")
 

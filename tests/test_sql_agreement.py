@@ -58,6 +58,7 @@ CASES = [
     (bid_requests.flatten_blocked_apps, bid_requests.BLOCKED_APPS_SQL),
     (bid_requests.blocked_app_frequency, bid_requests.BLOCKED_APP_FREQUENCY_SQL),
     (bid_requests.profile_encoded_size, bid_requests.ENCODED_SIZE_SQL),
+    (bid_requests.export_bid_requests_json, bid_requests.REQUEST_JSON_SQL),
     (quality.event_lateness_profile, quality.EVENT_LATENESS_SQL),
     (quality.duplicate_deliveries, quality.DUPLICATE_DELIVERIES_SQL),
     (quality.key_totals_once, quality.KEY_TOTALS_ONCE_SQL),
