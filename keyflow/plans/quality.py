@@ -8,7 +8,9 @@ CSV file loses to quarantine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.operators.aggregate import total
@@ -17,6 +19,9 @@ from keyflow.plans.revenue import parse_revenue_lines
 from keyflow.sources.tables import read_table
 
 MINUTE_MS, HOUR_MS, DAY_MS = 60_000, 3_600_000, 86_400_000
+# Gaps are found inside one-second buckets of event time, then across bucket edges.
+GAP_BUCKET_MS = 1000
+GAP_QUANTILES = (0.5, 0.9, 0.99)
 
 # Per key: stamped rows, rows arriving more than a minute, an hour, a day late, and the largest delay.
 EVENT_LATENESS_SQL = """
@@ -103,3 +108,40 @@ def csv_quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     both = parts[0].unionByName(parts[1])
     return both.groupBy("source", "path").agg(F.count(F.lit(1)).alias("n_lines"),
                                               F.count_if(~F.col("is_valid")).alias("n_malformed"))
+
+
+def event_gaps(df: DataFrame, key_cols: Sequence[str], ms: str, bucket_ms: int = GAP_BUCKET_MS) -> DataFrame:
+    """Every gap between consecutive stamped events of a key: ``(keys..., gap_ms)``.
+
+    Consecutive events are paired inside small event-time buckets (a window
+    per key and bucket), and across buckets by pairing each non-empty
+    bucket's first event with the previous bucket's last (a window over one
+    small row per key and bucket). No task has to order all events of a key.
+    """
+    key_cols = list(key_cols)
+    stamped = df.where(F.col(ms).isNotNull()).select(*key_cols, ms, F.floor(F.col(ms) / bucket_ms).alias("_b"))
+    inside = Window.partitionBy(*key_cols, "_b").orderBy(ms)
+    interior = (stamped.withColumn("_prev", F.lag(ms).over(inside)).where(F.col("_prev").isNotNull())
+                .select(*key_cols, (F.col(ms) - F.col("_prev")).alias("gap_ms")))
+    edges = stamped.groupBy(*key_cols, "_b").agg(F.min(ms).alias("_first"), F.max(ms).alias("_last"))
+    across = Window.partitionBy(*key_cols).orderBy("_b")
+    boundary = (edges.withColumn("_prev_last", F.lag("_last").over(across))
+                .where(F.col("_prev_last").isNotNull())
+                .select(*key_cols, (F.col("_first") - F.col("_prev_last")).alias("gap_ms")))
+    return interior.unionByName(boundary)
+
+
+def session_gap_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per key with at least two stamped events: the number of gaps between consecutive
+    events, approximate 50th, 90th and 99th percentile gaps, and the largest gap (ms).
+
+    Helps choose a session gap: a gap above most within-burst gaps and below
+    the gaps that separate bursts. Percentiles are mergeable sketches, so a
+    hot key's gaps are combined before the shuffle.
+    """
+    gaps = event_gaps(read_table(spark, base_dir, "key_events"), ["key"], "event_ms")
+    q = F.percentile_approx("gap_ms", list(GAP_QUANTILES), 1_000)
+    prof = gaps.groupBy("key").agg(F.count(F.lit(1)).alias("n_gaps"), q.alias("_q"),
+                                   F.max("gap_ms").alias("max_gap_ms"))
+    return prof.select("key", "n_gaps", F.col("_q")[0].alias("p50_gap_ms"), F.col("_q")[1].alias("p90_gap_ms"),
+                       F.col("_q")[2].alias("p99_gap_ms"), "max_gap_ms")

@@ -241,3 +241,22 @@ def test_user_functions(spark):
 
     out = apply_partitions(df.coalesce(1), setup, process, teardown, "value string, n long")
     assert out.count() == 3
+
+
+def test_event_gaps_equal_consecutive_differences(spark, sf_small):
+    from keyflow.plans.quality import event_gaps
+    ev = spark.read.parquet(f"{sf_small}/key_events.parquet")
+    got = event_gaps(ev, ["key"], "event_ms").toPandas()
+    pdf = ev.select("key", "event_ms").toPandas().dropna(subset=["event_ms"])
+    pdf["key"] = pdf["key"].fillna("\0null")
+    want = []
+    for _, g in pdf.groupby("key"):
+        t = sorted(g["event_ms"].astype("int64"))
+        want += [b - a for a, b in zip(t, t[1:])]
+    assert sorted(got["gap_ms"].astype("int64")) == sorted(want)
+    # Made-up timestamps straddling one-second buckets, including a repeated instant.
+    small = spark.createDataFrame([("k", 999), ("k", 1000), ("k", 1000), ("k", 5400), (None, 1), (None, 3)],
+                                  "key string, ms bigint")
+    from collections import Counter
+    gaps = Counter((r.key, r.gap_ms) for r in event_gaps(small, ["key"], "ms").collect())
+    assert gaps == Counter([("k", 1), ("k", 0), ("k", 4400), (None, 2)])
