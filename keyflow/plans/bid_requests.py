@@ -8,6 +8,8 @@ version 2 for migration; lines that do not decode are quarantined.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -174,10 +176,16 @@ def compare_formats(spark: SparkSession, base_dir: str, out_dir: str | None = No
     out = out_dir or run_dir(spark, "compare_formats")
     enc = materialize(encoded_requests(spark, base_dir))
     b64 = enc.select(base64_line(F.col("payload")).alias("line"))
-    write_text(b64, "line", f"{out}/base64", num_shards=1)
-    write_text(b64, "line", f"{out}/base64_gzip", num_shards=1, compression="gzip")
-    tfrecord.write_tfrecord(enc, "payload", f"{out}/tfrecord", num_shards=1)
-    tfrecord.write_tfrecord(enc, "payload", f"{out}/tfrecord_gzip", num_shards=1, compression="gzip")
+    # Each write is a single-shard job. The two text writes run in helper threads while
+    # this thread writes the TFRecord files (the Python data source is resolved here).
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        text_writes = [pool.submit(write_text, b64, "line", f"{out}/base64", num_shards=1),
+                       pool.submit(write_text, b64, "line", f"{out}/base64_gzip", num_shards=1,
+                                   compression="gzip")]
+        tfrecord.write_tfrecord(enc, "payload", f"{out}/tfrecord", num_shards=1)
+        tfrecord.write_tfrecord(enc, "payload", f"{out}/tfrecord_gzip", num_shards=1, compression="gzip")
+        for f in text_writes:
+            f.result()
     sizes = None
     for fmt in ("base64", "base64_gzip", "tfrecord", "tfrecord_gzip"):
         one = (spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(f"{out}/{fmt}")

@@ -15,6 +15,7 @@ alike. Option ``compression`` = ``gzip`` compresses each shard.
 from __future__ import annotations
 
 import struct
+import threading
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -231,9 +232,18 @@ class TFRecordDataSource(DataSource):
                                int(self.options.get("batchRecords", "512")))
 
 
+_REGISTERED: set[int] = set()
+_REGISTER_LOCK = threading.Lock()
+
+
 def register(spark: SparkSession) -> None:
+    """Register ``format("tfrecord")`` with the session, once (safe from several threads)."""
     ship_code(spark)
-    spark.dataSource.register(TFRecordDataSource)
+    with _REGISTER_LOCK:
+        key = id(spark._jsparkSession)
+        if key not in _REGISTERED:
+            spark.dataSource.register(TFRecordDataSource)
+            _REGISTERED.add(key)
 
 
 def write_tfrecord(df: DataFrame, payload: str, path: str, num_shards: int | None = None,
