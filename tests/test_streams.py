@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from keyflow.plans import keyed, streams, windowed
@@ -41,18 +43,22 @@ def _publish(staged, dest):
             os.link(f"{staged}/{f}", f"{dest}/{os.path.basename(staged)}-{f}")
 
 
-def test_update_jobs_equal_batch(spark, sf_small, scratch):
-    _same(streams.stream_fixed_window_totals(spark, sf_small, out_dir=f"{scratch}/f"),
-          windowed.fixed_window_totals(spark, sf_small))
-    _same(streams.stream_global_key_totals(spark, sf_small, out_dir=f"{scratch}/g"),
-          keyed.global_key_totals(spark, sf_small))
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_update_jobs_equal_batch(spark, data_root, scale, scratch):
+    base = os.path.join(data_root, scale)
+    _same(streams.stream_fixed_window_totals(spark, base, out_dir=f"{scratch}/f"),
+          windowed.fixed_window_totals(spark, base))
+    _same(streams.stream_global_key_totals(spark, base, out_dir=f"{scratch}/g"),
+          keyed.global_key_totals(spark, base))
 
 
-def test_append_jobs_equal_batch(spark, sf_small, scratch):
-    _same(streams.stream_session_totals(spark, sf_small, out_dir=f"{scratch}/s"),
-          windowed.session_totals(spark, sf_small))
-    _same(streams.stream_window_values(spark, sf_small, out_dir=f"{scratch}/v"),
-          windowed.window_values(spark, sf_small))
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_append_jobs_equal_batch(spark, data_root, scale, scratch):
+    base = os.path.join(data_root, scale)
+    _same(streams.stream_session_totals(spark, base, out_dir=f"{scratch}/s"),
+          windowed.session_totals(spark, base))
+    _same(streams.stream_window_values(spark, base, out_dir=f"{scratch}/v"),
+          windowed.window_values(spark, base))
 
 
 def test_restart_from_checkpoint_counts_nothing_twice(spark, sf_small, scratch):
@@ -81,11 +87,13 @@ def test_sessions_restart_and_close_at_end(spark, sf_small, scratch):
     _same(got, windowed.session_totals(spark, sf_small))
 
 
-def test_count_panes_stream_equals_batch(spark, sf_small, scratch):
-    got = streams.stream_count_panes(spark, sf_small, out_dir=f"{scratch}/p")
-    _same(got.drop("total_so_far"), windowed.discarding_count_panes(spark, sf_small))
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_count_panes_stream_equals_batch(spark, data_root, scale, scratch):
+    base = os.path.join(data_root, scale)
+    got = streams.stream_count_panes(spark, base, out_dir=f"{scratch}/p")
+    _same(got.drop("total_so_far"), windowed.discarding_count_panes(spark, base))
     acc = got.drop("total").withColumnRenamed("total_so_far", "total")
-    _same(acc, windowed.accumulating_count_panes(spark, sf_small))
+    _same(acc, windowed.accumulating_count_panes(spark, base))
 
 
 def test_late_rows_fixture(spark, scratch):
