@@ -260,3 +260,29 @@ def test_event_gaps_equal_consecutive_differences(spark, sf_small):
     from collections import Counter
     gaps = Counter((r.key, r.gap_ms) for r in event_gaps(small, ["key"], "ms").collect())
     assert gaps == Counter([("k", 1), ("k", 0), ("k", 4400), (None, 2)])
+
+
+def test_blank_text_fails_the_job(spark):
+    from keyflow.functions.guards import not_blank
+    ok = spark.createDataFrame([("a",), (" b",)], "value string")
+    assert ok.where(not_blank(F.col("value"), "blank line")).count() == 2
+    bad = spark.createDataFrame([("a",), ("  ",)], "value string")
+    with pytest.raises(Exception, match="blank line"):
+        bad.where(not_blank(F.col("value"), "blank line")).count()
+
+
+def test_pane_laws(spark, sf_small):
+    from keyflow.plans import windowed
+    disc = windowed.discarding_count_panes(spark, sf_small)
+    acc = windowed.accumulating_count_panes(spark, sf_small)
+    totals = windowed.window_metadata(spark, sf_small).select("key", "window_start", "total")
+    summed = disc.groupBy("key", "window_start").agg(F.sum("total").alias("total"))
+    last = acc.where("is_last").select("key", "window_start", "total")
+    for df in (summed, last):
+        assert df.exceptAll(totals).count() == 0 and totals.exceptAll(df).count() == 0
+
+
+def test_route_then_union_returns_the_input(spark, sf_small):
+    lines = spark.read.parquet(f"{sf_small}/text_lines.parquet").select("line_id", "value")
+    back = rows.union_all(rows.route(lines, branch_of(F.col("value")), 3)).drop("branch")
+    assert back.exceptAll(lines).count() == 0 and lines.exceptAll(back).count() == 0
