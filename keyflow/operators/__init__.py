@@ -1,0 +1 @@
+"""DataFrame operators: rows, aggregation, joins, user functions, windows, panes, sketches."""

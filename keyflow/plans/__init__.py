@@ -1,0 +1 @@
+"""Ready-made jobs, one function of (spark, base_dir) per result."""

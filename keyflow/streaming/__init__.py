@@ -1,0 +1 @@
+"""Structured Streaming: file-stream sources, exactly-once table sinks, streaming queries."""
