@@ -256,11 +256,8 @@ def migrate_bid_requests(spark: SparkSession, base_dir: str, out_dir: str | None
     ``had_unknown``. Writes the migrated table and returns it.
     """
     out = out_dir or run_dir(spark, "migrate_bid_requests")
-    lines = _lines(spark, base_dir)
-    own = decode_bid_requests(lines).where(F.col("ok")).select("line_id")
-    as_v2 = decode_bid_requests(lines, reader_version=2).select(
+    migrated = decode_bid_requests(_lines(spark, base_dir), reader_version=2).where(F.col("ok")).select(
         "line_id", "version", "id", "devicetype", "tmax", "bidfloor_micros", "had_unknown")
-    migrated = as_v2.join(own, "line_id", "left_semi")
     migrated.write.mode("error").parquet(f"{out}/migrated")
     return spark.read.parquet(f"{out}/migrated")
 

@@ -260,6 +260,8 @@ def _decode_batches(reader_version: int | None):
                 try:
                     if payload is None or version not in (1, 2):
                         raise ValueError("not strict Base64 or unknown version")
+                    if as_version != version:
+                        decode_one(payload, version)  # valid only if it decodes as written
                     m = decode_one(payload, as_version)
                 except Exception as e:  # a record that does not decode is quarantined
                     row["ok"], row["error"] = False, f"{type(e).__name__}: {e}"[:200]
@@ -300,9 +302,10 @@ def strict_base64_bytes(text: Column) -> Column:
 def decode_bid_requests(lines: DataFrame, reader_version: int | None = None) -> DataFrame:
     """Decode ``(line_id, path, value)`` Base64 lines into typed rows plus ``ok``/``error``.
 
-    Each line is read under its own writer version, or under
-    ``reader_version`` when given. Text checks and Base64 decoding run in
-    the JVM; only the record parse runs in Python.
+    A line is valid (``ok``) when it is strict Base64 and decodes under its
+    writer's version. Its fields are read under that version, or under
+    ``reader_version`` when given (a schema migration). Text checks and
+    Base64 decoding run in the JVM; only the record parse runs in Python.
     """
     ship_code(lines.sparkSession)
     prepared = lines.select("line_id", version_from_path(F.col("path")).alias("version"),
