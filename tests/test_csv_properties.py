@@ -1,0 +1,49 @@
+"""The CSV parser agrees with a plain-Python reading of the same rules on generated lines."""
+
+import re
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from keyflow.plans.revenue import REVENUE_FIELDS
+from keyflow.sources.csv import parse_lines
+
+INT32 = (-(2 ** 31), 2 ** 31 - 1)
+INT64 = (-(2 ** 63), 2 ** 63 - 1)
+
+
+def _number(text, bounds):
+    t = text.strip(" ")
+    if not re.fullmatch(r"[+-]?[0-9]+", t, flags=re.ASCII):
+        return None
+    v = int(t)
+    return v if bounds[0] <= v <= bounds[1] else None
+
+
+def reference(line):
+    f = line.split(",")
+    if len(f) < 3 or f[0] == "":
+        return None
+    units, revenue = _number(f[1], INT32), _number(f[2], INT64)
+    if units is None or revenue is None:
+        return None
+    return (f[0], units, revenue)
+
+
+# Made-up field text for the test: digits, signs, spaces, letters, dots, tabs and huge numbers.
+field = st.one_of(
+    st.text(alphabet="0123456789+- .aZé\t", max_size=6),
+    st.integers(min_value=-(2 ** 64), max_value=2 ** 64).map(str),
+    st.integers(min_value=-5, max_value=5).map(lambda n: f" {n} "),
+)
+line = st.lists(field, min_size=0, max_size=5).map(",".join)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(line, min_size=1, max_size=300))
+def test_parser_matches_reference(spark, lines):
+    df = spark.createDataFrame([(i, "f", i, v) for i, v in enumerate(lines)],
+                               "line_id bigint, path string, line_no int, value string")
+    got = {r.line_id: ((r.id, r.units_sold, r.revenue) if r.is_valid else None)
+           for r in parse_lines(df, REVENUE_FIELDS).collect()}
+    assert got == {i: reference(v) for i, v in enumerate(lines)}
