@@ -1,4 +1,4 @@
-"""The CSV parser agrees with a plain-Python reading of the same rules on generated lines."""
+"""Generated inputs: CSV parsing and word splitting agree with plain-Python readings of the rules."""
 
 import re
 
@@ -47,3 +47,19 @@ def test_parser_matches_reference(spark, lines):
     got = {r.line_id: ((r.id, r.units_sold, r.revenue) if r.is_valid else None)
            for r in parse_lines(df, REVENUE_FIELDS).collect()}
     assert got == {i: reference(v) for i, v in enumerate(lines)}
+
+
+# Made-up text for the test: Latin, accented and decomposed letters, Greek, Cyrillic, CJK,
+# digits, underscores, apostrophes, hyphens, tabs and spaces.
+TEXT_ALPHABET = "abcXYZéÉ́ωΩжЖ中文0129_'- \t.!"
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.text(alphabet=TEXT_ALPHABET, max_size=40), min_size=1, max_size=200))
+def test_words_match_unicode_letter_runs(spark, texts):
+    import regex
+    from pyspark.sql import functions as F
+    from keyflow.functions.text import words
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, value string")
+    got = {r.i: r.w for r in df.select("i", words(F.col("value")).alias("w")).collect()}
+    assert got == {i: regex.findall(r"\p{L}+", t) for i, t in enumerate(texts)}
