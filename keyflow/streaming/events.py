@@ -219,6 +219,7 @@ def count_panes_query(events: DataFrame, n: int, size_ms: int, lateness: str) ->
     """
     import pickle
 
+    import numpy as np
     import pandas as pd
     from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -239,12 +240,16 @@ def count_panes_query(events: DataFrame, n: int, size_ms: int, lateness: str) ->
             close_until(state.getCurrentWatermarkMs())
         else:
             close_until(state.getCurrentWatermarkMs())
-            rows = pd.concat(list(batches), ignore_index=True).sort_values(["event_ms", "event_id"], kind="stable")
-            for ms, v in zip(rows["event_ms"].tolist(), rows["value"].tolist()):
+            frames = list(batches)
+            rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+            ms_all = rows["event_ms"].to_numpy(dtype=np.int64)
+            order = np.lexsort((rows["event_id"].to_numpy(dtype=np.int64), ms_all))
+            values = rows["value"].to_numpy(dtype=np.float64)[order]
+            for ms, v in zip(ms_all[order].tolist(), values.tolist()):
                 start = ms - ms % size_ms
                 pane, pend_n, pend_sum, so_far = windows.get(start, (0, 0, 0, 0))
                 pend_n += 1
-                if v is not None and not pd.isna(v):
+                if v == v:
                     pend_sum += int(v)
                     so_far += int(v)
                 if pend_n == n:
