@@ -186,16 +186,27 @@ def run_append_job(spark: SparkSession, source: Source, run: StreamRun, build: C
                    schema: str, max_files_per_trigger: int | None = None, end_of_input: bool = True) -> DataFrame:
     """Run an append-mode job over what is in ``source`` now.
 
-    With ``end_of_input`` the input is declared complete first, so the same
-    run also closes and emits every remaining window.
+    With ``end_of_input`` the input is declared complete and every remaining
+    window is closed and emitted. When all present files fit one micro-batch
+    the end marker rides in that batch (one run). A rate-limited source
+    (``max_files_per_trigger``) is first run to its end, and only then is the
+    marker published and run, so the marker cannot overtake data.
     """
     # An empty marker folder, so the second source has something to watch from the start.
     spark.createDataFrame([], KEY_EVENTS).write.mode("ignore").parquet(run.markers)
-    if end_of_input:
+
+    def start() -> StreamingQuery:
+        stream = event_stream(spark, source, max_files_per_trigger, markers=run.markers)
+        return _start(build(stream), run, "append", BatchTable(run.table, keep=~F.col(MARKER), drop=[MARKER]))
+
+    if end_of_input and not max_files_per_trigger:
         end_input(spark, run)
-    stream = event_stream(spark, source, max_files_per_trigger, markers=run.markers)
-    run_until_caught_up(_start(build(stream), run, "append",
-                               BatchTable(run.table, keep=~F.col(MARKER), drop=[MARKER])))
+        run_until_caught_up(start())
+    else:
+        run_until_caught_up(start())
+        if end_of_input:
+            end_input(spark, run)
+            run_until_caught_up(start())
     return read_append_table(spark, run.table, schema)
 
 

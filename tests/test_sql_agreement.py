@@ -63,6 +63,7 @@ CASES = [
     (quality.duplicate_deliveries, quality.DUPLICATE_DELIVERIES_SQL),
     (quality.key_totals_once, quality.KEY_TOTALS_ONCE_SQL),
     (quality.csv_quarantine_summary, quality.CSV_QUARANTINE_SUMMARY_SQL),
+    (quality.late_row_audit, quality.LATE_ROW_AUDIT_SQL),
 ]
 
 
