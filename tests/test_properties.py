@@ -63,3 +63,21 @@ def test_words_match_unicode_letter_runs(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, value string")
     got = {r.i: r.w for r in df.select("i", words(F.col("value")).alias("w")).collect()}
     assert got == {i: regex.findall(r"\p{L}+", t) for i, t in enumerate(texts)}
+
+
+# Made-up events for the test: a few keys (one null), clustered times with repeats.
+event = st.tuples(st.sampled_from(["a", "b", None]), st.integers(min_value=0, max_value=5000),
+                  st.integers(min_value=-3, max_value=3))
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(event, min_size=1, max_size=300))
+def test_bucketed_rank_equals_plain_rank(spark, events):
+    from pyspark.sql import functions as F
+    from keyflow.operators.panes import rank_in_groups
+    df = spark.createDataFrame([(k, t, i, v) for i, (k, t, v) in enumerate(events)],
+                               "key string, t bigint, event_id bigint, value int")
+    plain = rank_in_groups(df, ["key"], ["t", "event_id"]).select("event_id", "_rn", "_cnt")
+    bucketed = rank_in_groups(df, ["key"], ["t", "event_id"], bucket=F.floor(F.col("t") / 700)).select(
+        "event_id", "_rn", "_cnt")
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, bucketed.collect()))
