@@ -81,3 +81,49 @@ def test_bucketed_rank_equals_plain_rank(spark, events):
     bucketed = rank_in_groups(df, ["key"], ["t", "event_id"], bucket=F.floor(F.col("t") / 700)).select(
         "event_id", "_rn", "_cnt")
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, bucketed.collect()))
+
+
+# Made-up stamped rows: times on a 1-minute grid, so gaps of exactly six minutes occur.
+stamped_row = st.tuples(st.sampled_from(["a", "b", None]), st.integers(min_value=0, max_value=120),
+                        st.one_of(st.none(), st.integers(min_value=-5, max_value=5)))
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(stamped_row, min_size=1, max_size=200), st.integers(min_value=1, max_value=6))
+def test_session_fragments_equal_a_sequential_scan(spark, data, parts):
+    from keyflow.operators.windows import session_totals
+    gap = 6 * 60_000
+    df = spark.createDataFrame([(k, m * 60_000, v) for k, m, v in data], "key string, ms bigint, value int")
+    got = sorted(((r.key or ""), r.first_ms, r.last_ms, r.total, r.n)
+                 for r in session_totals(df.repartition(parts), ["key"], "ms", "value", gap).collect())
+    want = []
+    for key in {k for k, _, _ in data}:
+        rows = sorted((m * 60_000, v) for k, m, v in data if k == key)
+        start = prev = rows[0][0]
+        total = n = 0
+        for t, v in rows:
+            if t - prev >= gap:
+                want.append(((key or ""), start, prev, total, n))
+                start, total, n = t, 0, 0
+            total += v or 0
+            n += 1
+            prev = t
+        want.append(((key or ""), start, prev, total, n))
+    assert got == sorted(want)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["x", "y", "z", None]),
+                          st.one_of(st.none(), st.integers(min_value=-10**12, max_value=10**12))),
+                min_size=1, max_size=300),
+       st.integers(min_value=1, max_value=7))
+def test_user_sums_equal_python_sums(spark, data, parts):
+    from pyspark.sql import types as T
+    from keyflow.operators.custom import BufferedSum, ScalarSum, aggregate_custom
+    df = spark.createDataFrame(data, "key string, value bigint").repartition(parts)
+    want = {}
+    for k, v in data:
+        want[k] = want.get(k, 0) + (v or 0)
+    for fn in (ScalarSum(), BufferedSum(max_buffer=3)):
+        got = {r.key: r.total for r in aggregate_custom(df, ["key"], "value", fn, T.LongType(), "total").collect()}
+        assert got == want
