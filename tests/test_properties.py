@@ -127,3 +127,16 @@ def test_user_sums_equal_python_sums(spark, data, parts):
     for fn in (ScalarSum(), BufferedSum(max_buffer=3)):
         got = {r.key: r.total for r in aggregate_custom(df, ["key"], "value", fn, T.LongType(), "total").collect()}
         assert got == want
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.binary(max_size=3000), min_size=1, max_size=60), st.booleans())
+def test_tfrecord_round_trip_of_any_payloads(spark, payloads, gz):
+    import tempfile
+    from keyflow.sources import tfrecord
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    df = spark.createDataFrame([(p,) for p in payloads], "payload binary")
+    tfrecord.write_tfrecord(df, "payload", out, num_shards=3, compression="gzip" if gz else None)
+    back = tfrecord.read_tfrecord(spark, out).collect()
+    assert sorted(bytes(r.payload) for r in back) == sorted(payloads)
+    assert all(r.frame_bytes == len(r.payload) + 16 for r in back)
