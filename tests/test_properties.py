@@ -140,3 +140,32 @@ def test_tfrecord_round_trip_of_any_payloads(spark, payloads, gz):
     back = tfrecord.read_tfrecord(spark, out).collect()
     assert sorted(bytes(r.payload) for r in back) == sorted(payloads)
     assert all(r.frame_bytes == len(r.payload) + 16 for r in back)
+
+
+# Made-up typed requests for the test.
+text = st.text(alphabet="abcXYZ-0123é", max_size=8)
+device = st.one_of(st.none(), st.fixed_dictionaries({
+    "os": st.one_of(st.none(), text), "ifa": st.one_of(st.none(), text),
+    "devicetype": st.one_of(st.none(), st.integers(min_value=0, max_value=3))}))
+strings = st.one_of(st.none(), st.lists(text, max_size=4))
+request = st.tuples(text, device, strings, strings, strings, strings,
+                    st.one_of(st.none(), st.integers(min_value=-(2 ** 31), max_value=2 ** 31 - 1)))
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(request, min_size=1, max_size=40))
+def test_requests_survive_encode_and_decode(spark, reqs):
+    from pyspark.sql import functions as F
+    from keyflow.sources.records import base64_line, decode_bid_requests, encode_bid_requests
+    from keyflow.sources.tables import BID_REQUESTS
+    rows = [(i, r[0], r[1], *r[2:]) for i, r in enumerate(reqs)]
+    df = spark.createDataFrame([r[1:] for r in rows], BID_REQUESTS).withColumn("n", F.monotonically_increasing_id())
+    enc = encode_bid_requests(df, keep="n")
+    lines = enc.select(F.col("n").alias("line_id"), F.lit("requests/v1/t").alias("path"),
+                       base64_line(F.col("payload")).alias("value"))
+    got = sorted((r.id, r.os, r.ifa, r.devicetype, r.badv, r.bapp, r.bcat, r.cur, r.tmax)
+                 for r in decode_bid_requests(lines).collect() if r.ok)
+    want = sorted((r[1], (r[2] or {}).get("os") or "", (r[2] or {}).get("ifa") or "",
+                   (r[2] or {}).get("devicetype") or 0, r[3] or [], r[4] or [], r[5] or [], r[6] or [], r[7] or 0)
+                  for r in rows)
+    assert got == want
