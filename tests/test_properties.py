@@ -169,3 +169,22 @@ def test_requests_survive_encode_and_decode(spark, reqs):
                    (r[2] or {}).get("devicetype") or 0, r[3] or [], r[4] or [], r[5] or [], r[6] or [], r[7] or 0)
                   for r in rows)
     assert got == want
+
+
+pair = st.tuples(st.sampled_from(["s1", "s2", "S1", " s1", None]), st.one_of(st.none(), st.integers(0, 9)))
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(pair, max_size=40), st.lists(pair, max_size=40))
+def test_cogroup_equals_python_grouping(spark, left, right):
+    from keyflow.operators.joins import cogroup
+
+    def lists(rows, key):
+        vals = [v for k, v in rows if k == key]
+        return sorted(v for v in vals if v is not None) + [None] * sum(v is None for v in vals)
+
+    a = spark.createDataFrame(left, "k string, a int") if left else spark.createDataFrame([], "k string, a int")
+    b = spark.createDataFrame(right, "k string, b int") if right else spark.createDataFrame([], "k string, b int")
+    got = {r.k: (r.left, r.right) for r in cogroup({"left": a, "right": b}, "k").collect()}
+    keys = {k for k, _ in left} | {k for k, _ in right}
+    assert got == {k: (lists(left, k), lists(right, k)) for k in keys}
