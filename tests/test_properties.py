@@ -188,3 +188,14 @@ def test_cogroup_equals_python_grouping(spark, left, right):
     got = {r.k: (r.left, r.right) for r in cogroup({"left": a, "right": b}, "k").collect()}
     keys = {k for k, _ in left} | {k for k, _ in right}
     assert got == {k: (lists(left, k), lists(right, k)) for k in keys}
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.dictionaries(st.one_of(st.none(), st.sampled_from(["a", "b", "c", "A"])), st.integers(-50, 50), max_size=4),
+       st.dictionaries(st.one_of(st.none(), st.sampled_from(["a", "b", "c", "A"])), st.integers(-50, 50), max_size=4))
+def test_join_with_default_equals_python(spark, pos, neg):
+    from keyflow.operators.joins import join_with_default
+    p = spark.createDataFrame(list(pos.items()), "key string, total bigint")
+    n = spark.createDataFrame(list(neg.items()), "key string, total bigint")
+    got = {r.key: (r.positive, r.negative) for r in join_with_default({"positive": p, "negative": n}, "key", 0).collect()}
+    assert got == {k: (pos.get(k, 0), neg.get(k, 0)) for k in set(pos) | set(neg)}
