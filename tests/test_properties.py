@@ -199,3 +199,19 @@ def test_join_with_default_equals_python(spark, pos, neg):
     n = spark.createDataFrame(list(neg.items()), "key string, total bigint")
     got = {r.key: (r.positive, r.negative) for r in join_with_default({"positive": p, "negative": n}, "key", 0).collect()}
     assert got == {k: (pos.get(k, 0), neg.get(k, 0)) for k in set(pos) | set(neg)}
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.text(alphabet="aefwxyz{AEZ09 .é中Ω", max_size=5), min_size=1, max_size=100))
+def test_branches_follow_the_first_code_point(spark, values):
+    from pyspark.sql import functions as F
+    from keyflow.plans.words import branch_of
+
+    def branch(v):
+        if v == "":
+            return 0
+        return 1 if v[0] <= "e" else 2 if v[0] >= "x" else 0
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value string")
+    got = {r.i: r.b for r in df.select("i", branch_of(F.col("value")).alias("b")).collect()}
+    assert got == {i: branch(v) for i, v in enumerate(values)}
