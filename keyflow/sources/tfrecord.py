@@ -26,6 +26,7 @@ from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceWrit
                                     WriterCommitMessage)
 
 from keyflow.session import ship_code
+from keyflow.sources.paths import open_path, qualified
 
 _CRC32C_POLY = 0x82F63B78  # Castagnoli polynomial, bit-reversed form
 _MASK_DELTA = 0xA282EAD8
@@ -93,21 +94,6 @@ def frames(payloads: list[bytes]) -> bytes:
     return bytes(out)
 
 
-def _fs(path: str):
-    """The pyarrow filesystem and in-filesystem path of a path or URI."""
-    import os
-
-    from pyarrow import fs
-    if path.startswith("file:"):
-        local = "/" + path[len("file:"):].lstrip("/")
-        return fs.LocalFileSystem(), local
-    if "://" in path:
-        return fs.FileSystem.from_uri(path)
-    if not os.path.isabs(path):
-        raise ValueError(f"TFRecord paths must be absolute or URIs: {path}")
-    return fs.LocalFileSystem(), path
-
-
 @dataclass
 class _Shard(WriterCommitMessage):
     temp: str
@@ -125,7 +111,7 @@ class _TFRecordWriter(DataSourceWriter):
 
         ctx = TaskContext.get()
         part, attempt = ctx.partitionId(), ctx.attemptNumber()
-        fs, root = _fs(self.path)
+        fs, root = open_path(self.path)
         suffix = ".tfrecord.gz" if self.compression == "gzip" else ".tfrecord"
         temp = f"{root}/{self.staging}/part-{part:05d}-{attempt}-{uuid.uuid4().hex[:8]}{suffix}"
         final = f"{root}/part-{part:05d}-{self.staging[-12:]}{suffix}"
@@ -144,7 +130,7 @@ class _TFRecordWriter(DataSourceWriter):
     def commit(self, messages) -> None:
         if not messages:
             return
-        fs, root = _fs(self.path)
+        fs, root = open_path(self.path)
         for m in messages:
             if m is not None:
                 fs.move(m.temp, m.final)
@@ -153,7 +139,7 @@ class _TFRecordWriter(DataSourceWriter):
             pass
 
     def abort(self, messages) -> None:
-        fs, _ = _fs(self.path)
+        fs, _ = open_path(self.path)
         for m in messages or []:
             if m is not None:
                 try:
@@ -169,14 +155,14 @@ class _TFRecordReader(DataSourceReader):
     def partitions(self):
         from pyarrow import fs as pafs
 
-        fs, root = _fs(self.path)
+        fs, root = open_path(self.path)
         infos = fs.get_file_info(pafs.FileSelector(root, recursive=False))
         files = sorted(i.path for i in infos
                        if i.type == pafs.FileType.File and i.base_name.startswith("part-"))
         return [InputPartition(f) for f in files]
 
     def read(self, partition):
-        fs, _ = _fs(self.path)
+        fs, _ = open_path(self.path)
         name = partition.value
         compression = "gzip" if name.endswith(".gz") else None
         with fs.open_input_stream(name, compression=compression) as src:
@@ -256,10 +242,10 @@ def write_tfrecord(df: DataFrame, payload: str, path: str, num_shards: int | Non
     w = out.write.format("tfrecord").mode("append")
     if compression:
         w = w.option("compression", compression)
-    w.save(path)
+    w.save(qualified(df.sparkSession, path))
 
 
 def read_tfrecord(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the TFRecord shards under ``path``: ``payload, frame_bytes``."""
     register(spark)
-    return spark.read.format("tfrecord").load(path)
+    return spark.read.format("tfrecord").load(qualified(spark, path))
