@@ -7,10 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm import language, mixing, packing, sharding
+from keyflow.llm import language, mixing, neighbours, packing, repetition, sharding, toxicity, warc
+from keyflow.session import run_dir
 
 SHARDS = 8
-HELD_OUT_FOLD = 0
+TOXIC_FROM = 0.3
 
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -36,7 +37,7 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The predicted language of every document, learned from four of five folds."""
-    docs = read(spark, base_dir, "documents").select("doc_id", "text", "lang", (fold("doc_id", 5) == HELD_OUT_FOLD).alias("held_out"))
+    docs = read(spark, base_dir, "documents").select("doc_id", "text", "lang", (fold("doc_id", 5) == 0).alias("held_out"))
     model = language.learn(docs.where(~F.col("held_out")))
     return language.identify(docs.select("doc_id", "held_out", "text"), model).drop("text")
 
@@ -50,3 +51,33 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's position in a mix in which each source weighs the square root of its size."""
     return mixing.mix_sources(read(spark, base_dir, "documents").select("doc_id", "source"))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's toxicity score, learned from the labelled rows of three of four folds."""
+    docs = read(spark, base_dir, "documents").select("doc_id", "text", (fold("doc_id", 4) == 2).alias("held_out"))
+    labels = read(spark, base_dir, "labels").select("doc_id", "toxic").where(fold("doc_id", 4) != 2)
+    index = toxicity.learn(docs, labels)
+    return toxicity.score_toxicity(docs, index).select(
+        "doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"), "evidence")
+
+
+def document_repetition(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's repetition measures, and whether it passes the quality rules."""
+    docs = read(spark, base_dir, "documents").select("doc_id", "text")
+    scored = repetition.judge_repetition(repetition.score_repetition(docs))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return scored.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         failed.alias("base_failed"), (~failed & ~F.col("repetitive")).alias("kept"), "longest_repeat")
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding among all others."""
+    vectors = read(spark, base_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page as it is read back from dictionary-compressed web archives."""
+    files = warc.write_archives(read(spark, base_dir, "pages"), run_dir(spark, "archives"))
+    return warc.read_archives(spark, files).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
