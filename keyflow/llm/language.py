@@ -80,7 +80,7 @@ def learn(docs: DataFrame, *, key: str = "doc_id", text: str = "text", language:
 
     At most ``texts_per_language`` texts of each language take part, those with
     the smallest hashes of their keys. Every language present is learned; more
-    than ``MAX_LANGUAGES`` is an error, as is none.
+    than ``MAX_LANGUAGES`` is an error. Without any, all texts will be ``und``.
     """
     ship_code(docs.sparkSession)
     labelled = docs.where(F.col(text).isNotNull() & F.col(language).isNotNull()).select(
@@ -89,8 +89,10 @@ def learn(docs: DataFrame, *, key: str = "doc_id", text: str = "text", language:
     chosen = (labelled.select("key", "language").withColumn("n", F.row_number().over(order))
               .where(F.col("n") <= texts_per_language).select("key", "language"))
     languages = sorted(r[0] for r in chosen.select("language").distinct().limit(MAX_LANGUAGES + 1).collect())
-    if not 0 < len(languages) <= MAX_LANGUAGES:
-        raise ValueError(f"between 1 and {MAX_LANGUAGES} languages can be learned")
+    if len(languages) > MAX_LANGUAGES:
+        raise ValueError(f"more than {MAX_LANGUAGES} languages")
+    if not languages:
+        return Model([], np.zeros((0, BUCKETS), np.float32))
     number = {name: i for i, name in enumerate(languages)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,6 +126,10 @@ def identify(docs: DataFrame, model: Model, *, text: str = "text") -> DataFrame:
         model = sent.value
         names = np.array([*model.languages, UNKNOWN], dtype=object)
         for batch in batches:
+            if not model.languages:
+                yield pa.record_batch([batch.column(0), pa.array([UNKNOWN] * len(batch)), pa.array([0.0] * len(batch), pa.float64())],
+                                      names=["row", "lang_pred", "score"])
+                continue
             total, letters = np.zeros((len(model.languages), len(batch))), np.zeros(len(batch))
             for row, bucket, n in grams(batch.column(1)):
                 if not len(row):

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm import language, mixing, neighbours, packing, repetition, sharding, toxicity, warc
+from keyflow.llm import language, line_chunks, mixing, near_duplicates, neighbours, packing, repetition, sharding, toxicity, warc
 from keyflow.session import run_dir
 
 SHARDS = 8
@@ -81,3 +81,13 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every page as it is read back from dictionary-compressed web archives."""
     files = warc.write_archives(read(spark, base_dir, "pages"), run_dir(spark, "archives"))
     return warc.read_archives(spark, files).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's near-duplicate group: five-word shingles, similarity 0.75 or more."""
+    return near_duplicates.near_duplicates(read(spark, base_dir, "documents").select("doc_id", "text"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one has."""
+    return line_chunks.remove_repeated_passages(read(spark, base_dir, "documents").select("doc_id", "text"))

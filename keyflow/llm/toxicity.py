@@ -25,8 +25,10 @@ from keyflow.session import ship_code
 #: Learning uses at most so many examples of each label, those with the smallest hashes of their keys.
 EXAMPLES_PER_LABEL = 4000
 MAX_WORDS = 2000
-#: Smallest chi-squared statistic of a word's link with the label: by chance, one word in 100,000 reaches it.
+#: A word's link with the label must be more than chance (chi-squared: one word in 100,000 gets there by luck)
+#: and at least a small effect (phi), which a growing number of examples doesn't lower.
 MIN_ASSOCIATION = 20.0
+MIN_EFFECT = 0.1
 NEIGHBOURS = 15
 _BLOCK = 64
 _WORD = re.compile(r"[^\W\d_]+")
@@ -67,6 +69,9 @@ class NeighbourIndex:
             most = np.zeros(self.blocks)
             np.maximum.at(most, at // _BLOCK, value)
             self.postings[word] = (at, value, most)
+        if not examples:
+            self.default = 0.0
+            return
         # What to say of a text without any of the words: the rate among such examples, with one average text added.
         rate = self.votes[self.labels == 1].sum() / total
         self.default = float((self.votes[silent & (self.labels == 1)].sum() + rate) / (self.votes[silent].sum() + 1))
@@ -114,7 +119,8 @@ def learn(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str
     """Build the index from the texts of ``docs`` that ``labels`` marks 0 or 1.
 
     Other labels, and examples with a null text, are left out. The words are
-    those most strongly linked with the label, either way.
+    those most strongly linked with the label, either way. Without examples
+    every text will score 0.
     """
     ship_code(docs.sparkSession)
     marked = labels.select(F.col(key).cast("long").alias("key"), F.col(label).cast("int").alias("label")).where(F.col("label").isin(0, 1))
@@ -125,7 +131,7 @@ def learn(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str
     sample = texts.join(F.broadcast(chosen), "key").where(F.col("text").isNotNull()).select("key", "text", "label")
     size = {r["label"]: r["count"] for r in texts.join(F.broadcast(chosen), "key").groupBy("label").count().collect()}
     if not size:
-        raise ValueError("no labelled examples")
+        return NeighbourIndex([], {})
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,7 +147,7 @@ def learn(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str
     seen = F.col("a") + F.col("b")
     link = n * gap * gap / (F.greatest(F.lit(toxic * clean), F.lit(1)) * seen * F.greatest(n - seen, F.lit(0.5)))
     vocabulary = {r["word"] for r in sample.mapInArrow(distinct, "word string, label int").groupBy("word").agg(a, b)
-                  .withColumn("link", link.cast("double")).where((F.col("link") >= MIN_ASSOCIATION) & (seen >= 5))
+                  .withColumn("link", link.cast("double")).where((F.col("link") >= max(MIN_ASSOCIATION, n * MIN_EFFECT**2)) & (seen >= 5))
                   .orderBy(F.desc("link"), "word").limit(max_words).collect()}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
