@@ -17,7 +17,9 @@ of which loses a group:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -116,9 +118,19 @@ def send_shingles(parts: int):
     return send
 
 
-def count_shingles(group: pa.Table) -> pa.Table:
+def one_at_a_time(run: Callable[[list[tuple]], pa.RecordBatch], column: int):
+    """Call ``run`` with all rows that share the value of a column, by which a task's rows are sorted."""
+
+    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for _, group in groupby(rows, key=itemgetter(column)):
+            yield run(list(group))
+
+    return groups
+
+
+def count_shingles(rows: list[tuple]) -> pa.RecordBatch:
     """Send back to each block the shingles that more than one text has, with their counts over the corpus."""
-    rows = list(zip(*(group[c].to_pylist() for c in _PARCEL_SHAPE.names)))
     counted = [r for r in rows if r[2] == 1]
     out = [r for r in rows if r[2] != 1]
     if counted:
@@ -134,19 +146,18 @@ def count_shingles(group: pa.Table) -> pa.Table:
             shared = total[at:at + len(own)] > 1
             out.append((part, block, kind, pack(own[shared]), pack(total[at:at + len(own)][shared]), pack(unpack(texts, np.uint32)[shared])))
             at += len(own)
-    return pa.Table.from_batches([parcels(out)])
+    return parcels(out)
 
 
 _SETS = "doc_id long, n_shingles long, shared array<long>, sum long, sum2 long, hashes array<long>"
 
 
-def shared_sets(group: pa.Table) -> pa.Table:
+def shared_sets(rows: list[tuple]) -> pa.RecordBatch:
     """One row a text of a block: its set's size and, if it can have a link, its shared shingles, rarest first.
 
     ``sum`` and ``sum2`` tell different sets apart where all shingles are
     shared; ``hashes`` holds the set's min-hashes.
     """
-    rows = list(zip(*(group[c].to_pylist() for c in _PARCEL_SHAPE.names)))
     ids, size = next((unpack(r[3], np.int64), unpack(r[4], np.int64)) for r in rows if r[2] == 0)
     ones = [r for r in rows if r[2] == 1]
     join = lambda parts, kind: np.concatenate([np.zeros(0, kind), *parts])
@@ -174,7 +185,7 @@ def shared_sets(group: pa.Table) -> pa.Table:
             out.append((key, n, None, None, None, None))
     shape = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int64(), pa.int64(), pa.list_(pa.int64())]
     names = ["doc_id", "n_shingles", "shared", "sum", "sum2", "hashes"]
-    return pa.table({name: pa.array(c, t) for name, c, t in zip(names, zip(*out), shape)})
+    return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), shape)], names=names)
 
 
 def linked(a_size, b_size, overlap):
@@ -318,8 +329,10 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text")
     ship_code(docs.sparkSession)
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     parts = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES
-    sets = materialize(rows.mapInArrow(send_shingles(parts), _PARCEL).groupBy("part").applyInArrow(count_shingles, _PARCEL)
-                       .groupBy("block").applyInArrow(shared_sets, _SETS))
+    counted = (rows.mapInArrow(send_shingles(parts), _PARCEL).repartition(parts, "part").sortWithinPartitions("part")
+               .mapInArrow(one_at_a_time(count_shingles, 0), _PARCEL))
+    sets = materialize(counted.repartition(parts, "block").sortWithinPartitions("block")
+                       .mapInArrow(one_at_a_time(shared_sets, 1), _SETS))
     able = sets.where("shared is not null")
     same = able.groupBy("n_shingles", "sum", "sum2").agg(F.min("doc_id").alias("first"))
     copies = materialize(able.select("doc_id", "n_shingles", "sum", "sum2").join(same, ["n_shingles", "sum", "sum2"]).select("doc_id", "first"))
