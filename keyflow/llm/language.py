@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.llm.rows import pack_row, packed_schema, unpacked
+from keyflow.llm.rows import bound_batches, field, pack_row, packed_schema, unpacked
 from keyflow.llm.words import slices
 from keyflow.session import ship_code
 
@@ -83,6 +83,7 @@ def learn(docs: DataFrame, *, key: str = "doc_id", text: str = "text", language:
     than ``MAX_LANGUAGES`` is an error. Without any, all texts will be ``und``.
     """
     ship_code(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     labelled = docs.where(F.col(text).isNotNull() & F.col(language).isNotNull()).select(
         F.col(key).alias("key"), F.col(text).alias("text"), F.col(language).alias("language"))
     order = Window.partitionBy("language").orderBy(F.xxhash64("key"), "key")
@@ -120,6 +121,7 @@ def identify(docs: DataFrame, model: Model, *, text: str = "text") -> DataFrame:
     """
     spark = docs.sparkSession
     ship_code(spark)
+    bound_batches(spark)
     sent = spark.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +133,7 @@ def identify(docs: DataFrame, model: Model, *, text: str = "text") -> DataFrame:
                                       names=["row", "lang_pred", "score"])
                 continue
             total, letters = np.zeros((len(model.languages), len(batch))), np.zeros(len(batch))
-            for row, bucket, n in grams(batch.column(1)):
+            for row, bucket, n in grams(field(batch.column(0), text)):
                 if not len(row):
                     continue
                 first = np.flatnonzero(np.diff(row, prepend=-1))
@@ -147,6 +149,6 @@ def identify(docs: DataFrame, model: Model, *, text: str = "text") -> DataFrame:
             yield pa.record_batch([batch.column(0), pa.array(names[best], pa.string()), pa.array(value)],
                                   names=["row", "lang_pred", "score"])
 
-    packed = pack_row(docs, F.col(text).alias("text"), without=("lang_pred", "score"))
+    packed = pack_row(docs, without=("lang_pred", "score"))
     return (packed.mapInArrow(score, packed_schema(packed, "lang_pred string, score double"))
             .select(*unpacked(docs, "lang_pred", "score"), "lang_pred", "score"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.rows import pack_row, packed_schema, unpacked
+from keyflow.llm.rows import bound_batches, field, pack_row, packed_schema, unpacked
 from keyflow.session import materialize, ship_code
 
 #: Words from which a repeated passage is removed.
@@ -75,13 +75,14 @@ def remove_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str
     column of the input named ``removed`` is replaced.
     """
     ship_code(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     spans = repeated_spans(docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")), min_words)
-    packed = pack_row(docs, F.col(key).cast("long").alias("id"), F.col(text).alias("text"), without=("removed",)).join(spans, "id", "left")
+    packed = pack_row(docs, F.col(key).cast("long").alias("id"), without=("removed",)).join(spans, "id", "left")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, removed = batch.column(1).to_pylist(), []
-            for i, found in enumerate(batch.column(2).to_pylist()):
+            texts, removed = field(batch.column(0), text).to_pylist(), []
+            for i, found in enumerate(batch.column(1).to_pylist()):
                 gone = passages(texts[i], [(s["first"], s["last"]) for s in found], min_words) if found else []
                 lines = texts[i].split("\n") if gone else []
                 removed.append(["\n".join(lines[a:b + 1]) for a, b in gone])
@@ -92,6 +93,6 @@ def remove_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str
             yield pa.record_batch([batch.column(0), pa.array(texts, pa.string()), pa.array(removed, pa.list_(pa.string()))],
                                   names=["row", "cleaned", "removed"])
 
-    kept = packed.select("row", "text", "spans").mapInArrow(clean, packed_schema(packed, "cleaned string, removed array<string>"))
+    kept = packed.select("row", "spans").mapInArrow(clean, packed_schema(packed, "cleaned string, removed array<string>"))
     columns = [F.col("cleaned").alias(c) if c == text else x for c, x in zip([c for c in docs.columns if c.lower() != "removed"], unpacked(docs, "removed"))]
     return kept.select(*columns, "removed")

@@ -28,14 +28,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm.components import connected_components
+from keyflow.llm.rows import bound_batches
 from keyflow.llm.words import mix, slices, text_bytes, windows, word_hashes, word_spans
 from keyflow.session import materialize, ship_code
 
 SHINGLE = 5
 #: Similarity from which texts are linked, in percent.
 PERCENT = 75
-BLOCK_BYTES = 32 << 20
-RANGE_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
+RANGE_BYTES = 8 << 20
 LEADERS = 3
 LEAF, FAN = 8, 8
 PAIRS_A_TASK = 256
@@ -327,6 +328,7 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text")
     included. Null texts and those without words have an empty set and no link.
     """
     ship_code(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     parts = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES
     counted = (rows.mapInArrow(send_shingles(parts), _PARCEL).repartition(parts, "part").sortWithinPartitions("part")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from keyflow.llm.rows import pack_row, packed_schema, unpacked
+from keyflow.llm.rows import bound_batches, pack_row, packed_schema, unpacked
 from keyflow.session import materialize, ship_code
 
 #: Pieces that one task packs together; each such group leaves a few sequences partly filled.
@@ -84,6 +84,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end: int
     """
     spark = docs.sparkSession
     ship_code(spark)
+    bound_batches(spark)
     spark.sparkContext.addFile(tokenizer)
     name, last = os.path.basename(tokenizer), np.array([end], "<u4").tobytes()
 

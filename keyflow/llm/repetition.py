@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.rows import pack_row, packed_schema, unpacked
+from keyflow.llm.rows import bound_batches, field, pack_row, packed_schema, unpacked
 from keyflow.llm.words import mix, slices, text_bytes, windows, word_hashes, word_spans
 from keyflow.session import ship_code
 
@@ -133,13 +133,14 @@ def score_repetition(docs: DataFrame, *, text: str = "text", min_words: int = MI
     words of the longest such passage. Columns of these names are replaced.
     """
     ship_code(docs.sparkSession)
+    bound_batches(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = measure(batch.column(1), min_words)
+            found = measure(field(batch.column(0), text), min_words)
             yield pa.record_batch([batch.column(0), *(pa.array(x, pa.int64()) for x in found.values())], names=["row", *found])
 
-    packed = pack_row(docs, F.col(text).alias("text"), without=tuple({*MEASURES} - {text.lower()}))
+    packed = pack_row(docs, without=MEASURES)
     schema = packed_schema(packed, ", ".join(f"{m} long" for m in MEASURES))
     return packed.mapInArrow(run, schema).select(*unpacked(docs, *MEASURES), *MEASURES)
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,3 +47,23 @@ def pack_row(rows: DataFrame, *columns: Column, without: tuple[str, ...] = ()) -
 def packed_schema(packed: DataFrame, new: str) -> T.StructType:
     """The schema of a packed row followed by the columns that ``new`` declares."""
     return T.StructType([packed.schema["row"], *T.StructType.fromDDL(new)])
+
+
+def field(rows: pa.Array, name: str) -> pa.Array:
+    """A column out of the packed rows that a task got, so that long texts are not sent twice."""
+    return rows.field([f.name.lower() for f in rows.type].index(name.lower()))
+
+
+#: Bytes of text and other columns that Python tasks get at a time.
+BATCH_BYTES = 8 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python in batches of bounded bytes, unless the session sets a smaller bound.
+
+    The default bounds them by their number only, and 10,000 texts may be long.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    held = (spark.conf.get(name, None) or "").rstrip("b")
+    if not held.isdigit() or not 0 < int(held) <= BATCH_BYTES:
+        spark.conf.set(name, str(BATCH_BYTES))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.llm.rows import pack_row, packed_schema, unpacked
+from keyflow.llm.rows import bound_batches, field, pack_row, packed_schema, unpacked
 from keyflow.session import ship_code
 
 #: Learning uses at most so many examples of each label, those with the smallest hashes of their keys.
@@ -123,6 +123,7 @@ def learn(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str
     every text will score 0.
     """
     ship_code(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     marked = labels.select(F.col(key).cast("long").alias("key"), F.col(label).cast("int").alias("label")).where(F.col("label").isin(0, 1))
     all_of = {r["label"]: r["count"] for r in marked.groupBy("label").count().collect()}
     order = Window.partitionBy("label").orderBy(F.xxhash64("key"), "key")
@@ -169,6 +170,7 @@ def score_toxicity(docs: DataFrame, index: NeighbourIndex, *, text: str = "text"
     as null and empty texts do. Columns of these names are replaced.
     """
     ship_code(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(index)
     kind = "array<struct<key:bigint,toxic:int,similarity:double>>"
     shape = pa.list_(pa.struct([("key", pa.int64()), ("toxic", pa.int32()), ("similarity", pa.float64())]))
@@ -177,7 +179,7 @@ def score_toxicity(docs: DataFrame, index: NeighbourIndex, *, text: str = "text"
         index = sent.value
         for batch in batches:
             scores, evidence = [], []
-            for value in batch.column(1):
+            for value in field(batch.column(0), text):
                 score, best, near = index.score(Counter(w for w in words(value.as_py()) if w in index.idf))
                 scores.append(score)
                 evidence.append([{"key": index.keys[i], "toxic": int(index.labels[i]), "similarity": float(s)}
@@ -185,6 +187,6 @@ def score_toxicity(docs: DataFrame, index: NeighbourIndex, *, text: str = "text"
             yield pa.record_batch([batch.column(0), pa.array(scores, pa.float64()), pa.array(evidence, shape)],
                                   names=["row", "toxicity", "evidence"])
 
-    packed = pack_row(docs, F.col(text).alias("text"), without=("toxicity", "evidence"))
+    packed = pack_row(docs, without=("toxicity", "evidence"))
     return (packed.mapInArrow(run, packed_schema(packed, f"toxicity double, evidence {kind}"))
             .select(*unpacked(docs, "toxicity", "evidence"), "toxicity", "evidence"))
