@@ -35,7 +35,7 @@ from keyflow.session import materialize, ship_code
 SHINGLE = 5
 #: Similarity from which texts are linked, in percent.
 PERCENT = 75
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 RANGE_BYTES = 8 << 20
 LEADERS = 3
 LEAF, FAN = 8, 8
@@ -250,7 +250,8 @@ def grow_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     A tree also lists its texts' ``keys``, each with the most shingles that a
     text has from there on and the range of the sizes of the texts that have it.
     """
-    tree = TaskContext.get().partitionId() << 32
+    task = TaskContext.get()
+    tree = task.partitionId() << 32 if task else 0
     for batch in batches:
         for start in range(0, len(batch), LEAF * FAN):
             rows = batch.slice(start, LEAF * FAN).to_pydict()

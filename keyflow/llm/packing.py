@@ -117,12 +117,28 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end: int
     return docs.select(F.col(key), F.col(text)).mapInArrow(pieces, schema)
 
 
-def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def fill(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """(bin, offset) of each item, longest first: sum-of-squares packing with a tidy end.
+
+    Sum-of-squares keeps bins open for items to come, and some of those never
+    do. So the items of bins that it leaves unfilled are placed once more, each
+    in the fullest bin that it fits.
+    """
+    bins, offsets = sum_of_squares(lengths, capacity)
+    loose = np.flatnonzero(np.bincount(bins, weights=lengths)[bins] < capacity)
+    again, places = sum_of_squares(lengths[loose], capacity, tight=True)
+    if len(loose) and again.max() < len(np.unique(bins[loose])):
+        bins[loose], offsets[loose] = bins.max() + 1 + again, places
+    return np.unique(bins, return_inverse=True)[1], offsets
+
+
+def sum_of_squares(lengths: np.ndarray, capacity: int, tight: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """(bin, offset) of each item, in the order given; every length is below ``capacity``.
 
     With n[g] open bins of gap g, moving one from gap g to g - size changes
     the sum of squares by 2 (n[g - size] - n[g] + 1). New bins have the whole
-    capacity as their gap, and full ones no longer count.
+    capacity as their gap, and full ones no longer count. ``tight`` picks the
+    smallest gap instead.
     """
     counts = np.zeros(capacity + 1)
     open_bins: list[list[int]] = [[] for _ in range(capacity + 1)]
@@ -132,7 +148,7 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
         change[0] -= 0.5
         change[-1] -= 0.5
         change[:-1][counts[size:-1] == 0] = np.inf
-        gap = size + int(np.argmin(change))
+        gap = size + int(np.argmax(change < np.inf) if tight else np.argmin(change))
         if gap == capacity:
             bins[i], made = made, made + 1
         else:
@@ -160,7 +176,7 @@ def pack(pieces: DataFrame, capacity: int = 1024, group_pieces: int = GROUP_PIEC
 
     def place(group: pa.Table) -> pa.Table:
         group = group.sort_by([("length", "descending"), ("order", "ascending")])
-        bins, offsets = sum_of_squares(group["length"].to_numpy(), capacity)
+        bins, offsets = fill(group["length"].to_numpy(), capacity)
         return pa.table({"row": group["row"], "sequence_id": bins * groups + group["part"].to_numpy(), "offset": offsets})
 
     placed = (short.withColumn("part", F.pmod("order", F.lit(groups))).groupBy("part")

@@ -42,7 +42,7 @@ def edit_slot_map(sizes: DataFrame, shards: int, previous: DataFrame | None = No
         placed = sizes.withColumns({"version": F.lit(0), "shard": F.lit(None).cast("int")})
     else:
         placed = sizes.join(previous, "virtual_slot", "left")
-    filled = F.sum("bytes").over(Window.partitionBy("shard").orderBy(F.desc("bytes"), "virtual_slot"))
+    filled = F.sum("bytes").over(Window.partitionBy("shard").orderBy(F.xxhash64("virtual_slot"), "virtual_slot"))
     placed = placed.withColumn("_filled", filled)
     packed = placed.agg(
         F.coalesce(F.max("version"), F.lit(0)).alias("version"), F.sum("bytes").alias("total"),

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _RNG = np.random.default_rng(20240229)
 # Random odd multipliers for a byte's value and its place in the word.
