@@ -73,7 +73,7 @@ def shingle_sets(texts: pa.Array, width: int = SHINGLE) -> tuple[np.ndarray, np.
 
 def pack(values: np.ndarray) -> bytes:
     """Integers as bytes, all first bytes first, so that sorted values compress well."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
 
 
 def unpack(data: bytes, kind: type) -> np.ndarray:

@@ -61,6 +61,12 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert len(set(group.values())) < len(texts) - 10
 
 
+@pytest.mark.parametrize("values", [[], [1, 2**63, 3]])
+def test_packed_integers_round_trip(values):
+    data = near_duplicates.pack(np.array(values, np.uint64))
+    assert near_duplicates.unpack(data, np.uint64).tolist() == values
+
+
 def test_trees_keep_every_similar_pair():
     rng = random.Random(5)
     sets = [sorted(rng.sample(range(400), rng.randint(20, 60))) for _ in range(30)]
