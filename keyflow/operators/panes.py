@@ -84,3 +84,33 @@ def count_trigger_panes(df: DataFrame, group_cols: Sequence[str], order_cols: Se
         panes = panes.withColumn("total", F.sum("total").over(running))
     return panes.select(*[F.col(f"{GROUP}.{c}").alias(c) for c in group_cols],
                         "pane_index", "timing", "is_last", "n_new", "total")
+
+
+def _pane_columns(size: Column, n: int) -> list[Column]:
+    last = F.col("pane") == F.floor(size / n)
+    return [F.col("pane").cast("int").alias("pane_index"), F.when(last, "ON_TIME").otherwise("EARLY").alias("timing"), last.alias("is_last")]
+
+
+def list_panes(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], value: str, n: int,
+               bucket: Column | None = None) -> DataFrame:
+    """Discarding panes as lists: each pane's values in order, nulls kept, and the others joined by commas."""
+    ranked = rank_in_groups(df, group_cols, order_cols, bucket)
+    own = F.struct(F.floor((F.col("_rn") - 1) / n).alias("pane"), F.struct("_rn", F.col(value).alias("v")).alias("row"))
+    closing = F.struct(F.floor(F.col("_cnt") / n).alias("pane"), F.lit(None).alias("row"))
+    rows = ranked.select(GROUP, "_cnt", F.inline(F.when(F.col("_rn") == F.col("_cnt"), F.array(own, closing)).otherwise(F.array(own))))
+    vals = F.transform(F.array_sort(F.collect_list("row")), lambda row: row["v"])
+    panes = rows.groupBy(GROUP, "_cnt", "pane").agg(vals.alias("vals"))
+    return panes.select(*[F.col(f"{GROUP}.{c}").alias(c) for c in group_cols], *_pane_columns(F.col("_cnt"), n),
+                        F.size("vals").cast("long").alias("n_new"), "vals",
+                        F.concat_ws(",", F.transform("vals", lambda v: v.cast("string"))).alias("text"))
+
+
+def list_panes_so_far(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], value: str, n: int) -> DataFrame:
+    """Accumulating panes as lists. The last pane lists its whole group, so a group has to fit in a row."""
+    rows = F.array_sort(F.collect_list(F.struct(*order_cols, F.col(value).alias("v"))))
+    groups = df.groupBy(*group_cols).agg(F.transform(rows, lambda row: row["v"]).alias("all"))
+    size = F.size("all")
+    panes = groups.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.floor(size / n))).alias("pane"))
+    new = F.when(F.col("pane") == F.floor(size / n), size % n).otherwise(n).cast("long")
+    return panes.select(*group_cols, *_pane_columns(size, n), new.alias("n_new"),
+                        F.slice("all", F.lit(1), F.least((F.col("pane") + 1) * n, size).cast("int")).alias("vals"))

@@ -24,8 +24,6 @@ from keyflow.sources.text import write_text
 
 GENERATED_ROWS = 1_000_000
 GENERATOR_SEED = 686
-# Largest vocabulary (all four lists together) the generator accepts.
-MAX_VOCABULARY = 100_000
 INT32_MIN, INT32_MAX = -(2 ** 31), 2 ** 31 - 1
 
 # Requests per operating system as written.
@@ -279,20 +277,15 @@ def _uuid_text(unique: Column, random_bits: Column) -> Column:
                        F.substring(h, 17, 4), F.substring(h, 21, 12))
 
 
-def request_vocabularies(requests: DataFrame, max_total: int = MAX_VOCABULARY) -> dict[str, list[str]]:
-    """Distinct non-null entries of the four lists, fetched only if their total is bounded."""
-    cols = ["badv", "bapp", "bcat", "cur"]
-    pairs = (requests.select(F.explode(F.array(*[F.struct(F.lit(c).alias("list"), F.col(c).alias("items"))
-                                                 for c in cols])).alias("p"))
-             .select(F.col("p.list").alias("list"), F.explode("p.items").alias("entry"))
-             .where(F.col("entry").isNotNull()).distinct())
-    rows = pairs.limit(max_total + 1).collect()
-    if len(rows) > max_total:
-        raise ValueError(f"vocabulary larger than {max_total} entries")
-    vocab: dict[str, list[str]] = {c: [] for c in cols}
-    for r in rows:
-        vocab[r["list"]].append(r["entry"])
-    return {c: sorted(v) for c, v in vocab.items()}
+def request_vocabularies(requests: DataFrame) -> dict[str, list[str]]:
+    """The sorted distinct entries of each of the four lists.
+
+    A generated row holds about half of them, so they are no larger than a few rows.
+    """
+    entries = (requests.select(F.explode(F.array(*[F.struct(F.lit(c).alias("list"), F.col(c).alias("items")) for c in LISTS])).alias("p"))
+               .select("p.list", F.explode("p.items").alias("entry")).where(F.col("entry").isNotNull()).distinct())
+    found = dict(entries.groupBy("list").agg(F.array_sort(F.collect_list("entry"))).collect())
+    return {c: found.get(c, []) for c in LISTS}
 
 
 def generate_bid_requests(spark: SparkSession, base_dir: str, n: int = GENERATED_ROWS,
@@ -356,7 +349,8 @@ def random_requests(vocab: dict[str, list[str]], seed: int):
                 for c in LISTS:
                     size = len(words[c])
                     # Entry i is kept when bit i % 64 of the row's (i // 64)-th draw is set.
-                    blocks = [draw(rows * np.uint64(64) + np.uint64(j), salts[c]) for j in range((size + 63) // 64)]
+                    own = draw(rows, salts[c])
+                    blocks = [_splitmix64(own + _splitmix64(np.full(1, j, np.uint64))) for j in range((size + 63) // 64)]
                     bits = np.zeros((len(rows), size), dtype=bool)
                     for i in range(size):
                         bits[:, i] = (blocks[i // 64] >> np.uint64(i % 64)) & np.uint64(1) == 1

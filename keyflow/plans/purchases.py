@@ -34,13 +34,13 @@ FROM (SELECT line_id, string_split(value, ',') AS f FROM purchase_lines)
 WHERE len(f) >= 3
 """
 
-_VALID = f"""(SELECT line_id, device, amount, app FROM ({VALID_PURCHASES_SQL})
+VALID_PURCHASE_ROWS_SQL = f"""(SELECT line_id, device, amount, app FROM ({VALID_PURCHASES_SQL})
 WHERE length(device) > 0 AND length(app) > 0 AND amount IS NOT NULL)"""
 
 # Per device: total amount and sorted distinct apps.
 DEVICE_PURCHASES_SQL = f"""
 SELECT device AS dev_id, CAST(sum(amount) AS BIGINT) AS iap_total, list_sort(list_distinct(list(app))) AS iap_app
-FROM {_VALID} GROUP BY device
+FROM {VALID_PURCHASE_ROWS_SQL} GROUP BY device
 """
 
 # Per device: the purchase summary as compact JSON.
@@ -55,27 +55,27 @@ FROM ({DEVICE_PURCHASES_SQL})
 
 # Apps on at least three distinct devices, with their distinct device counts.
 APPS_ON_MIN_DEVICES_SQL = f"""
-SELECT app, count(DISTINCT device) AS n_devices FROM {_VALID} GROUP BY app HAVING count(DISTINCT device) >= 3
+SELECT app, count(DISTINCT device) AS n_devices FROM {VALID_PURCHASE_ROWS_SQL} GROUP BY app HAVING count(DISTINCT device) >= 3
 """
 
-_POPULAR = f"(SELECT app FROM {_VALID} GROUP BY app HAVING count(DISTINCT device) >= 3)"
+_POPULAR = f"(SELECT app FROM {VALID_PURCHASE_ROWS_SQL} GROUP BY app HAVING count(DISTINCT device) >= 3)"
 
 # Devices using at least two distinct popular apps.
 POPULAR_APP_DEVICES_SQL = f"""
 SELECT device, count(DISTINCT app) AS n_popular
-FROM {_VALID} WHERE app IN {_POPULAR}
+FROM {VALID_PURCHASE_ROWS_SQL} WHERE app IN {_POPULAR}
 GROUP BY device HAVING count(DISTINCT app) >= 2
 """
 
 # Valid purchase lines whose app is popular.
 PURCHASES_OF_POPULAR_APPS_SQL = f"""
-SELECT line_id, device, amount, app FROM {_VALID} WHERE app IN {_POPULAR}
+SELECT line_id, device, amount, app FROM {VALID_PURCHASE_ROWS_SQL} WHERE app IN {_POPULAR}
 """
 
 # Purchase count and net amount per popular app.
 POPULAR_APP_REVENUE_SQL = f"""
 SELECT app, count(*) AS n_purchases, CAST(sum(amount) AS BIGINT) AS net_amount
-FROM {_VALID} GROUP BY app HAVING count(DISTINCT device) >= 3
+FROM {VALID_PURCHASE_ROWS_SQL} GROUP BY app HAVING count(DISTINCT device) >= 3
 """
 
 

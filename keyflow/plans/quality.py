@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.operators.aggregate import total
+from keyflow.operators.lateness import window_lateness
 from keyflow.plans.purchases import parse_purchase_lines
 from keyflow.plans.revenue import parse_revenue_lines
 from keyflow.sources.tables import read_table
@@ -22,8 +23,6 @@ MINUTE_MS, HOUR_MS, DAY_MS = 60_000, 3_600_000, 86_400_000
 # Gaps are found inside one-second buckets of event time, then across bucket edges.
 GAP_BUCKET_MS = 1000
 GAP_QUANTILES = (0.5, 0.9, 0.99)
-# Late-row audit: one micro-batch per minute of arrival, 10-minute windows, zero lateness.
-AUDIT_SLICE_MS = 60_000
 AUDIT_WINDOW_MS = 600_000
 
 # Per key: stamped rows, rows arriving more than a minute, an hour, a day late, and the largest delay.
@@ -50,20 +49,24 @@ FROM (SELECT DISTINCT * FROM key_events) GROUP BY key
 """
 
 
-# Per key and 10-minute window: rows, and rows a zero-lateness stream drops when each
-# micro-batch holds one minute of arrivals: a row is late when its window ends at or before
-# the watermark of the previous micro-batch (the largest event time of all micro-batches
-# before that one).
-LATE_ROW_AUDIT_SQL = """
-WITH ev AS (
-  SELECT key, arrival_ms // 60000 AS slice, event_ms, event_ms - (((event_ms % 600000) + 600000) % 600000) AS w
-  FROM key_events WHERE event_ms IS NOT NULL),
-wm AS (
-  SELECT slice, max(m) OVER (ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) AS wm
-  FROM (SELECT slice, max(event_ms) AS m FROM ev GROUP BY slice))
-SELECT key, epoch_ms(w) AS window_start, count(*) AS n_rows,
-       count(*) FILTER (WHERE wm IS NOT NULL AND w + 600000 <= wm) AS n_dropped
-FROM ev JOIN wm USING (slice) GROUP BY key, w
+_WINDOW_LATENESS = """
+SELECT key, w, value, coalesce(w + 600000 <= clock, false) AS late
+FROM (SELECT *, event_ms - (((event_ms % 600000) + 600000) % 600000) AS w,
+             max(event_ms) OVER (ORDER BY arrival_ms RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock
+      FROM key_events WHERE event_ms IS NOT NULL)
+"""
+
+# Per key and 10-minute window: rows, and those that arrive after a later arrival time has closed the window.
+LATE_ROW_AUDIT_SQL = f"""
+SELECT key, epoch_ms(w) AS window_start, count(*) AS n_rows, count(*) FILTER (WHERE late) AS n_dropped
+FROM ({_WINDOW_LATENESS}) GROUP BY key, w
+"""
+
+# Per key and 10-minute window: total and count of the rows that arrive before it closes.
+ON_TIME_WINDOW_TOTALS_SQL = f"""
+SELECT key, epoch_ms(w) AS window_start, epoch_ms(w + 600000) AS window_end,
+       CAST(coalesce(sum(value), 0) AS BIGINT) AS total, count(*) AS n
+FROM ({_WINDOW_LATENESS}) WHERE NOT late GROUP BY key, w
 """
 
 
@@ -167,28 +170,10 @@ def session_gap_profile(spark: SparkSession, base_dir: str) -> DataFrame:
                        F.col("_q")[2].alias("p99_gap_ms"), "max_gap_ms")
 
 
-def late_row_audit(spark: SparkSession, base_dir: str, slice_ms: int = AUDIT_SLICE_MS,
-                   window_ms: int = AUDIT_WINDOW_MS, origin_ms: int = 0) -> DataFrame:
-    """Per key and window: rows, and rows a zero-lateness stream would drop as late.
+def late_row_audit(spark: SparkSession, base_dir: str, window_ms: int = AUDIT_WINDOW_MS) -> DataFrame:
+    """Per key and window: rows, and rows that arrive after the window has closed.
 
-    Models a stream whose micro-batch ``b`` holds the rows that arrived in
-    the ``b``-th ``slice_ms`` of arrival time (counted from ``origin_ms``).
-    Spark filters late rows with the watermark of the previous micro-batch,
-    that is the largest event time of all batches before ``b - 1``; a row is
-    dropped when its window ends at or before it. The watermark table has
-    one row per arrival slice, so its size follows the time span, not the data.
+    A window closes once an earlier arrival has an event time at or past its end.
     """
-    from keyflow.operators.joins import broadcast_if_small
-
-    ev = (read_table(spark, base_dir, "key_events").where(F.col("event_ms").isNotNull())
-          .select("key", "event_ms", F.floor((F.col("arrival_ms") - F.lit(origin_ms)) / slice_ms).alias("slice"),
-                  (F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(window_ms))).alias("w")))
-    highest = ev.groupBy("slice").agg(F.max("event_ms").alias("m"))
-    # One row per arrival slice: a single ordered window over it is small by construction.
-    earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -2)
-    marks = highest.select("slice", F.max("m").over(earlier).alias("wm"))
-    rows = ev.join(broadcast_if_small(marks, 5_000_000), "slice")
-    dropped = F.col("wm").isNotNull() & (F.col("w") + window_ms <= F.col("wm"))
-    return rows.groupBy("key", "w").agg(F.count(F.lit(1)).alias("n_rows"),
-                                        F.count_if(dropped).alias("n_dropped")).select(
-        "key", F.timestamp_millis("w").alias("window_start"), "n_rows", "n_dropped")
+    rows = window_lateness(read_table(spark, base_dir, "key_events"), window_ms)
+    return rows.select("key", "window_start", "n_rows", F.col("n_late").alias("n_dropped"))

@@ -37,45 +37,42 @@ def stream_global_key_totals(spark: SparkSession, base_dir: str, out_dir: str |
 
 
 def stream_session_totals(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                          source: ev.Source | None = None, lateness: str = ev.DEFAULT_LATENESS) -> DataFrame:
+                          source: ev.Source | None = None, lateness: str | None = None) -> DataFrame:
     """Per key and session (gap 6 minutes): each session emitted once, after it closes."""
-    return ev.run_append_job(spark, source or ev.Source(base_dir, "key_events.parquet"),
+    source = source or ev.Source(base_dir, "key_events.parquet")
+    lateness = lateness or ev.safe_lateness(spark, source)
+    return ev.run_append_job(spark, source,
                              _run(spark, "stream_session_totals", out_dir),
                              lambda e: ev.session_totals_query(e, SESSION_GAP_MS, lateness),
                              ev.WINDOW_TOTALS_SCHEMA)
 
 
 def stream_window_values(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                         source: ev.Source | None = None, lateness: str = ev.DEFAULT_LATENESS) -> DataFrame:
+                         source: ev.Source | None = None, lateness: str | None = None) -> DataFrame:
     """Per key and 10-minute window: all values, emitted once when the window closes."""
-    return ev.run_append_job(spark, source or ev.Source(base_dir, "key_events.parquet"),
+    source = source or ev.Source(base_dir, "key_events.parquet")
+    lateness = lateness or ev.safe_lateness(spark, source)
+    return ev.run_append_job(spark, source,
                              _run(spark, "stream_window_values", out_dir),
                              lambda e: ev.window_values_query(e, "10 minutes", lateness),
                              ev.WINDOW_VALUES_SCHEMA)
 
 
-LATE_ROWS_WINDOW = "10 minutes"
 PANE_ROWS = 3
 PANE_WINDOW_MS = 10 * 60 * 1000
 
 
-def window_sums_dropping_late(spark: SparkSession, source: ev.Source, out_dir: str | None = None,
-                              lateness: str = "0 seconds", max_files_per_trigger: int | None = 1) -> DataFrame:
-    """10-minute window sums in arrival order; rows whose window already closed are dropped.
-
-    With zero lateness the watermark is the latest event time seen in earlier
-    micro-batches; a window closes once the watermark passes its end, and a
-    row arriving after that no longer counts. Rows of still-open windows
-    count even when they are behind the watermark.
-    """
-    return ev.run_append_job(spark, source, _run(spark, "stream_late_rows", out_dir),
-                             lambda e: ev.window_sums_query(e, LATE_ROWS_WINDOW, lateness),
-                             ev.WINDOW_TOTALS_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+def stream_late_rows(spark: SparkSession, base_dir: str, out_dir: str | None = None, source: ev.Source | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per key and 10-minute window: total and count without the rows that come after the window has closed."""
+    return ev.run_on_time_windows(spark, source or ev.Source(base_dir, "key_events.parquet"), _run(spark, "stream_late_rows", out_dir),
+                                  PANE_WINDOW_MS, max_files_per_trigger)
 
 
 def count_panes_stream(spark: SparkSession, source: ev.Source, out_dir: str | None = None,
-                       lateness: str = ev.DEFAULT_LATENESS, max_files_per_trigger: int | None = None) -> DataFrame:
+                       lateness: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming count-triggered panes: every 3 new rows per key and 10-minute window, plus a closing pane."""
+    lateness = lateness or ev.safe_lateness(spark, source)
     return ev.run_append_job(spark, source, _run(spark, "stream_count_panes", out_dir),
                              lambda e: ev.count_panes_query(e, PANE_ROWS, PANE_WINDOW_MS, lateness),
                              ev.PANES_SCHEMA, max_files_per_trigger=max_files_per_trigger)

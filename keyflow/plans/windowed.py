@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyflow.operators.aggregate import sorted_values, total
-from keyflow.operators.panes import count_trigger_panes
+from keyflow.operators.panes import count_trigger_panes, list_panes, list_panes_so_far
 from keyflow.operators.windows import (fixed_window_agg, result_timestamp, sliding_window_agg,
                                        window_metadata as with_metadata, with_event_time)
 from keyflow.operators.windows import session_totals as sessions_of
@@ -134,6 +134,26 @@ SELECT key, epoch_ms(w) AS window_start, pane_index, timing, is_last, n_new,
 FROM ({_DISCARDING_PANES})
 """
 
+_PANE_COLUMNS = """key, epoch_ms(w) AS window_start, CAST(p AS INTEGER) AS pane_index,
+       CASE WHEN p = cnt // 3 THEN 'ON_TIME' ELSE 'EARLY' END AS timing, p = cnt // 3 AS is_last"""
+
+# Count-triggered panes (3 rows), each listing only its new values.
+DISCARDING_VALUE_PANES_SQL = f"""
+SELECT {_PANE_COLUMNS}, count(rn) AS n_new,
+       coalesce(list(value ORDER BY rn) FILTER (WHERE rn IS NOT NULL), []) AS vals,
+       coalesce(string_agg(CAST(value AS VARCHAR), ',' ORDER BY rn), '') AS text
+FROM (SELECT key, w, (rn - 1) // 3 AS p, rn, value, cnt FROM ({_RANKED})
+      UNION ALL SELECT DISTINCT key, w, cnt // 3, NULL, NULL, cnt FROM ({_RANKED}))
+GROUP BY key, w, p, cnt
+"""
+
+# Count-triggered panes (3 rows), each listing all values so far.
+ACCUMULATING_VALUE_PANES_SQL = f"""
+SELECT {_PANE_COLUMNS}, CASE WHEN p = cnt // 3 THEN cnt % 3 ELSE 3 END AS n_new, vals[1:least(3 * (p + 1), cnt)] AS vals
+FROM (SELECT key, w, vals, cnt, unnest(range(cnt // 3 + 1)) AS p
+      FROM (SELECT key, w, list(value ORDER BY rn) AS vals, count(*) AS cnt FROM ({_RANKED}) GROUP BY key, w))
+"""
+
 
 def _stamped(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_event_time(read_table(spark, base_dir, "key_events"), "event_ms")
@@ -218,3 +238,18 @@ def discarding_count_panes(spark: SparkSession, base_dir: str) -> DataFrame:
 def accumulating_count_panes(spark: SparkSession, base_dir: str) -> DataFrame:
     """10-minute windows firing a pane every 3 rows; each pane sums all rows so far."""
     return _panes(spark, base_dir, accumulating=True)
+
+
+def _windowed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _stamped(spark, base_dir).withColumn("window_start", F.window("ts", "10 minutes").start)
+
+
+def discarding_value_panes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """10-minute windows firing a pane every 3 rows; each pane lists its new values, also as text."""
+    return list_panes(_windowed_rows(spark, base_dir), ["key", "window_start"], ["ts", "event_id"], "value", PANE_ROWS,
+                      bucket=F.floor(F.col("event_ms") / PANE_BUCKET_MS))
+
+
+def accumulating_value_panes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """10-minute windows firing a pane every 3 rows; each pane lists all values of the window so far."""
+    return list_panes_so_far(_windowed_rows(spark, base_dir), ["key", "window_start"], ["ts", "event_id"], "value", PANE_ROWS)

@@ -66,6 +66,15 @@ WHERE contains(value, 'a') OR contains(value, 'p') OR contains(value, 'x')
 # The bag of line values as counts.
 LINE_VALUE_COUNTS_SQL = "SELECT value, count(*) AS n FROM text_lines GROUP BY value"
 
+# Each document's words with their share of it, times the logarithm of how rare they are among documents.
+DOCUMENT_WORD_WEIGHTS_SQL = r"""
+WITH found AS (SELECT doc_id, len(w) AS t, unnest(w) AS word
+               FROM (SELECT doc_id, regexp_extract_all(text, '\p{L}+') AS w FROM documents)),
+counts AS (SELECT doc_id, t, word, count(*) AS n FROM found GROUP BY ALL),
+spread AS (SELECT word, count(*) AS d FROM counts GROUP BY word)
+SELECT doc_id, word, n, n / t * ln((SELECT count(DISTINCT doc_id) FROM counts) / d) AS weight FROM counts JOIN spread USING (word)
+"""
+
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "text_lines")
@@ -154,3 +163,17 @@ def compress_text_lines(spark: SparkSession, base_dir: str, out_dir: str | None
     write_text_gzip(_lines(spark, base_dir), "value", f"{out}/lines", num_shards=GZIP_SHARDS)
     back = read_written_text(spark, f"{out}/lines")
     return back.groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def document_word_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(doc_id, word, n, weight): how well each word tells its document from the others (TF-IDF).
+
+    Documents without words give no rows and do not count.
+    """
+    docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", words(F.col("text")).alias("words"))
+    docs = docs.where(F.size("words") > 0)
+    counts = materialize(docs.select("doc_id", F.size("words").alias("length"), F.explode("words").alias("word"))
+                         .groupBy("doc_id", "length", "word").agg(F.count("*").alias("n")))
+    spread = counts.groupBy("word").agg(F.count("*").alias("d"))
+    weight = F.col("n") / F.col("length") * F.ln(F.lit(docs.count()) / F.col("d"))
+    return counts.join(spread, "word").select("doc_id", "word", "n", weight.alias("weight"))

@@ -7,8 +7,9 @@ checkpoint resumes without counting anything twice.
 
 Update-mode jobs (fixed windows, global totals) keep every key and window
 in state and drop nothing. Append-mode jobs (sessions, window value lists)
-emit each result once, after the watermark passes it; the watermark delay
-is ``lateness``, so rows later than that are dropped. A finite input is
+emit each result once, after the watermark passes it. The watermark delay is
+taken from the rows present unless the caller names one, and a run that drops
+a row all the same fails. A finite input is
 ended by :func:`end_input`, which feeds one far-future end marker through a
 second source so every open window closes; the marker never reaches the
 output.
@@ -25,12 +26,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.functions.time import from_epoch_ms
 from keyflow.operators.aggregate import total
+from keyflow.operators.lateness import largest_delay_ms, window_lateness
 from keyflow.session import ship_code
 from keyflow.sources.tables import KEY_EVENTS
-from keyflow.streaming.sinks import BatchTable, read_append_table, read_upsert_table
+from keyflow.streaming.sinks import BatchTable, read_append_table, read_batches, read_upsert_table
 
-# Watermark delay of the append-mode jobs: rows later than this are dropped.
-DEFAULT_LATENESS = "4 days"
 # Event time of the end marker, 2200-01-01T00:00:00Z: far beyond any real event, yet
 # inside the range that pandas timestamps (nanoseconds) can hold.
 END_MARKER_MS = 7_258_118_400_000
@@ -99,10 +99,27 @@ def _start(result: DataFrame, run: StreamRun, mode: str, sink: BatchTable,
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
-    """Wait until an ``availableNow`` run has processed everything present."""
-    query.awaitTermination()
-    if query.exception():
-        raise query.exception()
+    """Wait until an ``availableNow`` run has processed everything present.
+
+    Fails if the watermark made Spark drop rows, which otherwise goes unnoticed.
+    """
+    dropped, ended = {}, False
+    while not ended:
+        ended = query.awaitTermination(1)
+        for progress in query.recentProgress:
+            lost = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            dropped[progress.batchId] = max(lost, dropped.get(progress.batchId, 0))
+    if sum(dropped.values()):
+        raise ValueError(f"{sum(dropped.values())} rows came after their windows had closed and are not counted; "
+                         "start a new run with a longer lateness, or leave the input open")
+
+
+def safe_lateness(spark: SparkSession, source: Source) -> str:
+    """The smallest watermark delay that drops none of the rows in ``source``, read in order of arrival."""
+    reader = spark.read.schema(KEY_EVENTS)
+    if source.files:
+        reader = reader.option("pathGlobFilter", source.files)
+    return f"{largest_delay_ms(reader.parquet(source.folder))} milliseconds"
 
 
 def end_input(spark: SparkSession, run: StreamRun) -> None:
@@ -160,15 +177,6 @@ def window_values_query(events: DataFrame, size: str, lateness: str) -> DataFram
                     .alias("vals"))
 
 
-def window_sums_query(events: DataFrame, size: str, lateness: str) -> DataFrame:
-    """Per key and tumbling window: total and count, emitted once when the window closes."""
-    g = (_stamped(events).withWatermark("ts", lateness)
-         .groupBy("key", MARKER, F.window("ts", size).alias("w"))
-         .agg(total(F.col("value")).alias("total"), F.count(F.lit(1)).alias("n")))
-    return g.select("key", MARKER, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "total", "n")
-
-
 # ---- jobs -----------------------------------------------------------------------------------
 
 
@@ -210,6 +218,30 @@ def run_append_job(spark: SparkSession, source: Source, run: StreamRun, build: C
     return read_append_table(spark, run.table, schema)
 
 
+def run_on_time_windows(spark: SparkSession, source: Source, run: StreamRun, size_ms: int,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per key and window, total and count of the rows that arrive before the window closes.
+
+    A window closes once an earlier arrival has an event time at or past its
+    end. Each micro-batch adds its part of every window to the table, and its
+    largest event time to another, where later batches find it. Files must come
+    in order of arrival; how many a batch holds changes nothing.
+    """
+    table, clock = BatchTable(run.table), BatchTable(f"{run.root}/clock")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        seen = (read_batches(session, clock.path, "high bigint").where(F.col("batch") < batch_id).agg(F.max("high")).first()[0]
+                if batch_id else None)
+        kept = window_lateness(batch, size_ms, seen).where("n_rows > n_late")
+        table(kept.select("key", "window_start", "window_end", "total", (F.col("n_rows") - F.col("n_late")).alias("n")), batch_id)
+        clock(batch.agg(F.max("event_ms").alias("high")), batch_id)
+
+    writer = event_stream(spark, source, max_files_per_trigger).drop(MARKER).writeStream.option("checkpointLocation", run.checkpoint)
+    run_until_caught_up(writer.foreachBatch(add).trigger(availableNow=True).start())
+    parts = read_append_table(spark, run.table, WINDOW_TOTALS_SCHEMA)
+    return parts.groupBy("key", "window_start", "window_end").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+
 
 PANES_SCHEMA = ("key string, window_start timestamp, pane_index int, timing string, is_last boolean, "
                 "n_new bigint, total bigint, total_so_far bigint")

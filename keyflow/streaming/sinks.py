@@ -1,10 +1,9 @@
 """Exactly-once table sinks for ``foreachBatch``, without deleting anything.
 
-Each micro-batch is written to a new folder ``batch=<id>/attempt=<uuid>``.
-A batch that is replayed after a failure or restart gets a second attempt
-folder holding the same rows; readers keep exactly one attempt per batch, so
-nothing is counted twice and no earlier output has to be removed. Spark's
-output committer only publishes an attempt's files once it completes.
+Each micro-batch is written to a new folder ``batch=<id>/attempt=<uuid>``, and
+once that is complete, the attempt is listed in the table's ``-finished``
+folder. A batch that is replayed after a failure gets another attempt; readers
+take one finished attempt per batch, so half-written ones never count.
 
 * an upsert table keeps, per key, the row of the latest batch;
 * an append table is the union of all batches (each row emitted once).
@@ -29,24 +28,29 @@ class BatchTable:
         out = batch.where(self.keep) if self.keep is not None else batch
         if self.drop:
             out = out.drop(*self.drop)
-        out.write.mode("error").parquet(f"{self.path}/batch={batch_id}/attempt={uuid.uuid4().hex}")
+        attempt = uuid.uuid4().hex
+        out.write.mode("error").parquet(f"{self.path}/batch={batch_id}/attempt={attempt}")
+        finished = batch.sparkSession.range(0, 1, 1, 1).select(F.lit(batch_id).cast("bigint").alias("batch"), F.lit(attempt).alias("attempt"))
+        finished.write.mode("append").parquet(f"{self.path}-finished")
 
 
-def _one_attempt_per_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of one finished attempt per batch, with the id of their ``batch``."""
     rows = spark.read.schema(f"{schema}, batch bigint, attempt string").parquet(path)
-    chosen = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
-    return rows.join(chosen, ["batch", "attempt"], "left_semi")
+    finished = spark.read.schema("batch bigint, attempt string").parquet(f"{path}-finished")
+    chosen = finished.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return rows.join(chosen, ["batch", "attempt"], "left_semi").drop("attempt")
 
 
 def read_append_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All rows of an append table, one attempt per batch."""
-    return _one_attempt_per_batch(spark, path, schema).drop("batch", "attempt")
+    return read_batches(spark, path, schema).drop("batch")
 
 
 def read_upsert_table(spark: SparkSession, path: str, schema: str, key_cols: Sequence[str]) -> DataFrame:
     """The latest row per key of an upsert table (a null key is a key)."""
-    rows = _one_attempt_per_batch(spark, path, schema)
-    value_cols = [c for c in rows.columns if c not in (*key_cols, "batch", "attempt")]
+    rows = read_batches(spark, path, schema)
+    value_cols = [c for c in rows.columns if c not in (*key_cols, "batch")]
     latest = rows.groupBy(*key_cols).agg(
         F.max_by(F.struct(*value_cols), F.col("batch")).alias("_v"))
     return latest.select(*key_cols, *[F.col(f"_v.{c}").alias(c) for c in value_cols])

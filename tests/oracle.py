@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["key_events", "text_lines", "revenue_lines", "purchase_lines", "enrollments",
-          "majors", "bid_requests", "encoded_requests"]
+          "majors", "bid_requests", "encoded_requests", "documents"]
 
 
 def _norm(v):

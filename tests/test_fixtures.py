@@ -114,7 +114,7 @@ def test_popular_apps_dedup(spark):
     assert sorted(r.device for r in counts.collect()) == ["dev2", "dev3", "dev4"]
 
 
-@pytest.mark.parametrize("fn", [ScalarSum(), BufferedSum(max_buffer=2)])
+@pytest.mark.parametrize("fn", [ScalarSum(), BufferedSum()])
 @pytest.mark.parametrize("parts", [1, 3, 7])
 def test_custom_sums_do_not_depend_on_partitioning(spark, fn, parts):
     data = [("a", 1), ("a", 11), ("a", 21), ("b", 2), ("b", 12), ("b", 31), ("c", 3), ("c", 13), ("c", 41),

@@ -124,7 +124,7 @@ def test_user_sums_equal_python_sums(spark, data, parts):
     want = {}
     for k, v in data:
         want[k] = want.get(k, 0) + (v or 0)
-    for fn in (ScalarSum(), BufferedSum(max_buffer=3)):
+    for fn in (ScalarSum(), BufferedSum()):
         got = {r.key: r.total for r in aggregate_custom(df, ["key"], "value", fn, T.LongType(), "total").collect()}
         assert got == want
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from keyflow.plans import bid_requests, enrollments, keyed, purchases, quality, revenue, windowed, words
+from keyflow.plans import apps, bid_requests, enrollments, keyed, purchases, quality, revenue, sharing, streams, windowed, words
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -64,6 +64,14 @@ CASES = [
     (quality.key_totals_once, quality.KEY_TOTALS_ONCE_SQL),
     (quality.csv_quarantine_summary, quality.CSV_QUARANTINE_SUMMARY_SQL),
     (quality.late_row_audit, quality.LATE_ROW_AUDIT_SQL),
+    (streams.stream_late_rows, quality.ON_TIME_WINDOW_TOTALS_SQL),
+    (windowed.discarding_value_panes, windowed.DISCARDING_VALUE_PANES_SQL),
+    (windowed.accumulating_value_panes, windowed.ACCUMULATING_VALUE_PANES_SQL),
+    (words.document_word_weights, words.DOCUMENT_WORD_WEIGHTS_SQL),
+    (apps.app_usage_and_revenue, apps.APP_USAGE_AND_REVENUE_SQL),
+    (apps.apps_bought_together, apps.APPS_BOUGHT_TOGETHER_SQL),
+    (apps.daily_top_keys, apps.DAILY_TOP_KEYS_SQL),
+    (sharing.reconcile_cleaned_purchases, sharing.RECONCILE_CLEANED_PURCHASES_SQL),
 ]
 
 
@@ -78,7 +86,7 @@ def test_query_equals_sql(spark, data_root, scale, fn, sql):
 def test_distinct_device_estimates_within_bounds(spark, data_root, scale):
     from tests.oracle import duck_rows
     base = os.path.join(data_root, scale)
-    exact_sql = f"SELECT app, count(DISTINCT device) AS d FROM {purchases._VALID} GROUP BY app"
+    exact_sql = f"SELECT app, count(DISTINCT device) AS d FROM {purchases.VALID_PURCHASE_ROWS_SQL} GROUP BY app"
     _, exact = duck_rows(base, exact_sql)
     est = {r.app: r.n_devices_est for r in purchases.approx_distinct_devices_per_app(spark, base).collect()}
     assert set(est) == {a for a, _ in exact}

@@ -111,12 +111,45 @@ def test_late_rows_fixture(spark, scratch):
         spark.createDataFrame(data, KEY_EVENTS).coalesce(1).write.parquet(f"{scratch}/staged-{i}")
         _publish(f"{scratch}/staged-{i}", src)
         os.utime(src, None)
-    from keyflow.streaming import events as ev
-    got = ev.run_append_job(spark, Source(src), ev.StreamRun(f"{scratch}/run"),
-                            lambda e: ev.window_sums_query(e, "10 minutes", "0 seconds"),
-                            ev.WINDOW_TOTALS_SCHEMA, max_files_per_trigger=1, end_of_input=False)
+    got = streams.stream_late_rows(spark, "", out_dir=f"{scratch}/run", source=Source(src), max_files_per_trigger=1)
     rows = sorted((r.window_start.minute, r.total) for r in got.collect())
-    assert rows == [(0, 3), (10, 44)]
+    assert rows == [(0, 3), (10, 44), (40, 64)]
+
+
+def test_late_rows_do_not_depend_on_the_cut(spark, sf_small, scratch):
+    for path in _split_by_arrival(spark, sf_small, f"{scratch}/staged", 4):
+        _publish(path, f"{scratch}/landing")
+    whole = streams.stream_late_rows(spark, sf_small, out_dir=f"{scratch}/whole")
+    cut = streams.stream_late_rows(spark, sf_small, out_dir=f"{scratch}/cut", source=Source(f"{scratch}/landing"), max_files_per_trigger=1)
+    _same(cut, whole)
+    stamped = spark.read.parquet(f"{sf_small}/key_events.parquet").where("event_ms is not null").count()
+    assert 0 < whole.agg(F.sum("n")).first()[0] < stamped
+
+
+def test_rows_after_the_end_of_input_fail_the_run(spark, sf_small, scratch):
+    first, second = _split_by_arrival(spark, sf_small, f"{scratch}/staged", 2)
+    _publish(first, f"{scratch}/landing")
+    streams.stream_session_totals(spark, sf_small, out_dir=f"{scratch}/run", source=Source(f"{scratch}/landing"))
+    _publish(second, f"{scratch}/landing")
+    with pytest.raises(ValueError, match="after their windows had closed"):
+        streams.stream_session_totals(spark, sf_small, out_dir=f"{scratch}/run", source=Source(f"{scratch}/landing"))
+
+
+def test_a_row_many_days_late_counts(spark, scratch):
+    day = 86_400_000
+    for i, (event, arrival) in enumerate([(20 * day, 20 * day), (10 * day, 21 * day), (22 * day, 22 * day)]):
+        spark.createDataFrame([(i, "A", 1, event, arrival)], KEY_EVENTS).coalesce(1).write.parquet(f"{scratch}/staged-{i}")
+        _publish(f"{scratch}/staged-{i}", f"{scratch}/landing")
+    got = streams.count_panes_stream(spark, Source(f"{scratch}/landing"), out_dir=f"{scratch}/run", max_files_per_trigger=1)
+    assert got.agg(F.sum("n_new")).first()[0] == 3
+
+
+def test_a_half_written_batch_does_not_count(spark, scratch):
+    from keyflow.streaming.sinks import BatchTable, read_append_table
+    rows = spark.range(10)
+    rows.limit(3).write.parquet(f"{scratch}/t/batch=0/attempt=zz")  # as left by a writer that was lost
+    BatchTable(f"{scratch}/t")(rows, 0)
+    assert read_append_table(spark, f"{scratch}/t", "id bigint").count() == 10
 
 
 def test_window_values_restart_then_end_of_input(spark, sf_small, scratch):
@@ -126,7 +159,7 @@ def test_window_values_restart_then_end_of_input(spark, sf_small, scratch):
     run = ev.StreamRun(f"{scratch}/run")
 
     def build(e):
-        return ev.window_values_query(e, "10 minutes", ev.DEFAULT_LATENESS)
+        return ev.window_values_query(e, "10 minutes", "4 days")
 
     for p in staged[:2]:
         _publish(p, src)
