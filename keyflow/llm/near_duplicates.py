@@ -40,6 +40,8 @@ RANGE_BYTES = 8 << 20
 LEADERS = 3
 LEAF, FAN = 8, 8
 PAIRS_A_TASK = 256
+#: Parts into which a group of texts with equal sets is dealt.
+SALTS = 32
 _BITS = 2048
 
 
@@ -337,8 +339,10 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text")
     sets = materialize(counted.repartition(parts, "block").sortWithinPartitions("block")
                        .mapInArrow(one_at_a_time(shared_sets, 1), _SETS))
     able = sets.where("shared is not null")
-    same = able.groupBy("n_shingles", "sum", "sum2").agg(F.min("doc_id").alias("first"))
-    copies = materialize(able.select("doc_id", "n_shingles", "sum", "sum2").join(same, ["n_shingles", "sum", "sum2"]).select("doc_id", "first"))
+    same = (able.groupBy("n_shingles", "sum", "sum2").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+            .select("n_shingles", "sum", "sum2", "first", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
+    salted = able.select("doc_id", "n_shingles", "sum", "sum2", F.pmod(F.hash("doc_id"), F.lit(SALTS)).alias("salt"))
+    copies = materialize(salted.join(same, ["n_shingles", "sum", "sum2", "salt"], "left").select("doc_id", F.coalesce("first", "doc_id").alias("first")))
     distinct = able.join(copies.where("doc_id = first").select("doc_id"), "doc_id")
     links = materialize(leader_links(distinct))
     more = remaining_links(distinct, connected_components(links))
