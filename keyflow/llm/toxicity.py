@@ -1,18 +1,19 @@
 """Toxicity scores from the nearest labelled examples.
 
-Labelled texts become TF-IDF vectors over the words that tell the two labels
-apart, and an inverted index holds them with the largest weight of each word in
-each block of examples. A document's exact nearest examples by cosine come from
-the blocks whose weights could still beat the best found so far. Their votes,
-weighted by squared cosine and by how common each label is, give the score, and the
-examples themselves are the evidence for it.
+Labelled texts become TF-IDF vectors over all their words, in which a word
+weighs more the more it tells the two labels apart. A document's exact nearest
+examples by cosine are found for many documents at a time: the words that most
+examples have through one product of matrices, the others through an inverted
+index. Their votes, weighted by squared cosine and by how common each label is,
+give the score, and the examples themselves are the evidence for it.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +25,11 @@ from keyflow.session import ship_code
 
 #: Learning uses at most so many examples of each label, those with the smallest hashes of their keys.
 EXAMPLES_PER_LABEL = 4000
-MAX_WORDS = 2000
-#: A word's link with the label must be more than chance (chi-squared: one word in 100,000 gets there by luck)
-#: and at least a small effect (phi), which a growing number of examples doesn't lower.
-MIN_ASSOCIATION = 20.0
-MIN_EFFECT = 0.1
 NEIGHBOURS = 15
-_BLOCK = 64
+#: So many of the most frequent words are held as a full matrix.
+_COMMON = 512
+#: Documents that are compared with all examples at a time.
+_TOGETHER = 64
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -46,81 +45,110 @@ class NeighbourIndex:
     """
 
     def __init__(self, examples: list[tuple[int, int, dict[str, int]]], weight: dict[int, float]):
-        examples = sorted(examples, key=lambda e: (sorted(e[2]), e[0]))  # like texts share blocks
+        examples = sorted(examples, key=lambda e: e[0])
         self.keys = [e[0] for e in examples]
-        self.labels = np.array([e[1] for e in examples])
-        self.votes = np.array([weight[e[1]] for e in examples])
-        total = self.votes.sum()
-        frequency: Counter[str] = Counter()
-        for (_, label, counts) in examples:
-            for word in counts:
-                frequency[word] += weight[label]
-        self.idf = {word: float(np.log(1 + total / n)) for word, n in frequency.items()}
-        postings: dict[str, list[tuple[int, float]]] = {word: [] for word in frequency}
-        silent = np.ones(len(examples), dtype=bool)
-        for i, (_, _, counts) in enumerate(examples):
-            for word, value in self.vector(counts).items():
-                postings[word].append((i, value))
-                silent[i] = False
-        self.blocks = -(-len(examples) // _BLOCK)
-        self.postings = {}
-        for word, found in postings.items():
-            at, value = np.array([i for i, _ in found]), np.array([v for _, v in found])
-            most = np.zeros(self.blocks)
-            np.maximum.at(most, at // _BLOCK, value)
-            self.postings[word] = (at, value, most)
+        self.labels = np.array([e[1] for e in examples], np.int64)
+        self.votes = np.array([weight[e[1]] for e in examples], float)
+        frequency = Counter(word for e in examples for word in e[2])
+        self.column = {word: i for i, (word, _) in enumerate(frequency.most_common())}
+        size = np.array([len(e[2]) for e in examples], np.int64)
+        owner = np.repeat(np.arange(len(examples), dtype=np.int32), size)
+        column = np.fromiter((self.column[w] for e in examples for w in e[2]), np.int32, len(owner))
+        count = np.fromiter((n for e in examples for n in e[2].values()), float, len(owner))
+        self.weights = self.word_weights(owner, column)
+        value = (1 + np.log(count)) * self.weights[column]
+        value /= np.sqrt(np.bincount(owner, value * value, len(examples)))[owner]
+        order = np.argsort(column, kind="stable")
+        self.owner, self.value = owner[order], value[order]
+        self.bounds = np.searchsorted(column[order], np.arange(len(self.column) + 1))
+        self.common = np.zeros((min(_COMMON, len(self.column)), len(examples)))
+        often = column < len(self.common)
+        self.common[column[often], owner[often]] = value[often]
         if not examples:
             self.default = 0.0
             return
         # What to say of a text without any of the words: the rate among such examples, with one average text added.
-        rate = self.votes[self.labels == 1].sum() / total
+        silent, rate = size == 0, self.votes[self.labels == 1].sum() / self.votes.sum()
         self.default = float((self.votes[silent & (self.labels == 1)].sum() + rate) / (self.votes[silent].sum() + 1))
 
+    def word_weights(self, owner: np.ndarray, column: np.ndarray) -> np.ndarray:
+        """Each word's inverse document frequency times its link with the label.
+
+        The link is one more than chi-squared: about 2 by chance, and never 0,
+        so that no word is left out.
+        """
+        toxic = self.labels[owner] == 1
+        a, b = (np.bincount(column[x], minlength=len(self.column)) for x in (toxic, ~toxic))
+        n, n_toxic = len(self.labels), int((self.labels == 1).sum())
+        gap = a * (n - n_toxic - b) - b * (n_toxic - a)
+        link = n * gap.astype(float)**2 / (max(n_toxic * (n - n_toxic), 1) * (a + b) * np.maximum(n - a - b, 0.5))
+        return np.log(1 + self.votes.sum() / np.bincount(column, self.votes[owner], len(self.column))) * (1 + link)
+
+    @property
+    def postings(self) -> dict[str, tuple[np.ndarray, np.ndarray, float]]:
+        """Of each word, the examples that have it, its weights there and the largest of them."""
+        part = lambda i: slice(self.bounds[i], self.bounds[i + 1])
+        return {word: (self.owner[part(i)], self.value[part(i)], self.value[part(i)].max()) for word, i in self.column.items()}
+
+    def known(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+        """The columns of a text's words that examples have, and their weights in its vector."""
+        column = np.fromiter(map(self.column.get, counts, repeat(-1)), np.int32, len(counts))
+        count = np.fromiter(counts.values(), float, len(counts))[column >= 0]
+        column = column[column >= 0]
+        value = (1 + np.log(count)) * self.weights[column]
+        return column, value / np.sqrt(value @ value) if len(value) else value
+
     def vector(self, counts: dict[str, int]) -> dict[str, float]:
-        values = {w: (1 + np.log(n)) * self.idf[w] for w, n in counts.items() if w in self.idf}
-        norm = np.sqrt(sum(v * v for v in values.values()))
-        return {w: v / norm for w, v in values.items()}
+        return dict(zip((w for w in counts if w in self.column), self.known(counts)[1].tolist()))
+
+    def cosines(self, texts: list[dict[str, int]]) -> np.ndarray:
+        """The cosine of every text with every example."""
+        often, rare = np.zeros((len(texts), len(self.common))), np.zeros((len(texts), len(self.keys)))
+        for i, counts in enumerate(texts):
+            column, value = self.known(counts)
+            here = column < len(self.common)
+            often[i, column[here]] = value[here]
+            column, value = column[~here], value[~here]
+            start, size = self.bounds[column], self.bounds[column + 1] - self.bounds[column]
+            at = np.repeat(start - np.cumsum(size) + size, size)
+            at += np.arange(len(at))
+            share = np.repeat(value, size)
+            share *= self.value.take(at)
+            rare[i] = np.bincount(self.owner.take(at), share, len(self.keys))
+        rare += often @ self.common
+        return rare
 
     def nearest(self, counts: dict[str, int], k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples of largest cosine above 0 and their cosines, ties to the first in the index."""
-        query = self.vector(counts)
-        if not query:
-            return np.zeros(0, np.int64), np.zeros(0)
-        most = sum(q * self.postings[w][2] for w, q in query.items())
-        score = np.zeros(self.blocks * _BLOCK)
-
-        def add(chosen: np.ndarray) -> None:
-            for word, q in query.items():
-                at, value, _ = self.postings[word]
-                here = chosen[at // _BLOCK]
-                score[at[here]] += q * value[here]
-
-        first = np.zeros(self.blocks, dtype=bool)
-        first[np.argsort(-most, kind="stable")[:max(2, k // 8)]] = True
-        add(first)
-        bar = np.partition(score, -k)[-k] if len(score) >= k else 0.0
-        add(~first & (most >= bar - 1e-9) & (most > 0))
-        best = np.argsort(-np.round(score, 12), kind="stable")[:k]
-        best = best[score[best] > 0]
+        """The ``k`` examples of largest cosine above 0 and their cosines, ties to the smallest key."""
+        return self.largest(self.cosines([counts])[0], k)
+
+    def largest(self, score: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+        bar = np.partition(score, -k)[-k] if len(score) > k else 0.0
+        near = np.flatnonzero((score >= bar - 1e-9) & (score > 0))
+        best = near[np.argsort(-np.round(score[near], 12), kind="stable")[:k]]
         return best, score[best]
 
-    def score(self, counts: dict[str, int]) -> tuple[float, np.ndarray, np.ndarray]:
-        """The chance that a text is toxic, with its nearest examples and their cosines."""
-        best, near = self.nearest(counts)
-        if not len(best):
-            return self.default, best, near
-        votes = near * near * self.votes[best]
-        usual = self.votes.mean() / 2  # half a vote for the default, which decides where all examples are far
-        return float((votes[self.labels[best] == 1].sum() + usual * self.default) / (votes.sum() + usual)), best, near
+    def scores(self, texts: Iterable[dict[str, int]]) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
+        """For each text the chance that it is toxic, with its nearest examples and their cosines."""
+        texts = iter(texts)
+        while some := list(islice(texts, _TOGETHER)):
+            for row in self.cosines(some):
+                best, near = self.largest(row)
+                if not len(best):
+                    yield self.default, best, near
+                    continue
+                votes = near * near * self.votes[best]
+                usual = self.votes.mean() / 2  # half a vote for the default, which decides where all examples are far
+                toxic = votes[self.labels[best] == 1].sum()
+                yield float((toxic + usual * self.default) / (votes.sum() + usual)), best, near
 
 
 def learn(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "toxic",
-          per_label: int = EXAMPLES_PER_LABEL, max_words: int = MAX_WORDS) -> NeighbourIndex:
+          per_label: int = EXAMPLES_PER_LABEL) -> NeighbourIndex:
     """Build the index from the texts of ``docs`` that ``labels`` marks 0 or 1.
 
-    Other labels, and examples with a null text, are left out. The words are
-    those most strongly linked with the label, either way. Without examples
-    every text will score 0.
+    Other labels, and examples with a null text, are left out. Every word of an
+    example counts. Without examples every text will score 0.
     """
     ship_code(docs.sparkSession)
     bound_batches(docs.sparkSession)
@@ -129,36 +157,22 @@ def learn(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str
     order = Window.partitionBy("label").orderBy(F.xxhash64("key"), "key")
     chosen = marked.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_label).drop("n")
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    sample = texts.join(F.broadcast(chosen), "key").where(F.col("text").isNotNull()).select("key", "text", "label")
-    size = {r["label"]: r["count"] for r in texts.join(F.broadcast(chosen), "key").groupBy("label").count().collect()}
-    if not size:
-        return NeighbourIndex([], {})
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for label, value in zip(batch.column(2).to_pylist(), batch.column(1).to_pylist()):
-                found = list(set(words(value)))
-                yield pa.record_batch([pa.array(found, pa.string()), pa.array([label] * len(found), pa.int32())],
-                                      names=["word", "label"])
-
-    toxic, clean = size.get(1, 0), size.get(0, 0)
-    a, b = F.sum(F.col("label")).alias("a"), F.sum(1 - F.col("label")).alias("b")
-    n = toxic + clean
-    gap = F.col("a") * (clean - F.col("b")) - F.col("b") * (toxic - F.col("a"))
-    seen = F.col("a") + F.col("b")
-    link = n * gap * gap / (F.greatest(F.lit(toxic * clean), F.lit(1)) * seen * F.greatest(n - seen, F.lit(0.5)))
-    vocabulary = {r["word"] for r in sample.mapInArrow(distinct, "word string, label int").groupBy("word").agg(a, b)
-                  .withColumn("link", link.cast("double")).where((F.col("link") >= max(MIN_ASSOCIATION, n * MIN_EFFECT**2)) & (seen >= 5))
-                  .orderBy(F.desc("link"), "word").limit(max_words).collect()}
+    sample = texts.join(F.broadcast(chosen), "key").select("key", "text", "label")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [Counter(w for w in words(t) if w in vocabulary) for t in batch.column(1).to_pylist()]
-            yield pa.record_batch([batch.column(0), batch.column(2), pa.array([list(c.items()) for c in counts], pa.map_(pa.string(), pa.int64()))],
+            counts = [None if t is None else list(Counter(words(t)).items()) for t in batch.column(1).to_pylist()]
+            yield pa.record_batch([batch.column(0), batch.column(2), pa.array(counts, pa.map_(pa.string(), pa.int64()))],
                                   names=["key", "label", "counts"])
 
-    found = sample.mapInArrow(count, "key long, label int, counts map<string,long>").collect()
-    return NeighbourIndex([(r["key"], r["label"], r["counts"]) for r in found], {label: all_of[label] / size[label] for label in size})
+    found = sample.mapInArrow(count, "key long, label int, counts map<string,long>").toArrow()
+    size = Counter(found["label"].to_pylist())
+    examples, known = [], {}  # one string a word, however many examples have it
+    for batch in found.to_batches(max_chunksize=256):
+        for i, mark, counts in zip(*(c.to_pylist() for c in batch.columns)):
+            if counts is not None:
+                examples.append((i, mark, {known.setdefault(w, w): n for w, n in counts}))
+    return NeighbourIndex(examples, {label: all_of[label] / n for label, n in size.items()})
 
 
 def score_toxicity(docs: DataFrame, index: NeighbourIndex, *, text: str = "text") -> DataFrame:
@@ -166,8 +180,8 @@ def score_toxicity(docs: DataFrame, index: NeighbourIndex, *, text: str = "text"
 
     Whole texts are scored by their words alone. ``evidence`` lists up to three
     nearest examples with their keys, labels and cosines; it is empty for a text
-    without any of the learned words, which gets the rate among such examples,
-    as null and empty texts do. Columns of these names are replaced.
+    without any word of the examples, which gets the rate among examples without
+    words, as null and empty texts do. Columns of these names are replaced.
     """
     ship_code(docs.sparkSession)
     bound_batches(docs.sparkSession)
@@ -179,8 +193,8 @@ def score_toxicity(docs: DataFrame, index: NeighbourIndex, *, text: str = "text"
         index = sent.value
         for batch in batches:
             scores, evidence = [], []
-            for value in field(batch.column(0), text):
-                score, best, near = index.score(Counter(w for w in words(value.as_py()) if w in index.idf))
+            counts = (Counter(words(value.as_py())) for value in field(batch.column(0), text))
+            for score, best, near in index.scores(counts):
                 scores.append(score)
                 evidence.append([{"key": index.keys[i], "toxic": int(index.labels[i]), "similarity": float(s)}
                                  for i, s in zip(best[:3], near)])

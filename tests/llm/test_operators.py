@@ -179,6 +179,16 @@ def test_toxicity_of_unseen_texts(spark, docs):
     assert toxicity.score_toxicity(docs, toxicity.learn(table, table.limit(0))).count() == len(ODD)
 
 
+def test_toxicity_of_rare_words(spark):
+    # "zork" and "grub" stand for insults; three of 60 toxic examples have "grub".
+    rows = [(i, " ".join([*prose(i, 30), *(["grub" if i < 15 else "zork"] if i % 5 == 0 else [])]), int(i % 5 == 0)) for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    unseen = spark.createDataFrame([(900, " ".join(prose(900, 30)) + " Grub!"), (901, " ".join(prose(901, 30)))], "doc_id long, text string")
+    found = by_id(toxicity.score_toxicity(unseen, toxicity.learn(table, table)), "toxicity", "evidence")
+    assert found[900][0] >= 0.3 > found[901][0]
+    assert {e["key"] for e in found[900][1]} == {0, 5, 10} and len(found[901][1]) == 3
+
+
 def test_repetition_equals_brute_force():
     rng = random.Random(3)
     texts = ["", "  ", "a\na\n b\n b", "é ü#", *(" ".join(rng.choices("ab" if i % 3 else "abcdefgh", k=rng.randint(0, 70))) for i in range(150))]
