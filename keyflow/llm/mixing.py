@@ -1,17 +1,15 @@
 """Interleave sources so that every stretch of the output holds their target shares.
 
-Each source's rows are dealt into equal blocks, and proportionate-fair
-scheduling gives every block a release time and a deadline from its source's
-share. Serving the earliest deadline among the released blocks keeps each
-source within one block of its target at all times. With whole-number shares
-the schedule repeats after as many blocks as the shares add up to, so one
-period, worked out once, places every row of a corpus of any size. When a
-source is used up, the others share what remains in proportion.
+Each source's rows are dealt into equal blocks, and the sources are the leaves
+of a binary tree. Every node deals its slots to its two sides in the exact
+proportion of their weights, rounding the running total and never a share, so
+errors don't add up however long the mix is. A block's slot follows from its
+number by a few whole-number divisions on the way up the tree. When a source is
+used up, the others share what remains in proportion.
 """
 
 from __future__ import annotations
 
-import heapq
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,50 +17,70 @@ from pyspark.sql import functions as F
 
 from keyflow.llm.rows import number_rows, pack_row, unpacked
 
-PERIOD = 1000
+#: What whole-number weights add up to: fine enough to be less than a block off after a billion blocks.
+WHOLE = 1 << 30
 BLOCK_ROWS = 8
 MAX_SOURCES = 1000
 
+#: A step from a node to the one above: the weight of that one, the node's own, and 1 if it is the first side.
+Step = tuple[int, int, int]
+
 
 @dataclass
 class Phase:
     """A stretch in which the same sources are mixed."""
     start_row: int
-    period: int
-    slots: dict[str | None, list[int]]  # of each source's blocks within one period
+    paths: dict[str | None, list[Step]]  # of each source, from its leaf up
     first: dict[str | None, int]  # block of each source at the start
     last: dict[str | None, int]  # block of each source after the end
 
 
-def period_slots(shares: dict[str | None, int]) -> dict[str | None, list[int]]:
-    """Slots of one period for each source: earliest deadline first among released blocks."""
-    period = sum(shares.values())
-    names = list(shares)
-    waiting = sorted((block * period // share, -(-(block + 1) * period // share), i)
-                     for i, share in enumerate(shares.values()) for block in range(share))
-    slots: dict[str | None, list[int]] = {name: [] for name in names}
-    ready: list[tuple[int, int]] = []
-    at = 0
-    for slot in range(period):
-        while at < len(waiting) and waiting[at][0] <= slot:
-            heapq.heappush(ready, waiting[at][1:])
-            at += 1
-        slots[names[heapq.heappop(ready)[1]]].append(slot)
-    return slots
-
-
-def phases(rows: dict[str | None, int], shares: dict[str | None, int], block_rows: int) -> list[Phase]:
+def tree_paths(weights: dict[str | None, int]) -> dict[str | None, list[Step]]:
+    """The way from each source up a tree whose nodes have two sides of like weight."""
+    paths: dict[str | None, list[Step]] = {name: [] for name in weights}
+    nodes = [sorted(weights, key=lambda name: -weights[name])]
+    while nodes:
+        names = nodes.pop()
+        if len(names) < 2:
+            continue
+        sides, sums = ([], []), [0, 0]
+        for name in names:
+            lighter = int(sums[1] < sums[0])
+            sides[lighter].append(name)
+            sums[lighter] += weights[name]
+        for side, own, is_first in zip(sides, sums, (1, 0)):
+            for name in side:
+                paths[name].insert(0, (sum(sums), own, is_first))
+            nodes.append(side)
+    return paths
+
+
+def slot_of_block(path: list[Step], block: int) -> int:
+    """The slot of a source's block. The first side has round(k * own / whole) of a node's first k slots."""
+    for whole, own, is_first in path:
+        block = (whole * (2 * block + 1) - is_first) // (2 * own)
+    return block
+
+
+def blocks_before(path: list[Step], slot: int) -> int:
+    """How many of a source's blocks have a smaller slot."""
+    for whole, own, is_first in reversed(path):
+        first = own if is_first else whole - own
+        taken = (2 * slot * first + whole) // (2 * whole)
+        slot = taken if is_first else slot - taken
+    return slot
+
+
+def phases(rows: dict[str | None, int], weights: dict[str | None, int], block_rows: int) -> list[Phase]:
     """The stretches of the mix, one for each source that is used up."""
     left = {name: -(-n // block_rows) for name, n in rows.items() if n}
     done = dict.fromkeys(left, 0)
     found, start = [], 0
     while left:
-        slots = period_slots({name: shares[name] for name in left})
-        period = sum(map(len, slots.values()))
-        ends = {name: (n - 1) // len(slots[name]) * period + slots[name][(n - 1) % len(slots[name])] for name, n in left.items()}
-        length = min(ends.values()) + 1
-        taken = {name: length // period * len(s) + sum(x < length % period for x in s) for name, s in slots.items()}
-        found.append(Phase(start, period, slots, {k: done[k] for k in left}, {k: done[k] + taken[k] for k in left}))
+        paths = tree_paths({name: weights[name] for name in left})
+        length = min(slot_of_block(paths[name], n - 1) for name, n in left.items()) + 1
+        taken = {name: blocks_before(path, length) for name, path in paths.items()}
+        found.append(Phase(start, paths, {k: done[k] for k in left}, {k: done[k] + taken[k] for k in left}))
         for name, n in taken.items():
             start += min(n * block_rows, rows[name] - done[name] * block_rows)
             done[name] += n
@@ -70,12 +88,12 @@ def phases(rows: dict[str | None, int], shares: dict[str | None, int], block_row
     return found
 
 
-def whole_shares(weights: dict[str | None, float], period: int = PERIOD) -> dict[str | None, int]:
-    """Weights as whole numbers that add up to about ``period``, each at least 1."""
+def whole_weights(weights: dict[str | None, float]) -> dict[str | None, int]:
+    """Weights as whole numbers that add up to about ``WHOLE``, each at least 1."""
     if any(not w > 0 for w in weights.values()):
         raise ValueError("every source needs a weight above 0")
     total = sum(weights.values())
-    return {name: max(1, round(period * w / total)) for name, w in weights.items()}
+    return {name: max(1, round(WHOLE * w / total)) for name, w in weights.items()}
 
 
 def mix_sources(rows: DataFrame, weights: dict[str | None, float] | None = None, *, source: str = "source",
@@ -83,10 +101,12 @@ def mix_sources(rows: DataFrame, weights: dict[str | None, float] | None = None,
     """Every row with its ``position`` in the mix, gapless from 0.
 
     ``weights`` gives each source's target; without it a source weighs its row
-    count to the power ``temperature``. All rows are kept: no source is cut or
-    repeated. Null sources form a source of their own, and an empty table gives
-    an empty mix. A column of the input named ``position`` is replaced. A source without a weight, or more than ``MAX_SOURCES``
-    sources, is an error. ``key`` should be unique.
+    count to the power ``temperature``. From the start, and again from where a
+    source is used up, each source stays within two blocks of its target. All
+    rows are kept: no source is cut or repeated. Null sources form a source of
+    their own, and an empty table gives an empty mix. A column of the input
+    named ``position`` is replaced. A source without a weight, or more than
+    ``MAX_SOURCES`` sources, is an error. ``key`` should be unique.
     """
     counted = rows.groupBy(F.col(source).cast("string")).count().limit(MAX_SOURCES + 1).collect()
     if len(counted) > MAX_SOURCES:
@@ -94,15 +114,14 @@ def mix_sources(rows: DataFrame, weights: dict[str | None, float] | None = None,
     counts = {name: n for name, n in sorted(map(tuple, counted), key=lambda x: (x[0] is None, x[0]))}
     if missing := [name for name in counts if weights is not None and name not in weights]:
         raise ValueError(f"sources without a weight: {missing}")
-    shares = whole_shares({name: weights[name] if weights else n**temperature for name, n in counts.items()}) if counts else {}
-    table = [(name, p.start_row, p.period, p.first[name], p.last[name], slots)
-             for p in phases(counts, shares, block_rows) for name, slots in p.slots.items()]
+    whole = whole_weights({name: weights[name] if weights else n**temperature for name, n in counts.items()}) if counts else {}
+    table = [(name, p.start_row, p.first[name], p.last[name], path)
+             for p in phases(counts, whole, block_rows) for name, path in p.paths.items()]
     schedule = rows.sparkSession.createDataFrame(
-        table, "name string, start long, period long, first long, last long, slots array<int>")
+        table, "name string, start long, first long, last long, path array<struct<whole: long, own: long, is_first: long>>")
     packed = pack_row(rows, F.col(source).cast("string").alias("source"), F.col(key).alias("key"))
     numbered = number_rows(packed, "source", "key", "number").withColumn("block", F.floor(F.col("number") / block_rows))
-    at = F.col("block") - F.col("first")
-    slot = F.floor(at / F.size("slots")) * F.col("period") + F.get("slots", (at % F.size("slots")).cast("int"))
+    slot = F.expr("aggregate(path, block - first, (at, step) -> (step.whole * (2 * at + 1) - step.is_first) div (2 * step.own))")
     here = F.col("source").eqNullSafe(F.col("name")) & (F.col("block") >= F.col("first")) & (F.col("block") < F.col("last"))
     position = F.col("start") + slot * block_rows + F.col("number") % block_rows
     return numbered.join(F.broadcast(schedule), here).select(*unpacked(rows, "position"), position.alias("position"))

@@ -113,6 +113,16 @@ def test_mix_keeps_each_source_within_a_block(spark):
     assert mixing.mix_sources(rows.limit(0)).count() == 0
 
 
+def test_mix_keeps_exact_weights_over_many_blocks():
+    weights = {f"s{i}": 1 + i * 0.37 for i in range(19)} | {"big": 41.3, "tiny": 0.03}
+    paths, blocks = mixing.tree_paths(mixing.whole_weights(weights)), 1_000_000
+    for name, path in paths.items():
+        for slot in [*range(1, 2000), *range(2000, blocks, 997), blocks]:
+            before = mixing.blocks_before(path, slot)
+            assert abs(before - slot * weights[name] / sum(weights.values())) < 2
+            assert mixing.slot_of_block(path, before) >= slot > mixing.slot_of_block(path, before - 1) or not before
+
+
 def test_packing_round_trip(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     from tokenizers import Tokenizer
