@@ -1,7 +1,8 @@
 """Prepare a corpus for training: from raw documents to packed token sequences.
 
 Each stage takes the documents that the one before it kept and returns a table
-with the same columns; the last returns the packed pieces.
+with the same columns; the source mix adds each document's ``position``, and the
+last stage returns the packed pieces in sequences that follow it.
 """
 
 from __future__ import annotations
@@ -46,12 +47,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Order the documents so that every stretch holds the sources in their target shares."""
-    return mixing.mix_sources(docs).repartitionByRange("position").sortWithinPartitions("position").select(*docs.columns)
+    return mixing.mix_sources(docs).repartitionByRange("position").sortWithinPartitions("position")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place them in sequences of 1024 tokens."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Tokenize the documents and place them in sequences of 1024 tokens, numbered in the order of the mix."""
+    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), place="position")
 
 
 STAGES = [

@@ -26,6 +26,10 @@ from keyflow.session import materialize, ship_code
 
 #: Pieces that one task packs together; each such group leaves a few sequences partly filled.
 GROUP_PIECES = 200_000
+#: Documents that are packed together where their order counts: fewer keep it closer, more fill sequences better.
+STRETCH = 2000
+#: A document has fewer pieces than 2 to this power.
+_PIECE_BITS = 22
 _CACHED_CHUNKS = 1 << 20
 _CHUNKS = re.compile(r" (?=\S)")
 _encoders: dict[str, Callable[[str], bytes]] = {}
@@ -75,9 +79,12 @@ def cut(length: int, capacity: int) -> list[tuple[int, int]]:
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end: int = 2, *,
-                 key: str = "doc_id", text: str = "text", with_ids: bool = False) -> DataFrame:
+                 key: str = "doc_id", text: str = "text", place: str | None = None, with_ids: bool = False) -> DataFrame:
     """The pieces of every document: (key, piece, start, length, ids_crc32) and, on request, ids.
 
+    ``place`` names a column with each document's place in an order, which its
+    pieces then carry as ``place``.
+
     A document is the ids of its whole text and then ``end``; a null text is
     empty. ``tokenizer`` is the path of a tokenizer file on the machine that
     starts the job; Spark hands it to the executors.
@@ -91,6 +98,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end: int
     id_type = docs.schema[key].dataType
     schema = T.StructType([T.StructField(key, id_type), T.StructField("piece", T.IntegerType()),
                            *(T.StructField(c, T.LongType()) for c in ("start", "length", "ids_crc32")),
+                           *([T.StructField("place", T.LongType())] if place else []),
                            *([T.StructField("ids", T.BinaryType())] if with_ids else [])])
     arrow = to_arrow_schema(schema)
 
@@ -103,18 +111,18 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end: int
         for batch in batches:
             out: list[tuple] = []
             size = 0
-            for i, value in zip(batch.column(0), batch.column(1)):
+            for i, value, *at in zip(*batch.columns):
                 ids = encode(value.as_py() or "") + last
                 for piece, (start, length) in enumerate(cut(len(ids) // 4, capacity)):
                     part = ids[4 * start:4 * (start + length)]
-                    out.append((i.as_py(), piece, start, length, zlib.crc32(part), *([part] if with_ids else [])))
+                    out.append((i.as_py(), piece, start, length, zlib.crc32(part), *(x.as_py() for x in at), *([part] if with_ids else [])))
                 size += len(ids)
                 if with_ids and size > 16 << 20:
                     yield as_batch(out)
                     out, size = [], 0
             yield as_batch(out)
 
-    return docs.select(F.col(key), F.col(text)).mapInArrow(pieces, schema)
+    return docs.select(F.col(key), F.col(text), *([F.col(place).cast("long").alias("place")] if place else [])).mapInArrow(pieces, schema)
 
 
 def fill(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -186,6 +194,31 @@ def pack(pieces: DataFrame, capacity: int = 1024, group_pieces: int = GROUP_PIEC
     return placed.unionByName(full).select(*unpacked(pieces, "sequence_id", "offset"), "sequence_id", "offset")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, **options) -> DataFrame:
-    """Tokenize ``docs`` once, write the pieces to the shared checkpoint folder and pack them."""
-    return pack(materialize(token_pieces(docs, tokenizer, capacity, **options)), capacity)
+def pack_in_order(pieces: DataFrame, capacity: int = 1024, stretch: int = STRETCH) -> DataFrame:
+    """As ``pack``, but ``sequence_id`` follows the ``place`` of the documents, a column that is left out.
+
+    Each ``stretch`` of places is packed by itself. A sequence is numbered by
+    the piece that it begins with, so sequences of many short documents and of
+    few long ones are spread alike.
+    """
+    ship_code(pieces.sparkSession)
+    number = F.shiftleft("place", _PIECE_BITS) + F.col("piece")
+    packed = pack_row(pieces, F.col("length").cast("long").alias("length"), F.xxhash64("*").alias("order"), number.alias("number"),
+                      F.floor(F.col("place") / stretch).alias("part"), without=("place",))
+
+    def place(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("length", "descending"), ("order", "ascending")])
+        bins, offsets = fill(group["length"].to_numpy(), capacity)
+        first = np.empty(bins.max() + 1, np.int64)
+        first[bins[offsets == 0]] = group["number"].to_numpy()[offsets == 0]
+        return pa.table({"row": group["row"], "sequence_id": first[bins], "offset": offsets})
+
+    placed = packed.where(F.col("length") < capacity).groupBy("part").applyInArrow(place, packed_schema(packed, "sequence_id long, offset long"))
+    full = packed.where(F.col("length") == capacity).select("row", F.col("number").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    return placed.unionByName(full).select(*unpacked(pieces, "sequence_id", "offset", "place"), "sequence_id", "offset")
+
+
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, *, place: str | None = None, **options) -> DataFrame:
+    """Tokenize ``docs`` once, write the pieces to the shared checkpoint folder and pack them, in the order of ``place`` if given."""
+    pieces = materialize(token_pieces(docs, tokenizer, capacity, place=place, **options))
+    return pack_in_order(pieces, capacity) if place else pack(pieces, capacity)

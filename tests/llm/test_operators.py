@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from keyflow.llm import language, line_chunks, mixing, near_duplicates, neighbours, packing, repetition, sharding, toxicity, warc
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -146,6 +147,17 @@ def test_packing_round_trip(spark, docs):
         assert at <= 1024
 
 
+def test_sequences_follow_the_mix(spark):
+    # Texts of "big" are short and those of "small" long; "small" is used up after about 2,500 of 6,600 documents.
+    rows = [(i, " ".join(prose(i, 200 if i % 11 == 0 else 40)), "small" if i % 11 == 0 else "big") for i in range(6600)]
+    mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "")
+    found = corpus_pipeline.pack_sequences(spark, mixed, "").collect()
+    order = [r["doc_id"] % 11 == 0 for r in sorted(found, key=lambda r: (r["sequence_id"], r["offset"])) if r["piece"] == 0]
+    assert len(order) == 6600 and sum(order) == 600
+    assert not any(order[4000:])
+    assert all(abs(sum(order[i:i + 1000]) / 1000 - 0.24) < 0.06 for i in (0, 500, 1000))
+
+
 def test_sum_of_squares_fills_bins():
     sizes = np.sort(np.random.default_rng(2).integers(1, 1024, 5000))[::-1]
     bins, _ = packing.fill(sizes, 1024)
