@@ -1,16 +1,19 @@
 """Remove passages of several lines that earlier documents hold already.
 
-A rolling hash over each two neighbouring lines finds where a passage begins
-and ends: it runs on for as long as the hash occurs in an earlier document, so
-its boundaries come from the content alone and do not shift with what stands
-before it. Single lines long enough to be a passage have a hash of their own.
-A passage goes only after its bytes have been compared with the earlier ones,
-and only if it is long; common short lines stay, as does the first copy.
+From every line on, and up to every line, the shortest run of whole lines with
+enough words is a window. Where a window begins and ends depends on its content
+alone, so an earlier document that holds the same lines has the same window.
+Each line of a repeated passage is in a window that lies within the passage, so
+the windows found in earlier documents cover all repeated passages and nothing
+else. Windows are told apart by a 128-bit cryptographic digest of their bytes;
+common short lines stay, as does the first copy.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,54 +26,58 @@ from keyflow.session import materialize, ship_code
 MIN_WORDS = 50
 
 
-def line_pairs(text: str, min_words: int):
-    """An array column of (first, last, hash): each two neighbouring lines with words, and each long line alone."""
-    lines = F.filter(F.transform(F.split(text, "\n"), lambda x, i: F.struct(i.alias("at"), x.alias("line"))),
-                     lambda x: x["line"].rlike(r"[^\x20\x09-\x0D]"))
-    span = lambda a, b, value: F.struct(a["at"].alias("first"), b["at"].alias("last"), value.alias("hash"))
-    words = lambda x: F.size(F.split(F.regexp_replace(x["line"], r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", ""), r"[\x20\x09-\x0D]+"))
-    count = F.size("lines")
-    pairs = F.zip_with(F.slice("lines", F.lit(1), F.greatest(count - 1, F.lit(0))), F.slice("lines", F.lit(2), F.greatest(count - 1, F.lit(0))),
-                       lambda a, b: span(a, b, F.xxhash64(a["line"], b["line"])))
-    alone = F.transform(F.filter("lines", lambda x: words(x) >= min_words), lambda x: span(x, x, F.xxhash64(x["line"])))
-    return lines, F.concat(pairs, alone)
+def line_windows(text: str, min_words: int) -> Iterator[tuple[int, int, bytes]]:
+    """(first line, last line, digest) of each window; lines without words don't count."""
+    lines = [(at, line, n) for at, line in enumerate(text.encode().split(b"\n")) if (n := len(line.split()))]
+    before = [0, *accumulate(n for _, _, n in lines)]
+    found, start, end = set(), 0, 0
+    for start in range(len(lines)):  # the shortest from each line on
+        while end < len(lines) and before[end] - before[start] < min_words:
+            end += 1
+        if before[end] - before[start] >= min_words:
+            found.add((start, end))
+    start = 0
+    for end in range(1, len(before)):  # the shortest up to each line
+        while start + 1 < end and before[end] - before[start + 1] >= min_words:
+            start += 1
+        if before[end] - before[start] >= min_words:
+            found.add((start, end))
+    for a, b in sorted(found):
+        yield lines[a][0], lines[b - 1][0], blake2b(b"\n".join(line for _, line, _ in lines[a:b]), digest_size=16).digest()
 
 
 def repeated_spans(docs: DataFrame, min_words: int) -> DataFrame:
-    """(id, spans) of the texts of ``docs(id, text)`` that repeat lines of a text with a smaller id."""
-    lines, pairs = line_pairs("text", min_words)
-    hashed = materialize(docs.select("id", lines.alias("lines")).select("id", F.inline(pairs)))
-    origin = (hashed.groupBy("hash").agg(F.min(F.struct("id", "first", "last")).alias("origin"), F.max("id").alias("latest"))
-              .where("origin.id < latest"))
-    later = hashed.join(origin, "hash").where("id > origin.id").select("hash", "id", "first", "last", F.lit(False).alias("original"))
-    wanted = later.unionByName(origin.select("hash", "origin.*", F.lit(True).alias("original")))
-    held = wanted.groupBy("id").agg(F.collect_list(F.struct("hash", "first", "last", "original")).alias("spans"))
-    # The bytes of each span: its first and its last line.
-    split = docs.join(held, "id").select("id", F.split("text", "\n").alias("lines"), "spans")
-    shown = split.select("id", "lines", F.inline("spans")).select(
-        "id", "hash", "first", "last", "original", F.concat_ws("\n", F.get("lines", F.col("first")), F.get("lines", F.col("last"))).alias("bytes"))
-    shown = materialize(shown)
-    originals = shown.where("original").select("hash", "bytes")
-    return (shown.where("not original").join(originals, ["hash", "bytes"], "left_semi")
+    """(id, spans) of the texts of ``docs(id, text)`` that repeat windows of a text with a smaller id."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(i, *window) for i, text in zip(batch.column(0).to_pylist(), batch.column(1)) for window in line_windows(text.as_py() or "", min_words)]
+            columns = zip(*rows) if rows else [[]] * 4
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.binary()))],
+                                  names=["id", "first", "last", "digest"])
+
+    windows = materialize(docs.mapInArrow(find, "id long, first int, last int, digest binary"))
+    origin = windows.groupBy("digest").agg(F.min("id").alias("origin"), F.max("id").alias("latest")).where("origin < latest")
+    return (windows.join(origin, "digest").where("id > origin")
             .groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
 
 
-def passages(text: str, spans: list[tuple[int, int]], min_words: int) -> list[tuple[int, int]]:
-    """The runs of lines, first and last included, that overlapping spans form and that have enough words."""
+def passages(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The runs of lines, first and last included, that overlapping spans form."""
     runs: list[list[int]] = []
     for first, last in sorted(spans):
         if runs and first <= runs[-1][1]:
             runs[-1][1] = max(runs[-1][1], last)
         else:
             runs.append([first, last])
-    lines = text.split("\n")
-    return [(a, b) for a, b in runs if sum(len(x.split()) for x in lines[a:b + 1]) >= min_words]
+    return [(a, b) for a, b in runs]
 
 
 def remove_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` without the passages of ``min_words`` words or more that a row with a smaller key has.
 
-    ``removed`` lists the passages taken out, in order. Every row is kept: a text
+    ``removed`` lists the passages taken out, in order, with overlapping ones as
+    one. Every row is kept: a text
     may become empty, and a null text stays null. ``key`` is a unique integer. A
     column of the input named ``removed`` is replaced.
     """
@@ -83,7 +90,7 @@ def remove_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str
         for batch in batches:
             texts, removed = field(batch.column(0), text).to_pylist(), []
             for i, found in enumerate(batch.column(1).to_pylist()):
-                gone = passages(texts[i], [(s["first"], s["last"]) for s in found], min_words) if found else []
+                gone = passages([(s["first"], s["last"]) for s in found or []])
                 lines = texts[i].split("\n") if gone else []
                 removed.append(["\n".join(lines[a:b + 1]) for a, b in gone])
                 for a, b in reversed(gone):

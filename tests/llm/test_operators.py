@@ -235,6 +235,14 @@ def test_repeated_passages_go_and_first_copy_stays(spark, docs):
     assert by_id(line_chunks.remove_repeated_passages(docs), "text") == {r[0]: (r[1],) for r in ODD}
 
 
+def test_passages_that_no_document_holds_whole_stay(spark):
+    a, b, c, d = (" ".join(prose(i, 20)) for i in range(4))
+    texts = [f"{a}\n{b}", f"{b}\n{c}", f"{a}\n{b}\n{c}", f"{a}\n{b}\n{c}\n{d}", f"x\n{b}\n{c}\n{d}\ny"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(line_chunks.remove_repeated_passages(table), "text", "removed")
+    assert found == {**{i: (texts[i], []) for i in range(3)}, 3: (d, [texts[2]]), 4: ("x\ny", [f"{b}\n{c}\n{d}"])}
+
+
 def test_nearest_neighbours_against_all_pairs(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(1500, 16)) + rng.integers(0, 4, (1500, 1))
