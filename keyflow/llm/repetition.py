@@ -20,9 +20,11 @@ from keyflow.llm.words import mix, slices, text_bytes, windows, word_hashes, wor
 from keyflow.session import ship_code
 
 MIN_WORDS = 8
-#: A document fails when repeats cover more than this share of its words, or one repeat is longer than this share.
+#: A document fails when repeats cover more than this share of its words, or one repeat is longer than this share
+#: and has at least so many words, which short texts with a common phrase don't reach.
 MAX_COVERED = 0.3
-MAX_LONGEST = 0.2
+MAX_LONGEST = 0.1
+LONG_WORDS = 40
 
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -145,7 +147,8 @@ def score_repetition(docs: DataFrame, *, text: str = "text", min_words: int = MI
     return packed.mapInArrow(run, schema).select(*unpacked(docs, *MEASURES), *MEASURES)
 
 
-def judge_repetition(scored: DataFrame, max_covered: float = MAX_COVERED, max_longest: float = MAX_LONGEST) -> DataFrame:
+def judge_repetition(scored: DataFrame, max_covered: float = MAX_COVERED, max_longest: float = MAX_LONGEST,
+                     long_words: int = LONG_WORDS) -> DataFrame:
     """``scored`` with ``repetitive``: whether repeats cover too much of the text, or one is too long."""
     return scored.withColumn("repetitive", (F.col("n_repeat_words") > max_covered * F.col("n_words"))
-                             | (F.col("longest_repeat") > max_longest * F.col("n_words")))
+                             | ((F.col("longest_repeat") > max_longest * F.col("n_words")) & (F.col("longest_repeat") >= long_words)))

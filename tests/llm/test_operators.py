@@ -235,6 +235,14 @@ def test_repeated_passages_go_and_first_copy_stays(spark, docs):
     assert by_id(line_chunks.remove_repeated_passages(docs), "text") == {r[0]: (r[1],) for r in ODD}
 
 
+def test_one_long_repeat_is_enough(spark):
+    once, twice, short = prose(1, 360), [f"again{i}" for i in range(70)], [f"short{i}" for i in range(9)]
+    texts = [once + twice + prose(2, 5) + twice, prose(3, 40) + short + prose(4, 10) + short]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    scored = repetition.judge_repetition(repetition.score_repetition(table))
+    assert by_id(scored, "n_repeat_words", "longest_repeat", "repetitive") == {0: (140, 70, True), 1: (18, 9, False)}
+
+
 def test_passages_that_no_document_holds_whole_stay(spark):
     a, b, c, d = (" ".join(prose(i, 20)) for i in range(4))
     texts = [f"{a}\n{b}", f"{b}\n{c}", f"{a}\n{b}\n{c}", f"{a}\n{b}\n{c}\n{d}", f"x\n{b}\n{c}\n{d}\ny"]
