@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm import language, line_chunks, mixing, near_duplicates, neighbours, packing, repetition, sharding, toxicity, warc
+from keyflow.llm import (fingerprints, language, line_chunks, mixing, near_duplicates, neighbours, packing, phrases, repetition,
+                         search, sharding, toxicity, warc)
 from keyflow.session import run_dir
 
 SHARDS = 8
@@ -91,3 +92,20 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the passages of 50 words or more that an earlier one has."""
     return line_chunks.remove_repeated_passages(read(spark, base_dir, "documents").select("doc_id", "text"))
+
+
+def fingerprint_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's 64-bit fingerprint and the group of documents within 3 bits of one another."""
+    return fingerprints.near_duplicates(read(spark, base_dir, "documents").select("doc_id", "text"))
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find items that leaked into the corpus."""
+    folder = run_dir(spark, "index")
+    search.write_index(read(spark, base_dir, "documents"), folder)
+    return search.search(spark, folder, read(spark, base_dir, "benchmark"))
+
+
+def language_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language's documents."""
+    return phrases.collocations(read(spark, base_dir, "documents"))

@@ -86,6 +86,12 @@ def word_hashes(raw: np.ndarray, starts: np.ndarray, fold_case: bool = False) ->
     return mix(np.add.reduceat(values * weights, starts))
 
 
+def word_hashes_in_parts(raw: np.ndarray, starts: np.ndarray, fold_case: bool = False, part: int = 1 << 17) -> np.ndarray:
+    """The same as ``word_hashes``, worked through a bounded number of words at a time."""
+    stops = [*starts[part::part], len(raw)]
+    return np.concatenate([np.zeros(0, np.uint64), *(word_hashes(raw[:stop], starts[i * part:(i + 1) * part], fold_case) for i, stop in enumerate(stops))])
+
+
 def windows(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of each run of ``width`` consecutive values."""
     n = len(hashes) - width + 1
