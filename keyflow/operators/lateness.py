@@ -7,14 +7,17 @@ depend on how the rows are cut into files or micro-batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyflow.operators.sweeps import most_at_once
+from keyflow.session import materialize
+
 MINUTE_MS, DAY_MS = 60_000, 86_400_000
 
 
 def event_clock(events: DataFrame) -> DataFrame:
-    """(arrival_ms, first_ms, clock): the earliest event time of each arrival time, and the clock at it.
+    """(arrival_ms, first_ms, high, clock): each arrival time's earliest and latest event time, and the clock at it.
 
     ``clock`` is null where no stamped row arrived earlier. The running maximum
     is taken within each minute of arrival, then over the minutes of each day,
@@ -34,7 +37,7 @@ def event_clock(events: DataFrame) -> DataFrame:
     return (marks.withColumn("in_minute", earlier("arrival_ms", "minute"))
             .join(minutes.select("minute", earlier("minute", "day").alias("in_day")), "minute")
             .join(days.select("day", earlier("day").alias("in_days")), "day")
-            .select("arrival_ms", "first_ms", F.greatest("in_minute", "in_day", "in_days").alias("clock")))
+            .select("arrival_ms", "first_ms", "high", F.greatest("in_minute", "in_day", "in_days").alias("clock")))
 
 
 def largest_delay_ms(events: DataFrame) -> int:
@@ -58,3 +61,45 @@ def window_lateness(events: DataFrame, size_ms: int, clock_before: int | None =
                  F.coalesce(F.sum(F.when(~late, F.col("total"))), F.lit(0)).alias("total"))
             .select("key", F.timestamp_millis("start").alias("window_start"),
                     F.timestamp_millis(F.col("start") + size_ms).alias("window_end"), "n_rows", "n_late", "total"))
+
+
+def clock_passes(rows: DataFrame, clock: DataFrame, limit: Column, name: str) -> DataFrame:
+    """Adds the arrival time that first lifts the clock above ``limit``; null if none does.
+
+    Limits and clock readings are lined up by their value, within each minute,
+    then over the minutes of each day and over the days.
+    """
+    steps = clock.where(F.col("clock").isNull() | (F.col("high") > F.col("clock")))
+    kind = rows.select(F.struct(*rows.columns).alias("row")).schema["row"].dataType
+    points = (rows.select(F.struct(*rows.columns).alias("row"), limit.alias("x"), F.lit(None).cast("long").alias("at"))
+              .unionByName(steps.select(F.lit(None).cast(kind).alias("row"), F.col("high").alias("x"), F.col("arrival_ms").alias("at")))
+              .withColumn("minute", F.floor(F.col("x") / MINUTE_MS)).withColumn("day", F.floor(F.col("x") / DAY_MS)))
+    minutes = points.groupBy("day", "minute").agg(F.min("at").alias("at"))
+    days = minutes.groupBy("day").agg(F.min("at").alias("at"))
+
+    def above(order: str, *within: str) -> Column:
+        return F.min("at").over(Window.partitionBy(*within).orderBy(F.desc(order)).rangeBetween(Window.unboundedPreceding, -1))
+
+    return (points.withColumn("in_minute", above("x", "minute")).where("row is not null")
+            .join(minutes.select("minute", above("minute", "day").alias("in_day")), "minute")
+            .join(days.select("day", above("day").alias("in_days")), "day")
+            .select("row.*", F.least("in_minute", "in_day", "in_days").alias(name)))
+
+
+def watermark_needs(events: DataFrame) -> DataFrame:
+    """Per key: ``delay_ms``, the smallest watermark delay that drops none of its rows, and
+    ``max_rows_held``, the most rows that a stream with this delay holds for the key at one time.
+
+    A row is held from its arrival until the clock is more than the delay past
+    its event time. All keys share the clock.
+    """
+    stamped = events.where(F.col("event_ms").isNotNull()).select("key", "event_ms", "arrival_ms")
+    clock = materialize(event_clock(stamped))
+    behind = F.coalesce(F.col("clock") - F.col("first_ms"), F.lit(0))
+    delays = (stamped.groupBy("key", "arrival_ms").agg(F.min("event_ms").alias("first_ms"))
+              .join(clock.select("arrival_ms", "clock"), "arrival_ms")
+              .groupBy("key").agg(F.greatest(F.max(behind), F.lit(0)).alias("delay_ms"))
+              .select(F.col("key").alias("own"), "delay_ms"))
+    rows = stamped.join(delays, F.col("key").eqNullSafe(F.col("own"))).drop("own")
+    held = clock_passes(rows, clock, F.col("event_ms") + F.col("delay_ms"), "passed_ms").withColumn("end_ms", F.col("passed_ms") + 1)
+    return most_at_once(held, ["key", "delay_ms"], "arrival_ms").select("key", "delay_ms", F.col("peak").alias("max_rows_held"))

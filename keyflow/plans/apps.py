@@ -12,6 +12,7 @@ from keyflow.sources.tables import read_table
 
 MIN_SHARED_DEVICES = 3
 LEADERBOARD_RANKS = 10
+DAY_MS = 86_400_000
 
 # Per app: distinct events and their values beside purchases, buyers and net revenue.
 APP_USAGE_AND_REVENUE_SQL = f"""
@@ -87,7 +88,7 @@ def daily_top_keys(spark: SparkSession, base_dir: str, ranks: int = LEADERBOARD_
     counting the keys with a larger total, so no task orders a whole day.
     """
     events = (read_table(spark, base_dir, "key_events").where(F.col("key").isNotNull() & F.col("event_ms").isNotNull())
-              .select("event_id", "key", "value", F.timestamp_millis("event_ms").cast("date").alias("day"))
+              .select("event_id", "key", "value", F.date_from_unix_date(F.floor(F.col("event_ms") / DAY_MS).cast("int")).alias("day"))
               .dropDuplicates(["event_id"]))
     totals = materialize(events.groupBy("day", "key").agg(total(F.col("value")).alias("total")))
     place = F.rank().over(Window.partitionBy("day").orderBy(F.desc("total")))

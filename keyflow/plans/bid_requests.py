@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from google.protobuf.descriptor import Descriptor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,8 +18,9 @@ from pyspark.sql import types as T
 from keyflow.operators.rows import flat_map
 from keyflow.session import materialize, run_dir, ship_code
 from keyflow.sources import tfrecord
+from keyflow.sources.evolution import ListFields, enum_values, read_with
 from keyflow.sources.records import (base64_line, decode_bid_requests, decode_one, encode_bid_requests,
-                                     encoded_sizes)
+                                     encoded_sizes, message_class)
 from keyflow.sources.tables import read_table
 from keyflow.sources.text import write_text
 
@@ -86,7 +88,7 @@ def _json_text(name: str, expr: str) -> str:
 _DEVICE_TYPE_JSON = """CASE WHEN device.devicetype = 1 THEN '"devicetype":"MOBILE"'
      WHEN device.devicetype = 2 THEN '"devicetype":"PC"'
      WHEN device.devicetype = 3 THEN '"devicetype":"TV"'
-     WHEN coalesce(device.devicetype, 0) <> 0 THEN '"devicetype":"' || CAST(device.devicetype AS VARCHAR) || '"' END"""
+     WHEN coalesce(device.devicetype, 0) <> 0 THEN '"devicetype":' || CAST(device.devicetype AS VARCHAR) END"""
 
 # Each request as compact JSON in field-number order, defaults and nulls omitted.
 REQUEST_JSON_SQL = f"""
@@ -141,7 +143,11 @@ def _record_id(payloads):
 
 
 def request_json(df: DataFrame) -> Column:
-    """Compact JSON of a request in field-number order; defaults and nulls omitted."""
+    """Compact JSON of a request in field-number order; defaults and nulls omitted.
+
+    A device type without a name is written as a number. Text and numbers take
+    two fields of one name, of which one is always null and so left out.
+    """
     def text(c):
         return F.when(c.isNotNull() & (F.length(c) > 0), c)
 
@@ -149,10 +155,11 @@ def request_json(df: DataFrame) -> Column:
         return F.when(F.size(c) > 0, c)
 
     dt = F.col("device.devicetype")
-    name = (F.when(dt == 1, "MOBILE").when(dt == 2, "PC").when(dt == 3, "TV")
-             .when(dt.isNotNull() & (dt != 0), dt.cast("string")))
+    name = F.when(dt == 1, "MOBILE").when(dt == 2, "PC").when(dt == 3, "TV")
+    number = F.when((dt != 0) & name.isNull(), dt)
     device = F.when(F.col("device").isNotNull(), F.struct(
-        text(F.col("device.os")).alias("os"), text(F.col("device.ifa")).alias("ifa"), name.alias("devicetype")))
+        text(F.col("device.os")).alias("os"), text(F.col("device.ifa")).alias("ifa"),
+        name.alias("devicetype"), number.alias("devicetype")))
     return F.to_json(F.struct(
         text(F.col("id")).alias("id"), device.alias("device"),
         items(F.col("badv")).alias("badv"), items(F.col("bapp")).alias("bapp"),
@@ -239,10 +246,8 @@ def ingest_bid_requests(spark: SparkSession, base_dir: str, out_dir: str | None
     """
     out = out_dir or run_dir(spark, "ingest_bid_requests")
     lines = _lines(spark, base_dir)
-    decoded = materialize(decode_bid_requests(lines))
-    bad = decoded.where(~F.col("ok")).select("line_id", "error")
-    (bad.join(lines.select("line_id", "path"), "line_id").select("line_id", "path", "error")
-        .write.mode("error").parquet(f"{out}/quarantine"))
+    decoded = materialize(decode_bid_requests(lines, keep=("path",)))
+    decoded.where(~F.col("ok")).select("line_id", "path", "error").write.mode("error").parquet(f"{out}/quarantine")
     decoded.where(F.col("ok")).select(*TYPED_COLUMNS).write.mode("error").parquet(f"{out}/requests")
     return spark.read.parquet(f"{out}/requests")
 
@@ -264,11 +269,47 @@ def audit_bid_request_migration(spark: SparkSession, base_dir: str) -> DataFrame
     """Per writer version: valid lines, and how many the other version would truncate, strip or misname."""
     d = decode_bid_requests(_lines(spark, base_dir)).where(F.col("ok"))
     v2 = F.col("version") == 2
-    return d.groupBy("version").agg(
+    found = d.groupBy("version").agg(
         F.count(F.lit(1)).alias("n_valid"),
         F.count_if(v2 & ((F.col("tmax") < INT32_MIN) | (F.col("tmax") > INT32_MAX))).alias("n_truncated"),
         F.count_if(v2 & ~F.col("devicetype").between(0, 3)).alias("n_unknown_enum"),
         F.count_if(F.when(v2, F.col("bidfloor_micros") != 0).otherwise(F.size("cur") > 0)).alias("n_stripped"))
+    versions = spark.range(1, 3).select(F.col("id").cast("int").alias("version"))  # also those without valid lines
+    return versions.join(found, "version", "left").na.fill(0)
+
+
+def downgrade_requests(lines: DataFrame, writers: dict[int, Descriptor], reader: Descriptor, out_dir: str) -> DataFrame:
+    """Every valid line as a program sees it that reads all of them with one schema; written to ``out_dir/requests``.
+
+    ``writers`` names the schema of each version of the lines. ``truncated``
+    tells that ``tmax`` lost its upper bits, ``had_unknown`` that the record
+    carries a field which the reader's schema lacks.
+    """
+    rows = read_with(decode_bid_requests(lines).where("ok"), "version", writers, reader)
+    names = {v.number: v.name.removeprefix("DEVICE_") for v in enum_values(reader, "devicetype")}
+    named = F.element_at(F.create_map(*(F.lit(x) for pair in names.items() for x in pair)), F.col("devicetype"))
+    (rows.select("line_id", "version", "id", "devicetype", F.coalesce(named, F.lit("UNRECOGNIZED")).alias("devicetype_name"), "cur", "tmax",
+                 F.array_contains("truncated", "tmax").alias("truncated"), "had_unknown")
+     .write.mode("error").parquet(f"{out_dir}/requests"))
+    return lines.sparkSession.read.parquet(f"{out_dir}/requests")
+
+
+def downgrade_bid_requests(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every valid request line, of either version, as a reader on version 1 sees it."""
+    schemas = {version: message_class(version).DESCRIPTOR for version in (1, 2)}
+    return downgrade_requests(_lines(spark, base_dir), schemas, schemas[1], out_dir or run_dir(spark, "downgrade_bid_requests"))
+
+
+def list_record_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fields that each valid line's record carries, and whether readers on the other version would lose them.
+
+    Records are taken apart without a schema, so fields that neither version
+    knows are listed, too.
+    """
+    lines = decode_bid_requests(_lines(spark, base_dir), keep=("record",)).where("ok").select("line_id", "version", "record")
+    numbers = {version: [field.number for field in message_class(version).DESCRIPTOR.fields] for version in (1, 2)}
+    known = F.when(F.col("version") == 1, F.col("field").isin(numbers[2])).otherwise(F.col("field").isin(numbers[1]))
+    return lines.lateralJoin(ListFields(F.col("record").outer())).select("line_id", "version", "field", "wire_type", "n", "n_bytes", (~known).alias("lost"))
 
 
 def _uuid_text(unique: Column, random_bits: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.operators.aggregate import total
-from keyflow.operators.lateness import window_lateness
+from keyflow.operators.lateness import watermark_needs, window_lateness
 from keyflow.plans.purchases import parse_purchase_lines
 from keyflow.plans.revenue import parse_revenue_lines
 from keyflow.sources.tables import read_table
@@ -69,6 +69,29 @@ SELECT key, epoch_ms(w) AS window_start, epoch_ms(w + 600000) AS window_end,
 FROM ({_WINDOW_LATENESS}) WHERE NOT late GROUP BY key, w
 """
 
+# Per key: the delay that drops no row, and the most rows held at once with it.
+WATERMARK_ADVICE_SQL = """
+WITH stamped AS (SELECT key, event_ms, arrival_ms FROM key_events WHERE event_ms IS NOT NULL),
+clock AS (
+  SELECT arrival_ms, max(max(event_ms)) OVER (ORDER BY arrival_ms ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier,
+         max(max(event_ms)) OVER (ORDER BY arrival_ms) AS high
+  FROM stamped GROUP BY arrival_ms),
+steps AS (SELECT high, min(arrival_ms) AS passed FROM clock GROUP BY high),
+delays AS (
+  SELECT key, greatest(coalesce(max(earlier - event_ms), 0), 0) AS delay_ms
+  FROM stamped JOIN clock USING (arrival_ms) GROUP BY key),
+rows_held AS (
+  SELECT s.key, d.delay_ms, s.arrival_ms, s.event_ms + d.delay_ms AS until
+  FROM stamped s JOIN delays d ON s.key IS NOT DISTINCT FROM d.key),
+changes AS (
+  SELECT key, delay_ms, arrival_ms AS moment, 1 AS change FROM rows_held
+  UNION ALL
+  SELECT key, delay_ms, passed + 1, -1 FROM rows_held ASOF JOIN steps ON until < high)
+SELECT key, delay_ms, CAST(max(held) AS BIGINT) AS max_rows_held
+FROM (SELECT key, delay_ms, sum(sum(change)) OVER (PARTITION BY key ORDER BY moment) AS held FROM changes GROUP BY key, delay_ms, moment)
+GROUP BY key, delay_ms
+"""
+
 
 def _quarantine_sql() -> str:
     from keyflow.plans.purchases import VALID_PURCHASES_SQL
@@ -177,3 +200,8 @@ def late_row_audit(spark: SparkSession, base_dir: str, window_ms: int = AUDIT_WI
     """
     rows = window_lateness(read_table(spark, base_dir, "key_events"), window_ms)
     return rows.select("key", "window_start", "n_rows", F.col("n_late").alias("n_dropped"))
+
+
+def watermark_advice(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per key: the smallest watermark delay that drops no row, and the rows a stream holds with it at most."""
+    return watermark_needs(read_table(spark, base_dir, "key_events"))

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from keyflow.operators.aggregate import sorted_values, total
 from keyflow.operators.panes import count_trigger_panes, list_panes, list_panes_so_far
+from keyflow.operators.sweeps import most_at_once
 from keyflow.operators.windows import (fixed_window_agg, result_timestamp, sliding_window_agg,
                                        window_metadata as with_metadata, with_event_time)
 from keyflow.operators.windows import session_totals as sessions_of
@@ -20,6 +21,7 @@ from keyflow.sources.tables import read_table
 
 SPECIAL_KEY = "com.kalomi.checkout"
 SESSION_GAP_MS = 6 * 60 * 1000
+DAY_MS = 86_400_000
 PANE_ROWS = 3
 # Rows of a key and window are ranked inside one-second buckets of event time.
 PANE_BUCKET_MS = 1000
@@ -67,6 +69,23 @@ FROM (SELECT key, sid, count(*) AS n, max(event_ms) - min(event_ms) AS span
 GROUP BY key
 """
 
+# Per UTC day: the most sessions open at once, when that is first so, and all that are open on the day.
+PEAK_OPEN_SESSIONS_SQL = f"""
+WITH sessions AS (
+  SELECT min(event_ms) AS first, max(event_ms) + 360000 AS past FROM ({_SESSIONIZED}) GROUP BY key, sid),
+by_day AS (
+  SELECT day, greatest(first, day * {DAY_MS}) AS first, least(past, (day + 1) * {DAY_MS}) AS past
+  FROM (SELECT *, unnest(range(first // {DAY_MS}, (past - 1) // {DAY_MS} + 1)) AS day FROM sessions)),
+levels AS (
+  SELECT day, moment, sum(sum(change)) OVER (PARTITION BY day ORDER BY moment) AS n
+  FROM (SELECT day, first AS moment, 1 AS change FROM by_day UNION ALL SELECT day, past, -1 FROM by_day)
+  GROUP BY day, moment)
+SELECT CAST(epoch_ms(day * {DAY_MS}) AS DATE) AS day, CAST(max(n) AS BIGINT) AS peak,
+       epoch_ms(min_by(moment, (-n, moment))) AS peak_from,
+       (SELECT count(*) FROM by_day b WHERE b.day = levels.day) AS n_sessions
+FROM levels GROUP BY day
+"""
+
 _TEN = f"(SELECT *, event_ms - (((event_ms % 600000) + 600000) % 600000) AS w FROM {_STAMPED})"
 
 # Per key and 10-minute window: every value, ascending, nulls last.
@@ -192,6 +211,21 @@ def sessions_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
                                        F.max(F.col("last_ms") - F.col("first_ms")).alias("max_span_ms"))
 
 
+def peak_open_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day: the most sessions open at once, when that is first so, and all that are open on the day.
+
+    Sessions of all keys count together. One that goes on past midnight counts on each day, from midnight on.
+    """
+    end = F.col("last_ms") + SESSION_GAP_MS
+    number = F.explode(F.sequence(F.floor(F.col("first_ms") / DAY_MS), F.floor((end - 1) / DAY_MS)))
+    days = _sessions(spark, base_dir).select("first_ms", end.alias("past_ms"), number.alias("number")).select(
+        "number", F.greatest("first_ms", F.col("number") * DAY_MS).alias("start_ms"), F.least("past_ms", (F.col("number") + 1) * DAY_MS).alias("end_ms"))
+    counts = days.groupBy("number").agg(F.count("*").alias("n_sessions"))
+    return most_at_once(days, ["number"]).join(counts, "number").select(
+        F.date_from_unix_date(F.col("number").cast("int")).alias("day"), "peak",
+        F.timestamp_millis("peak_from").alias("peak_from"), "n_sessions")
+
+
 def window_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per key and 10-minute window: every value, ascending, nulls last."""
     return fixed_window_agg(_stamped(spark, base_dir), ["key"], "ts", "10 minutes",

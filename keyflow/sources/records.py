@@ -104,6 +104,33 @@ def _summary_descriptor():
     return f
 
 
+#: Layouts of a record of counts by name: a map field, a list of pairs, and two lists in the same order.
+COUNT_LAYOUTS = ("map", "entries", "lists")
+
+
+def _counts_descriptor():
+    from google.protobuf import descriptor_pb2 as d
+
+    f = d.FileDescriptorProto(name="counts.proto", package="counts", syntax="proto3")
+    one, many = d.FieldDescriptorProto.LABEL_OPTIONAL, d.FieldDescriptorProto.LABEL_REPEATED
+    text, number, message = d.FieldDescriptorProto.TYPE_STRING, d.FieldDescriptorProto.TYPE_INT32, d.FieldDescriptorProto.TYPE_MESSAGE
+    as_map = f.message_type.add(name="map")
+    pair = as_map.nested_type.add(name="CountsEntry")
+    pair.options.map_entry = True
+    pair.field.add(name="key", number=1, label=one, type=text)
+    pair.field.add(name="value", number=2, label=one, type=number)
+    as_map.field.add(name="counts", number=1, label=many, type=message, type_name=".counts.map.CountsEntry")
+    entries = f.message_type.add(name="entries")
+    entry = entries.nested_type.add(name="Entry")
+    entry.field.add(name="id", number=1, label=one, type=text)
+    entry.field.add(name="val", number=2, label=one, type=number)
+    entries.field.add(name="counts", number=2, label=many, type=message, type_name=".counts.entries.Entry")
+    lists = f.message_type.add(name="lists")
+    lists.field.add(name="ids", number=1, label=many, type=text)
+    lists.field.add(name="vals", number=2, label=many, type=number)
+    return f
+
+
 def _message_class(file_proto, full_name: str):
     from google.protobuf import descriptor_pool, message_factory
 
@@ -124,6 +151,33 @@ def summary_class():
     return _message_class(_summary_descriptor(), "purchases.PurchaseSummary")
 
 
+@lru_cache(maxsize=None)
+def counts_class(layout: str):
+    """The message class of a record of counts in one of ``COUNT_LAYOUTS`` (built once per process)."""
+    return _message_class(_counts_descriptor(), f"counts.{layout}")
+
+
+def build_counts(pairs: list[tuple[str, int]]) -> dict:
+    """A record of counts in every layout."""
+    entries = counts_class("entries")()
+    for name, n in pairs:
+        entries.counts.add(id=name, val=n)
+    return {"map": counts_class("map")(counts=dict(pairs)), "entries": entries,
+            "lists": counts_class("lists")(ids=[name for name, _ in pairs], vals=[n for _, n in pairs])}
+
+
+def _encode_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        records = [build_counts(pairs or []) for pairs in batch.column(0).to_pylist()]
+        yield pa.RecordBatch.from_pydict({name: pa.array([r[name].SerializeToString() for r in records], pa.binary()) for name in COUNT_LAYOUTS})
+
+
+def encode_counts(df: DataFrame, counts: str) -> DataFrame:
+    """The bytes of a column of type map<string, int> in every layout, one column for each of ``COUNT_LAYOUTS``."""
+    ship_code(df.sparkSession)
+    return df.select(counts).mapInArrow(_encode_counts, ", ".join(f"{name} binary" for name in COUNT_LAYOUTS))
+
+
 # Fields written by each bid-request layout: 'full' is the whole version 1 record.
 LAYOUTS = {"full": None, "core": ("id", "device", "tmax")}
 
@@ -264,7 +318,7 @@ def _decode_batches(reader_version: int | None):
                         decode_one(payload, version)  # valid only if it decodes as written
                     m = decode_one(payload, as_version)
                 except Exception as e:  # a record that does not decode is quarantined
-                    row["ok"], row["error"] = False, f"{type(e).__name__}: {e}"[:200]
+                    row["ok"], row["error"] = False, f"{type(e).__name__}: {e}"
                 else:
                     row["ok"] = True
                     row["id"], row["os"], row["ifa"] = m.id, m.device.os, m.device.ifa
@@ -276,7 +330,9 @@ def _decode_batches(reader_version: int | None):
                     row["had_unknown"] = len(UnknownFieldSet(m)) > 0
                 for n in names:
                     cols[n].append(row[n])
-            yield pa.RecordBatch.from_pydict(cols, schema=_ARROW_DECODED)
+            kept = batch.schema.names[3:]
+            fields = [*_ARROW_DECODED, *(batch.schema.field(name) for name in kept)]
+            yield pa.RecordBatch.from_pydict(cols | {name: batch.column(name) for name in kept}, schema=pa.schema(fields))
     return run
 
 
@@ -299,15 +355,18 @@ def strict_base64_bytes(text: Column) -> Column:
     return F.when(text.rlike(STRICT_BASE64), F.unbase64(text))
 
 
-def decode_bid_requests(lines: DataFrame, reader_version: int | None = None) -> DataFrame:
+def decode_bid_requests(lines: DataFrame, reader_version: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode ``(line_id, path, value)`` Base64 lines into typed rows plus ``ok``/``error``.
 
     A line is valid (``ok``) when it is strict Base64 and decodes under its
     writer's version. Its fields are read under that version, or under
     ``reader_version`` when given (a schema migration). Text checks and
     Base64 decoding run in the JVM; only the record parse runs in Python.
+    ``keep`` names columns of ``lines`` to return as well, or ``record`` for the
+    record's own bytes.
     """
     ship_code(lines.sparkSession)
-    prepared = lines.select("line_id", version_from_path(F.col("path")).alias("version"),
-                            strict_base64_bytes(F.col("value")).alias("payload"))
-    return prepared.mapInArrow(_decode_batches(reader_version), DECODED)
+    payload = strict_base64_bytes(F.col("value"))
+    prepared = lines.select("line_id", version_from_path(F.col("path")).alias("version"), payload.alias("payload"),
+                            *(payload.alias(name) if name == "record" else F.col(name) for name in keep))
+    return prepared.mapInArrow(_decode_batches(reader_version), T.StructType([*DECODED, *(prepared.schema[name] for name in keep)]))

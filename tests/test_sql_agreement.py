@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from keyflow.plans import apps, bid_requests, enrollments, keyed, purchases, quality, revenue, sharing, streams, windowed, words
+from keyflow.plans import apps, bid_requests, enrollments, keyed, layouts, purchases, quality, revenue, sharing, streams, windowed, words
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -71,6 +71,10 @@ CASES = [
     (apps.app_usage_and_revenue, apps.APP_USAGE_AND_REVENUE_SQL),
     (apps.apps_bought_together, apps.APPS_BOUGHT_TOGETHER_SQL),
     (apps.daily_top_keys, apps.DAILY_TOP_KEYS_SQL),
+    (quality.watermark_advice, quality.WATERMARK_ADVICE_SQL),
+    (windowed.peak_open_sessions, windowed.PEAK_OPEN_SESSIONS_SQL),
+    (layouts.compare_integer_encodings, layouts.INTEGER_ENCODINGS_SQL),
+    (layouts.compare_map_layouts, layouts.MAP_LAYOUTS_SQL),
     (sharing.reconcile_cleaned_purchases, sharing.RECONCILE_CLEANED_PURCHASES_SQL),
 ]
 
