@@ -7,6 +7,8 @@ depend on how the rows are cut into files or micro-batches.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,16 +47,41 @@ def largest_delay_ms(events: DataFrame) -> int:
     return events.transform(event_clock).agg(F.max(F.col("clock") - F.col("first_ms"))).first()[0] or 0
 
 
-def window_lateness(events: DataFrame, size_ms: int, clock_before: int | None = None) -> DataFrame:
+class Clock(NamedTuple):
+    """Where the clock stands after some rows, for rows that go on from there.
+
+    ``last_ms`` is the last arrival time so far, ``before`` the largest event
+    time that arrived before it, and ``high`` the largest of all.
+    """
+
+    last_ms: int | None = None
+    before: int | None = None
+    high: int | None = None
+
+    def at(self, arrival: Column) -> Column:
+        """What earlier rows have set the clock to at an arrival time."""
+        return F.when(arrival > F.lit(self.last_ms).cast("long"), F.lit(self.high).cast("long")).otherwise(F.lit(self.before).cast("long"))
+
+    def after(self, events: DataFrame) -> Clock:
+        """The clock after more rows, none of which arrived before the last ones."""
+        last = events.agg(F.max("arrival_ms")).first()[0]
+        if last is None:
+            return self
+        before, high = events.agg(F.max(F.when(F.col("arrival_ms") < last, F.col("event_ms"))), F.max("event_ms")).first()
+        largest = lambda *times: max((t for t in times if t is not None), default=None)
+        return Clock(last, largest(before, self.before if last == self.last_ms else self.high), largest(high, self.high))
+
+
+def window_lateness(events: DataFrame, size_ms: int, earlier: Clock = Clock()) -> DataFrame:
     """Per key and tumbling window: ``n_rows``, how many of them are late, and the total of the others.
 
-    ``clock_before`` is the largest event time of rows that came before all of
-    ``events``. Rows are added up per arrival time before they meet the clock.
+    ``earlier`` is the clock after the rows that came before all of ``events``.
+    Rows are added up per arrival time before they meet the clock.
     """
     start = F.col("event_ms") - F.pmod("event_ms", F.lit(size_ms))
     rows = (events.where(F.col("event_ms").isNotNull()).groupBy("key", start.alias("start"), "arrival_ms")
             .agg(F.count("*").alias("n"), F.sum(F.col("value").cast("long")).alias("total")))
-    clock = F.greatest("clock", F.lit(clock_before).cast("long"))
+    clock = F.greatest("clock", earlier.at(F.col("arrival_ms")))
     late = F.coalesce(F.col("start") + size_ms <= clock, F.lit(False))
     return (rows.join(event_clock(events), "arrival_ms").groupBy("key", "start")
             .agg(F.sum("n").alias("n_rows"), F.sum(F.when(late, F.col("n")).otherwise(0)).alias("n_late"),

@@ -30,27 +30,35 @@ GROUP = "_group"
 
 
 def rank_in_groups(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-                   bucket: Column | None = None) -> DataFrame:
+                   bucket: Column | None = None, value: Column | None = None, seen: DataFrame | None = None) -> DataFrame:
     """Adds ``_rn`` (1-based rank by ``order_cols`` within the group) and ``_cnt`` (group size).
 
-    Also adds ``_group``, a struct of the group columns (a null key is a key).
+    Also adds ``_group``, a struct of the group columns (a null key is a key),
+    and ``_so_far``, the sum of ``value`` up to the row. With buckets,
+    ``seen(_group, _c, _v)`` may give the number of rows and their sum that came
+    before all of these; they count in all three.
     """
-    g = df.withColumn(GROUP, F.struct(*group_cols))
+    g = df.withColumn(GROUP, F.struct(*group_cols)).withColumn("_v", F.lit(None).cast("bigint") if value is None else value.cast("bigint"))
+    up_to = (Window.unboundedPreceding, Window.currentRow)
     if bucket is None:
         ordered = Window.partitionBy(GROUP).orderBy(*order_cols)
         return (g.withColumn("_rn", F.row_number().over(ordered))
-                 .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(GROUP))))
+                 .withColumn("_so_far", F.coalesce(F.sum("_v").over(ordered.rowsBetween(*up_to)), F.lit(0)))
+                 .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(GROUP))).drop("_v"))
     b = g.withColumn("_bucket", bucket)
-    counts = b.groupBy(GROUP, "_bucket").agg(F.count(F.lit(1)).alias("_c"))
+    counts = b.groupBy(GROUP, "_bucket").agg(F.count(F.lit(1)).alias("_c"), F.sum("_v").alias("_v"))
+    if seen is not None:  # the null bucket comes first
+        counts = counts.unionByName(seen.select(GROUP, F.lit(None).cast("bigint").alias("_bucket"), "_c", "_v"))
     earlier = Window.partitionBy(GROUP).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(GROUP, "_bucket",
                             F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_before"),
+                            F.coalesce(F.sum("_v").over(earlier), F.lit(0)).alias("_sum_before"),
                             F.sum("_c").over(Window.partitionBy(GROUP)).alias("_cnt"))
     inside = Window.partitionBy(GROUP, "_bucket").orderBy(*order_cols)
-    ranked = b.withColumn("_r", F.row_number().over(inside))
+    ranked = b.withColumn("_r", F.row_number().over(inside)).withColumn("_s", F.coalesce(F.sum("_v").over(inside.rowsBetween(*up_to)), F.lit(0)))
     return (ranked.join(offsets, [GROUP, "_bucket"])
-                  .withColumn("_rn", F.col("_r") + F.col("_before"))
-                  .drop("_r", "_before", "_bucket"))
+                  .withColumn("_rn", F.col("_r") + F.col("_before")).withColumn("_so_far", F.col("_s") + F.col("_sum_before"))
+                  .drop("_r", "_s", "_v", "_before", "_sum_before", "_bucket"))
 
 
 def count_trigger_panes(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
@@ -58,19 +66,21 @@ def count_trigger_panes(df: DataFrame, group_cols: Sequence[str], order_cols: Se
                         bucket: Column | None = None) -> DataFrame:
     """One row per group and pane: ``pane_index``, ``timing``, ``is_last``, ``n_new``, ``total``."""
     group_cols = list(group_cols)
-    ranked = rank_in_groups(df, group_cols, order_cols, bucket)
+    ranked = rank_in_groups(df, group_cols, order_cols, bucket, F.col(value) if accumulating else None)
     full = (F.col("_cnt") / n).cast("bigint") * n
     last_pane = (F.col("_cnt") / n).cast("bigint")
     pane = F.when(F.col("_rn") <= full, ((F.col("_rn") - 1) / n).cast("bigint")).otherwise(last_pane)
     # The last row of a group whose count divides evenly also opens the empty closing pane.
-    entry = F.struct(pane.alias("p"), F.col(value).cast("bigint").alias("v"), F.lit(1).alias("c"))
-    closing = F.struct(last_pane.alias("p"), F.lit(None).cast("bigint").alias("v"), F.lit(0).alias("c"))
+    place = (F.col("_rn").alias("r"), F.col("_so_far").alias("s"))
+    entry = F.struct(pane.alias("p"), F.col(value).cast("bigint").alias("v"), F.lit(1).alias("c"), *place)
+    closing = F.struct(last_pane.alias("p"), F.lit(None).cast("bigint").alias("v"), F.lit(0).alias("c"), *place)
+    sums = F.max_by("e.s", "e.r") if accumulating else F.coalesce(F.sum("e.v"), F.lit(0).cast("bigint"))
     entries = F.when((F.col("_rn") == F.col("_cnt")) & (F.col("_cnt") % n == 0),
                      F.array(entry, closing)).otherwise(F.array(entry))
     exploded = ranked.select(GROUP, "_cnt", F.explode(entries).alias("e"))
     panes = (exploded.groupBy(GROUP, F.col("e.p").alias("pane_index"))
                      .agg(F.sum("e.c").cast("bigint").alias("n_new"),
-                          F.coalesce(F.sum("e.v"), F.lit(0).cast("bigint")).alias("total"),
+                          sums.alias("total"),
                           F.max("_cnt").alias("_cnt")))
     is_last = F.col("pane_index") == (F.col("_cnt") / n).cast("bigint")
     panes = panes.withColumns({
@@ -78,10 +88,6 @@ def count_trigger_panes(df: DataFrame, group_cols: Sequence[str], order_cols: Se
         "timing": F.when(is_last, F.lit("ON_TIME")).otherwise(F.lit("EARLY")),
         "is_last": is_last,
     })
-    if accumulating:
-        running = Window.partitionBy(GROUP).orderBy("pane_index").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
-        panes = panes.withColumn("total", F.sum("total").over(running))
     return panes.select(*[F.col(f"{GROUP}.{c}").alias(c) for c in group_cols],
                         "pane_index", "timing", "is_last", "n_new", "total")
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyflow.session import run_dir
 from keyflow.streaming import events as ev
+from keyflow.streaming.panes import run_count_panes
 
 SESSION_GAP_MS = 6 * 60 * 1000
 
@@ -69,13 +70,11 @@ def stream_late_rows(spark: SparkSession, base_dir: str, out_dir: str | None = N
                                   PANE_WINDOW_MS, max_files_per_trigger)
 
 
-def count_panes_stream(spark: SparkSession, source: ev.Source, out_dir: str | None = None,
-                       lateness: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def count_panes_stream(spark: SparkSession, source: ev.Source, out_dir: str | None = None, lateness_ms: int | None = None,
+                       max_files_per_trigger: int | None = None, end_of_input: bool = True) -> DataFrame:
     """Streaming count-triggered panes: every 3 new rows per key and 10-minute window, plus a closing pane."""
-    lateness = lateness or ev.safe_lateness(spark, source)
-    return ev.run_append_job(spark, source, _run(spark, "stream_count_panes", out_dir),
-                             lambda e: ev.count_panes_query(e, PANE_ROWS, PANE_WINDOW_MS, lateness),
-                             ev.PANES_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    return run_count_panes(spark, source, _run(spark, "stream_count_panes", out_dir), PANE_ROWS, PANE_WINDOW_MS, lateness_ms,
+                           max_files_per_trigger, end_of_input)
 
 
 def stream_count_panes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -24,3 +24,10 @@ def open_path(uri: str) -> tuple[fs.FileSystem, str]:
     if "://" not in uri:
         raise ValueError(f"not a full URI: {uri}")
     return fs.FileSystem.from_uri(uri)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in a folder, listed by Spark's own filesystems."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = p.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(p)
+    return [status.getPath().getName() for status in found if status.isDirectory()]

@@ -17,12 +17,14 @@ from __future__ import annotations
 import struct
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceWriter, InputPartition,
+from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition,
                                     WriterCommitMessage)
 
 from keyflow.session import ship_code
@@ -30,6 +32,8 @@ from keyflow.sources.paths import open_path, qualified
 
 _CRC32C_POLY = 0x82F63B78  # Castagnoli polynomial, bit-reversed form
 _MASK_DELTA = 0xA282EAD8
+#: Shards that the job's end renames at a time.
+RENAMES = 16
 
 
 def _crc_table() -> np.ndarray:
@@ -45,34 +49,52 @@ def _crc_table() -> np.ndarray:
 _TABLE = _crc_table()
 
 
+def _start_bytes() -> np.ndarray:
+    """The four bytes that take a register from 0 to all ones, where every checksum starts."""
+    crc = 0xFFFFFFFF
+    for _ in range(4):
+        entry = int(np.flatnonzero(_TABLE >> 24 == crc >> 24)[0])
+        crc = ((crc ^ int(_TABLE[entry])) << 8 | entry) & 0xFFFFFFFF
+    return np.frombuffer(crc.to_bytes(4, "little"), np.uint8)
+
+
+_START = _start_bytes()
+
+
 def crc32c_many(payloads: list[bytes]) -> np.ndarray:
     """CRC32C of each payload, computed for the whole batch at once.
 
-    Payloads are sorted by length so each byte position updates only the
-    payloads still that long; the work is one vector step per byte position.
+    Payloads are cut into segments of one width that run side by side, so memory
+    follows the bytes given and a long payload takes few more steps than short
+    ones. Registers are linear: what a payload comes to is its last segment's
+    own result, started from 0, plus that of the segments before, moved on by as
+    many bytes. A register of 0 stays 0 over zeros, so payloads are filled up in
+    front.
     """
-    n = len(payloads)
-    if n == 0:
-        return np.zeros(0, dtype=np.uint32)
-    lens = np.fromiter((len(p) for p in payloads), dtype=np.int64, count=n)
-    order = np.argsort(-lens, kind="stable")
-    width = int(lens.max()) if n else 0
-    buf = np.zeros((n, max(width, 1)), dtype=np.uint8)
-    for row, i in enumerate(order):
-        p = payloads[i]
-        if p:
-            buf[row, :len(p)] = np.frombuffer(p, dtype=np.uint8)
-    sorted_lens = lens[order]
-    crc = np.full(n, 0xFFFFFFFF, dtype=np.uint32)
-    active = n
-    for j in range(width):
-        while active and sorted_lens[active - 1] <= j:
-            active -= 1
-        c = crc[:active]
-        crc[:active] = _TABLE[(c ^ buf[:active, j]) & 0xFF] ^ (c >> np.uint32(8))
-    out = np.empty(n, dtype=np.uint32)
-    out[order] = crc ^ np.uint32(0xFFFFFFFF)
-    return out
+    sizes = np.fromiter(map(len, payloads), np.int64, len(payloads))
+    width = 1 << max(3, int(sizes.sum()).bit_length() // 2 - 1)
+    counts = -(-(sizes + len(_START)) // width)
+    ends = np.cumsum(counts) * width
+    n = int(counts.sum())
+    data = np.zeros((n + 32) * width, np.uint8)
+    for payload, start, end in zip(payloads, (ends - sizes).tolist(), ends.tolist()):
+        data[start - len(_START):start] = _START
+        data[start:end] = np.frombuffer(payload, np.uint8)
+    # The last 32 registers start with one bit each and read zeros: how every bit moves on by one width.
+    crc = np.append(np.zeros(n, np.uint32), np.uint32(1) << np.arange(32, dtype=np.uint32))
+    for column in np.ascontiguousarray(data.reshape(-1, width).T):
+        crc = _TABLE[(crc ^ column) & 0xFF] ^ (crc >> np.uint32(8))
+    moved = np.zeros((4, 256), np.uint32)
+    for bit in range(8):
+        moved[:, np.arange(256) >> bit & 1 == 1] ^= crc[n:].reshape(4, 8)[:, bit, None]
+    total, first = np.zeros(len(payloads), np.uint32), np.cumsum(counts) - counts
+    longest = np.argsort(-counts, kind="stable")
+    active = np.searchsorted(-counts[longest], -np.arange(int(counts.max(initial=0))), side="left")
+    for step, some in enumerate(active.tolist()):
+        own = longest[:some]
+        t = total[own]
+        total[own] = (moved[0][t & 0xFF] ^ moved[1][t >> 8 & 0xFF] ^ moved[2][t >> 16 & 0xFF] ^ moved[3][t >> 24]) ^ crc[first[own] + step]
+    return total ^ np.uint32(0xFFFFFFFF)
 
 
 def masked(crc: np.ndarray) -> np.ndarray:
@@ -82,16 +104,24 @@ def masked(crc: np.ndarray) -> np.ndarray:
 
 def frames(payloads: list[bytes]) -> bytes:
     """The TFRecord frames of ``payloads``, concatenated in order."""
-    headers = [struct.pack("<Q", len(p)) for p in payloads]
-    hcrc = masked(crc32c_many(headers))
-    pcrc = masked(crc32c_many(payloads))
-    out = bytearray()
-    for h, hc, p, pc in zip(headers, hcrc.tolist(), payloads, pcrc.tolist()):
-        out += h
-        out += struct.pack("<I", hc)
-        out += p
-        out += struct.pack("<I", pc)
-    return bytes(out)
+    sizes = np.fromiter(map(len, payloads), "<u8", len(payloads)).tobytes()
+    headers = [sizes[i:i + 8] for i in range(0, len(sizes), 8)]
+    checks = [masked(crc32c_many(parts)).astype("<u4").tobytes() for parts in (headers, payloads)]
+    at = range(0, 4 * len(payloads), 4)
+    return b"".join(part for i, header, payload in zip(at, headers, payloads) for part in (header, checks[0][i:i + 4], payload, checks[1][i:i + 4]))
+
+
+def portions(payloads: Iterable[bytes], size: int = 8 << 20) -> Iterator[list[bytes]]:
+    """Payloads in lists of about ``size`` bytes; a longer one ends its list."""
+    own, held = [], 0
+    for payload in payloads:
+        own.append(payload)
+        held += len(payload) + 16
+        if held >= size:
+            yield own
+            own, held = [], 0
+    if own:
+        yield own
 
 
 @dataclass
@@ -100,9 +130,9 @@ class _Shard(WriterCommitMessage):
     final: str
 
 
-class _TFRecordWriter(DataSourceWriter):
-    def __init__(self, path: str, compression: str | None, batch: int):
-        self.path, self.compression, self.batch = path, compression, batch
+class _TFRecordWriter(DataSourceArrowWriter):
+    def __init__(self, path: str, compression: str | None):
+        self.path, self.compression = path, compression
         # One staging folder per write job, so commit removes only what this job made.
         self.staging = f"_temporary-{uuid.uuid4().hex[:12]}"
 
@@ -117,23 +147,16 @@ class _TFRecordWriter(DataSourceWriter):
         final = f"{root}/part-{part:05d}-{self.staging[-12:]}{suffix}"
         fs.create_dir(f"{root}/{self.staging}", recursive=True)
         with fs.open_output_stream(temp, compression=self.compression) as out:
-            pending: list[bytes] = []
-            for row in iterator:
-                pending.append(bytes(row[0]))
-                if len(pending) >= self.batch:
-                    out.write(frames(pending))
-                    pending = []
-            if pending:
-                out.write(frames(pending))
+            for payloads in portions(payload for batch in iterator for payload in batch.column(0).to_pylist()):
+                out.write(frames(payloads))
         return _Shard(temp, final)
 
     def commit(self, messages) -> None:
         if not messages:
             return
         fs, root = open_path(self.path)
-        for m in messages:
-            if m is not None:
-                fs.move(m.temp, m.final)
+        with ThreadPoolExecutor(RENAMES) as pool:
+            list(pool.map(lambda m: fs.move(m.temp, m.final), filter(None, messages)))
         fs.delete_dir(f"{root}/{self.staging}")
         with fs.open_output_stream(f"{root}/_SUCCESS"):
             pass
@@ -166,38 +189,26 @@ class _TFRecordReader(DataSourceReader):
         name = partition.value
         compression = "gzip" if name.endswith(".gz") else None
         with fs.open_input_stream(name, compression=compression) as src:
-            batch: list[tuple[bytes, bytes, bytes]] = []
-            while True:
-                header = src.read(12)
-                if header:
-                    if len(header) < 12:
-                        raise ValueError(f"truncated frame header in {name}")
-                    (length,) = struct.unpack("<Q", header[:8])
-                    payload = src.read(length)
-                    trailer = src.read(4)
-                    if len(payload) < length or len(trailer) < 4:
-                        raise ValueError(f"truncated frame in {name}")
-                    batch.append((header, payload, trailer))
-                if batch and (not header or len(batch) >= _READ_BATCH):
-                    if self.verify:
-                        _verify(batch, name)
-                    for _, payload, _ in batch:
-                        yield (payload, len(payload) + 16)
-                    batch = []
-                if not header:
-                    return
-
-
-_READ_BATCH = 512
-
-
-def _verify(batch, name: str) -> None:
-    """Check the length and payload CRCs of a batch of frames."""
-    hc = masked(crc32c_many([h[:8] for h, _, _ in batch])).tolist()
-    pc = masked(crc32c_many([p for _, p, _ in batch])).tolist()
-    for (h, _, t), a, b in zip(batch, hc, pc):
-        if a != struct.unpack("<I", h[8:])[0] or b != struct.unpack("<I", t)[0]:
-            raise ValueError(f"CRC mismatch in {name}")
+            checks: list[bytes] = []
+            for payloads in portions(_payloads(src, name, checks)):
+                if self.verify:
+                    headers = [struct.pack("<Q", len(p)) for p in payloads]
+                    found = np.column_stack([masked(crc32c_many(headers)), masked(crc32c_many(payloads))]).astype("<u4").tobytes()
+                    if found != b"".join(checks):
+                        raise ValueError(f"CRC mismatch in {name}")
+                checks.clear()
+                yield pa.record_batch({"payload": pa.array(payloads, pa.binary()), "frame_bytes": pa.array([len(p) + 16 for p in payloads], pa.int64())})
+
+
+def _payloads(src, name: str, checks: list[bytes]) -> Iterator[bytes]:
+    """Each frame's payload; both of its checksums as written are added to ``checks``."""
+    while header := src.read(12):
+        size = int.from_bytes(header[:8], "little")
+        payload, trailer = src.read(size), src.read(4)
+        if len(header) < 12 or len(payload) < size or len(trailer) < 4:
+            raise ValueError(f"truncated frame in {name}")
+        checks.append(header[8:] + trailer)
+        yield payload
 
 
 class TFRecordDataSource(DataSource):
@@ -214,8 +225,7 @@ class TFRecordDataSource(DataSource):
         return _TFRecordReader(self.options["path"], self.options.get("verify", "true") == "true")
 
     def writer(self, schema, overwrite: bool):
-        return _TFRecordWriter(self.options["path"], self.options.get("compression"),
-                               int(self.options.get("batchRecords", "512")))
+        return _TFRecordWriter(self.options["path"], self.options.get("compression"))
 
 
 _REGISTERED: set[int] = set()

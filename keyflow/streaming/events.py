@@ -26,10 +26,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.functions.time import from_epoch_ms
 from keyflow.operators.aggregate import total
-from keyflow.operators.lateness import largest_delay_ms, window_lateness
+from keyflow.operators.lateness import Clock, largest_delay_ms, window_lateness
 from keyflow.session import ship_code
 from keyflow.sources.tables import KEY_EVENTS
-from keyflow.streaming.sinks import BatchTable, read_append_table, read_batches, read_upsert_table
+from keyflow.streaming.sinks import BatchTable, UpsertTable, read_append_table, read_batches
 
 # Event time of the end marker, 2200-01-01T00:00:00Z: far beyond any real event, yet
 # inside the range that pandas timestamps (nanoseconds) can hold.
@@ -38,6 +38,7 @@ MARKER = "_end_marker"
 
 WINDOW_TOTALS_SCHEMA = "key string, window_start timestamp, window_end timestamp, total bigint, n bigint"
 KEY_TOTALS_SCHEMA = "key string, total bigint"
+CLOCK_SCHEMA = "last_ms bigint, before bigint, high bigint"
 WINDOW_VALUES_SCHEMA = "key string, window_start timestamp, window_end timestamp, vals array<int>"
 
 
@@ -89,7 +90,7 @@ def _stamped(events: DataFrame) -> DataFrame:
     return events.where(F.col("event_ms").isNotNull()).withColumn("ts", from_epoch_ms(F.col("event_ms")))
 
 
-def _start(result: DataFrame, run: StreamRun, mode: str, sink: BatchTable,
+def _start(result: DataFrame, run: StreamRun, mode: str, sink: BatchTable | UpsertTable,
            every: str | None = None) -> StreamingQuery:
     """Start the query: to the end of the present input, or every ``every`` (e.g. '1 minute')."""
     writer = (result.writeStream.outputMode(mode).option("checkpointLocation", run.checkpoint)
@@ -157,7 +158,13 @@ def global_key_totals_query(events: DataFrame) -> DataFrame:
 
 
 def session_totals_query(events: DataFrame, gap_ms: int, lateness: str) -> DataFrame:
-    """Per key and session (rows exactly one gap apart split): bounds, total, count. Append mode."""
+    """Per key and session (rows exactly one gap apart split): bounds, total, count. Append mode.
+
+    Each task merges its own rows into sessions before they are shuffled, so a
+    hot key sends sessions, not rows. This turns on Spark's setting for it in the
+    caller's session.
+    """
+    events.sparkSession.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     gap = f"{gap_ms * 1000 - 1} microseconds"
     g = (_stamped(events).withWatermark("ts", lateness)
          .groupBy("key", MARKER, F.session_window("ts", gap).alias("w"))
@@ -184,10 +191,10 @@ def run_update_job(spark: SparkSession, source: Source, run: StreamRun, build: C
                    key_cols: list[str], schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run an update-mode job over what is in ``source`` now; return the latest row per key."""
     def start() -> StreamingQuery:
-        return _start(build(event_stream(spark, source, max_files_per_trigger)), run, "update",
-                      BatchTable(run.table))
+        return _start(build(event_stream(spark, source, max_files_per_trigger)), run, "update", table)
+    table = UpsertTable(run.table, schema, key_cols)
     run_until_caught_up(start())
-    return read_upsert_table(spark, run.table, schema, key_cols)
+    return table.read(spark)
 
 
 def run_append_job(spark: SparkSession, source: Source, run: StreamRun, build: Callable[[DataFrame], DataFrame],
@@ -224,18 +231,18 @@ def run_on_time_windows(spark: SparkSession, source: Source, run: StreamRun, siz
 
     A window closes once an earlier arrival has an event time at or past its
     end. Each micro-batch adds its part of every window to the table, and its
-    largest event time to another, where later batches find it. Files must come
-    in order of arrival; how many a batch holds changes nothing.
+    clock to another, where the next batch finds it. Files must come in order of
+    arrival; how many a batch holds changes nothing, also where it parts rows
+    that arrived at the same time.
     """
-    table, clock = BatchTable(run.table), BatchTable(f"{run.root}/clock")
+    table, clocks = BatchTable(run.table), BatchTable(f"{run.root}/clock")
 
     def add(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        seen = (read_batches(session, clock.path, "high bigint").where(F.col("batch") < batch_id).agg(F.max("high")).first()[0]
-                if batch_id else None)
-        kept = window_lateness(batch, size_ms, seen).where("n_rows > n_late")
+        clock = Clock(*read_batches(session, clocks.path, CLOCK_SCHEMA, batch_id - 1).drop("batch").first()) if batch_id else Clock()
+        kept = window_lateness(batch, size_ms, clock).where("n_rows > n_late")
         table(kept.select("key", "window_start", "window_end", "total", (F.col("n_rows") - F.col("n_late")).alias("n")), batch_id)
-        clock(batch.agg(F.max("event_ms").alias("high")), batch_id)
+        clocks(session.createDataFrame([clock.after(batch)], CLOCK_SCHEMA), batch_id)
 
     writer = event_stream(spark, source, max_files_per_trigger).drop(MARKER).writeStream.option("checkpointLocation", run.checkpoint)
     run_until_caught_up(writer.foreachBatch(add).trigger(availableNow=True).start())
@@ -243,87 +250,15 @@ def run_on_time_windows(spark: SparkSession, source: Source, run: StreamRun, siz
     return parts.groupBy("key", "window_start", "window_end").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
 
 
-PANES_SCHEMA = ("key string, window_start timestamp, pane_index int, timing string, is_last boolean, "
-                "n_new bigint, total bigint, total_so_far bigint")
-
-
-def count_panes_query(events: DataFrame, n: int, size_ms: int, lateness: str) -> DataFrame:
-    """Count-triggered panes on a stream: a pane every ``n`` new rows per key and window.
-
-    Rows are taken in arrival order across micro-batches and in (ts,
-    event_id) order within one, so the panes equal the batch form when
-    batches arrive in that order. A window's closing ``ON_TIME`` pane (the
-    remaining rows, possibly none) fires once the watermark reaches its end.
-    ``total`` covers the pane's new rows; ``total_so_far`` all rows so far.
-
-    State is kept per key (one Python call per key and micro-batch, not per
-    window): the open windows of the key with their pane counters, and one
-    event-time timer at the earliest open window's end.
-    """
-    import pickle
-
-    import numpy as np
-    import pandas as pd
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    out_schema = f"{PANES_SCHEMA}, {MARKER} boolean"
-    columns = ["key", "window_start", "pane_index", "timing", "is_last", "n_new", "total", "total_so_far", MARKER]
-
-    def panes(group, batches, state):
-        k, marker = group
-        windows = pickle.loads(state.get[0]) if state.exists else {}
-        out = []
-
-        def close_until(watermark_ms):
-            for start in sorted(w for w in windows if w + size_ms <= watermark_ms):
-                pane, pend_n, pend_sum, so_far = windows.pop(start)
-                out.append((k, start, pane, "ON_TIME", True, pend_n, pend_sum, so_far, marker))
-
-        if state.hasTimedOut:
-            close_until(state.getCurrentWatermarkMs())
-        else:
-            close_until(state.getCurrentWatermarkMs())
-            frames = list(batches)
-            rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-            ms_all = rows["event_ms"].to_numpy(dtype=np.int64)
-            order = np.lexsort((rows["event_id"].to_numpy(dtype=np.int64), ms_all))
-            values = rows["value"].to_numpy(dtype=np.float64)[order]
-            for ms, v in zip(ms_all[order].tolist(), values.tolist()):
-                start = ms - ms % size_ms
-                pane, pend_n, pend_sum, so_far = windows.get(start, (0, 0, 0, 0))
-                pend_n += 1
-                if v == v:
-                    pend_sum += int(v)
-                    so_far += int(v)
-                if pend_n == n:
-                    out.append((k, start, pane, "EARLY", False, pend_n, pend_sum, so_far, marker))
-                    pane, pend_n, pend_sum = pane + 1, 0, 0
-                windows[start] = (pane, pend_n, pend_sum, so_far)
-        if windows:
-            state.update((pickle.dumps(windows),))
-            state.setTimeoutTimestamp(min(windows) + size_ms - 1)
-        else:
-            state.remove()
-        if out:
-            pdf = pd.DataFrame(out, columns=columns)
-            pdf["window_start"] = pd.to_datetime(pdf["window_start"], unit="ms", utc=True)
-            yield pdf
-
-    stamped = (_stamped(events).withWatermark("ts", lateness)
-               .select("key", MARKER, "ts", "event_ms", "event_id", "value"))
-    return stamped.groupBy("key", MARKER).applyInPandasWithState(
-        panes, out_schema, "windows binary", "append", GroupStateTimeout.EventTimeTimeout)
-
-
 def start_update_job(spark: SparkSession, source: Source, run: StreamRun,
-                     build: Callable[[DataFrame], DataFrame], every: str = "1 minute",
+                     build: Callable[[DataFrame], DataFrame], table: UpsertTable, every: str = "1 minute",
                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start an update-mode job that keeps running, one micro-batch every ``every``.
 
-    Read the results at any time with ``read_upsert_table(spark, run.table, ...)``.
+    Read the results at any time with ``table.read(spark)``.
     """
     stream = build(event_stream(spark, source, max_files_per_trigger))
-    return _start(stream, run, "update", BatchTable(run.table), every=every)
+    return _start(stream, run, "update", table, every=every)
 
 
 def start_append_job(spark: SparkSession, source: Source, run: StreamRun,

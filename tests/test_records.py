@@ -5,6 +5,8 @@ import gzip
 import json
 import math
 import os
+import random
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -26,6 +28,31 @@ def test_crc32c_known_values():
     assert got == [0xE3069283, 0, 0xC1D04330]
 
 
+def test_crc32c_equals_a_plain_loop_for_any_length():
+    rng = random.Random(2)
+    payloads = [rng.randbytes(n) for n in (*range(20), 31, 32, 33, 1000, 4096, 70_001)] + [b"\0" * 50, b"\xff" * 3]
+
+    def plain(payload):
+        crc = 0xFFFFFFFF
+        for byte in payload:
+            crc = int(tfrecord._TABLE[(crc ^ byte) & 0xFF]) ^ crc >> 8
+        return crc ^ 0xFFFFFFFF
+
+    want = [plain(p) for p in payloads]
+    assert tfrecord.crc32c_many(payloads).tolist() == want
+    assert [int(tfrecord.crc32c_many([p])[0]) for p in payloads] == want
+    assert len(tfrecord.crc32c_many([])) == 0
+
+
+def test_one_long_record_among_short_ones_takes_little_memory():
+    payloads = [b"short"] * 500 + [bytes(50_000_000)]
+    tracemalloc.start()
+    tfrecord.crc32c_many(payloads)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200_000_000
+
+
 def test_base64_export_decodes_to_the_input(spark, sf_mid, scratch):
     out = br.export_bid_requests_base64(spark, sf_mid, out_dir=scratch)
     by_id = Counter()
@@ -71,7 +98,7 @@ def test_tfrecord_round_trip_and_frames(spark, sf_mid, scratch):
 
 def test_tfrecord_gzip_round_trip(spark, scratch):
     # Made-up payloads for the test, including an empty one and a long one.
-    payloads = [b"", b"x", bytes(range(256)) * 40, b"abc"]
+    payloads = [b"", b"x", bytes(range(256)) * 40, b"abc", bytes(9_000_000)]
     df = spark.createDataFrame([(p,) for p in payloads], "payload binary")
     tfrecord.write_tfrecord(df, "payload", f"{scratch}/t", num_shards=2, compression="gzip")
     back = tfrecord.read_tfrecord(spark, f"{scratch}/t").collect()

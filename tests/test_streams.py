@@ -188,14 +188,93 @@ def test_replayed_batch_is_counted_once(spark, scratch):
 
 def test_continuous_job_keeps_running_until_stopped(spark, sf_small, scratch):
     from keyflow.streaming import events as ev
-    from keyflow.streaming.sinks import read_upsert_table
+    from keyflow.streaming.sinks import UpsertTable
     run = ev.StreamRun(f"{scratch}/run")
+    table = UpsertTable(run.table, ev.KEY_TOTALS_SCHEMA, ["key"])
     q = ev.start_update_job(spark, Source(sf_small, "key_events.parquet"), run,
-                            ev.global_key_totals_query, every="1 second")
+                            ev.global_key_totals_query, table, every="1 second")
     try:
         q.processAllAvailable()
         assert q.isActive
     finally:
         q.stop()
-    got = read_upsert_table(spark, run.table, ev.KEY_TOTALS_SCHEMA, ["key"])
+    got = table.read(spark)
     _same(got, keyed.global_key_totals(spark, sf_small))
+
+
+def test_panes_go_on_over_micro_batches(spark, sf_small, scratch):
+    staged = _split_by_arrival(spark, sf_small, f"{scratch}/staged", 4)
+    for path in staged[:2]:
+        _publish(path, f"{scratch}/landing")
+    source = Source(f"{scratch}/landing")
+    rows = spark.read.schema(KEY_EVENTS).parquet(f"{sf_small}/key_events.parquet").where("event_ms is not null")
+    streams.count_panes_stream(spark, source, out_dir=f"{scratch}/run", max_files_per_trigger=1)
+    for path in staged[2:]:
+        _publish(path, f"{scratch}/landing")
+    got = streams.count_panes_stream(spark, source, out_dir=f"{scratch}/run", max_files_per_trigger=1)
+    # The same panes from plain Python, rows in the order of the files.
+    want, held = set(), {}
+    for path in staged:
+        own = spark.read.schema(KEY_EVENTS).parquet(path).where("event_ms is not null").collect()
+        for r in sorted(own, key=lambda r: (r.event_ms, r.event_id)):
+            held.setdefault((r.key, r.event_ms // 600_000), []).append(r.value or 0)
+    for (key, window), values in held.items():
+        for pane in range(len(values) // 3 + 1):
+            new = values[3 * pane:3 * pane + 3]
+            want.add((key, window * 600, pane, len(new) < 3, len(new), sum(new), sum(values[:3 * pane + 3])))
+    found = [(r.key, int(r.window_start.timestamp()), r.pane_index, r.is_last, r.n_new, r.total, r.total_so_far) for r in got.collect()]
+    assert len(found) == len(want) and set(found) == want and sum(r[4] for r in found) == rows.count()
+
+
+def test_panes_close_once_events_are_far_enough_past(spark, scratch):
+    minute = 60_000
+    for i, times in enumerate([[1, 2, 11], [3, 25], [26]]):  # made-up minutes of events
+        spark.createDataFrame([(10 * i + j, "A", 1, t * minute, i) for j, t in enumerate(times)], KEY_EVENTS).coalesce(1).write.parquet(f"{scratch}/staged-{i}")
+        _publish(f"{scratch}/staged-{i}", f"{scratch}/landing")
+    run = lambda: streams.count_panes_stream(spark, Source(f"{scratch}/landing"), f"{scratch}/run", 5 * minute, 1, end_of_input=False)
+    assert sorted((r.window_start.minute, r.pane_index, r.n_new, r.is_last) for r in run().collect()) == [(0, 0, 3, False), (0, 1, 0, True), (10, 0, 1, True)]
+    spark.createDataFrame([(99, "A", 1, 4 * minute, 9)], KEY_EVENTS).coalesce(1).write.parquet(f"{scratch}/staged-9")
+    _publish(f"{scratch}/staged-9", f"{scratch}/landing")
+    with pytest.raises(Exception, match="after their windows had closed"):
+        run()
+
+
+def test_rows_that_arrive_together_share_a_clock_across_files(spark, scratch):
+    rows = [(1, "A", 1, 0, 5), (2, "A", 2, 1_200_000, 7), (3, "A", 4, 60_000, 7), (4, "A", 8, 120_000, 8)]
+    spark.createDataFrame(rows, KEY_EVENTS).coalesce(1).write.parquet(f"{scratch}/whole")
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], KEY_EVENTS).coalesce(1).write.parquet(f"{scratch}/staged-{i}")
+        _publish(f"{scratch}/staged-{i}", f"{scratch}/landing")
+    read = lambda name, folder, files: sorted((r.window_start.minute, r.total, r.n) for r in streams.stream_late_rows(
+        spark, "", out_dir=f"{scratch}/{name}", source=Source(folder), max_files_per_trigger=files).collect())
+    assert read("one", f"{scratch}/whole", None) == read("four", f"{scratch}/landing", 1) == [(0, 5, 2), (20, 2, 1)]
+
+
+def test_upsert_table_reads_one_volume(spark, scratch):
+    from keyflow.streaming.sinks import BatchTable, UpsertTable
+    table = UpsertTable(f"{scratch}/t", "key string, total bigint", ["key"], batches=3)
+    want = {}
+    for batch in range(8):
+        rows = [(f"k{batch % 5}", batch), (None, batch * 10)]
+        want |= dict(rows)
+        table(spark.createDataFrame(rows, "key string, total bigint"), batch)
+        if batch % 3 == 0:  # delivered again after a restart
+            table(spark.createDataFrame(rows, "key string, total bigint"), batch)
+        found = table.read(spark)
+        assert dict(map(tuple, found.collect())) == want
+        assert len(found.inputFiles()) <= 40
+        assert not any("volume-0/" in f for f in found.inputFiles()) or batch < 3
+    spark.createDataFrame([("lost", 1)], "key string, total bigint").write.parquet(f"{scratch}/t/volume-3/batch=-1/attempt=zz")  # half begun
+    BatchTable(table.volume(3))(spark.createDataFrame([], "key string, total bigint"), 9)
+    assert dict(map(tuple, table.read(spark).collect())) == want
+
+
+def test_stream_sessions_are_merged_before_the_shuffle(spark, sf_small, scratch, capfd):
+    from keyflow.streaming import events as ev
+    stream = ev.event_stream(spark, Source(sf_small, "key_events.parquet"))
+    query = ev.session_totals_query(stream, 360_000, "4 days").drop(ev.MARKER).writeStream.format("noop").outputMode("append").option(
+        "checkpointLocation", f"{scratch}/c").trigger(availableNow=True).start()
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    steps = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line or "MergingSessions" in line]
+    assert "Exchange" not in steps[-1] and any("Exchange" in step for step in steps)  # plans read from the last step to the first
