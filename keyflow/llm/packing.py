@@ -11,7 +11,9 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from keyflow.llm.rows import bound_batches, pack_row, packed_schema, unpacked
+from keyflow.llm.words import slices
 from keyflow.session import materialize, ship_code
 
 #: Pieces that one task packs together; each such group leaves a few sequences partly filled.
@@ -30,42 +33,46 @@ GROUP_PIECES = 200_000
 STRETCH = 2000
 #: A document has fewer pieces than 2 to this power.
 _PIECE_BITS = 22
-_CACHED_CHUNKS = 1 << 20
+#: Chunks whose ids a process remembers: up to this many used lately, and as many before them.
+_CACHED_CHUNKS = 700_000
 _CHUNKS = re.compile(r" (?=\S)")
-_encoders: dict[str, Callable[[str], bytes]] = {}
+_encoders: dict[str, Callable[[list[str]], list[bytes]]] = {}
 
 
-def encoder(path: str) -> Callable[[str], bytes]:
-    """A function from text to its token ids, as little-endian unsigned 32-bit integers.
+def encoder(path: str) -> Callable[[list[str]], list[bytes]]:
+    """A function from texts to their token ids, as little-endian unsigned 32-bit integers.
 
     Byte-level pair encodings of this family never join text across a space
     that stands before a visible character, so a text is cut there and the ids
-    of short chunks are remembered. Strings of special tokens count as text.
+    of short chunks are remembered. A text that holds one of the tokenizer's own
+    special strings is encoded in one piece.
     """
     if path in _encoders:
         return _encoders[path]
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    known: dict[str, bytes] = {}
-
-    def ids(text: str) -> bytes:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode(text: str) -> bytes:
-        if len(known) > _CACHED_CHUNKS:
-            known.clear()
-        first, *rest = _CHUNKS.split(text)
-        out = [ids(first)]
-        for chunk in rest:
-            found = known.get(chunk)
-            if found is None:
-                found = ids(" " + chunk)
-                if len(chunk) <= 64:
-                    known[chunk] = found
-            out.append(found)
-        return b"".join(out)
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    recent: dict[str, bytes] = {}
+    older: dict[str, bytes] = {}
+
+    def encode(texts: list[str]) -> list[bytes]:
+        nonlocal recent, older
+        if len(recent) > _CACHED_CHUNKS:
+            recent, older = {}, recent
+        parts = [[text] if any(token in text for token in special) else _CHUNKS.split(text) for text in texts]
+        firsts = [part.pop(0) for part in parts]
+        missing = set(chain.from_iterable(parts)).difference(recent)
+        recent.update((chunk, older[chunk]) for chunk in missing.intersection(older))
+        unseen = [chunk for chunk in missing if chunk not in recent]
+        new = tokenizer.encode_batch_fast([" " + chunk for chunk in unseen] + firsts, add_special_tokens=False)
+        ids = [array("I", found.ids).tobytes() for found in new]
+        recent.update(zip(unseen, ids))
+        encoded = [b"".join([first, *map(recent.__getitem__, part)]) for first, part in zip(ids[len(unseen):], parts)]
+        for chunk in unseen:
+            if len(chunk) > 64:
+                del recent[chunk]
+        return encoded
 
     _encoders[path] = encode
     return encode
@@ -111,8 +118,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end: int
         for batch in batches:
             out: list[tuple] = []
             size = 0
-            for i, value, *at in zip(*batch.columns):
-                ids = encode(value.as_py() or "") + last
+            texts = (encoded for start, stop in slices(batch.column(1)) for encoded in encode([t or "" for t in batch.column(1).slice(start, stop - start).to_pylist()]))
+            for i, encoded, *at in zip(batch.column(0), texts, *batch.columns[2:]):
+                ids = encoded + last
                 for piece, (start, length) in enumerate(cut(len(ids) // 4, capacity)):
                     part = ids[4 * start:4 * (start + length)]
                     out.append((i.as_py(), piece, start, length, zlib.crc32(part), *(x.as_py() for x in at), *([part] if with_ids else [])))

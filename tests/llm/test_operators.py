@@ -129,7 +129,6 @@ def test_packing_round_trip(spark, docs):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     texts = ["  two  spaces \n and\tmore ", "it's <|endoftext|>   x", " " * 5 + "a"]
     table = docs.select("doc_id", "text").union(spark.createDataFrame(list(enumerate(texts, 50)), "doc_id long, text string"))
     rows = packing.pack_documents(table, path, with_ids=True).collect()
