@@ -49,6 +49,7 @@ def encoder(path: str) -> Callable[[list[str]], list[bytes]]:
     """
     if path in _encoders:
         return _encoders[path]
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
