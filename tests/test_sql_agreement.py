@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from keyflow.plans import apps, bid_requests, enrollments, keyed, layouts, purchases, quality, revenue, sharing, streams, windowed, words
+from keyflow.plans import apps, bid_requests, enrollments, keyed, layouts, ledger, purchases, quality, revenue, sharing, streams, windowed, words
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -75,6 +75,7 @@ CASES = [
     (windowed.peak_open_sessions, windowed.PEAK_OPEN_SESSIONS_SQL),
     (layouts.compare_integer_encodings, layouts.INTEGER_ENCODINGS_SQL),
     (layouts.compare_map_layouts, layouts.MAP_LAYOUTS_SQL),
+    (ledger.book_purchases, ledger.LEDGER_SQL),
     (sharing.reconcile_cleaned_purchases, sharing.RECONCILE_CLEANED_PURCHASES_SQL),
 ]
 
