@@ -15,14 +15,6 @@ def from_epoch_ms(ms: Column) -> Column:
     return F.timestamp_millis(ms)
 
 
-def to_epoch_ms(ts: Column) -> Column:
-    return F.unix_millis(ts)
-
-
 def minus_ms(ts: Column, ms: int) -> Column:
     """``ts`` moved back by ``ms`` milliseconds (the last instant of a window)."""
     return F.timestamp_millis(F.unix_millis(ts) - F.lit(ms))
-
-
-def plus_ms(ts: Column, ms: int) -> Column:
-    return F.timestamp_millis(F.unix_millis(ts) + F.lit(ms))

@@ -45,11 +45,6 @@ def count_per_key(df: DataFrame, key_cols: Sequence[str], name: str = "n") -> Da
     return df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias(name))
 
 
-def sum_per_key(df: DataFrame, key_cols: Sequence[str], value: str, name: str = "total") -> DataFrame:
-    """64-bit sum per key; nulls add nothing."""
-    return df.groupBy(*key_cols).agg(total(F.col(value)).alias(name))
-
-
 def distinct(df: DataFrame) -> DataFrame:
     """Rows with exact repeats removed; nulls equal nulls."""
     return df.distinct()

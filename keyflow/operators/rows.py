@@ -14,11 +14,6 @@ from pyspark.sql import functions as F
 from keyflow.functions.guards import require
 
 
-def map_rows(df: DataFrame, **exprs: Column) -> DataFrame:
-    """One row in, one row out: add or replace the named columns."""
-    return df.withColumns(exprs)
-
-
 def flat_map(df: DataFrame, array_expr: Column, name: str, keep: Sequence[str] = (),
              position: str | None = None) -> DataFrame:
     """One row in, zero or more out: one row per element of ``array_expr``.
@@ -30,10 +25,6 @@ def flat_map(df: DataFrame, array_expr: Column, name: str, keep: Sequence[str] =
     return df.select(*keep, F.explode(array_expr).alias(name))
 
 
-def filter_rows(df: DataFrame, condition: Column) -> DataFrame:
-    return df.where(condition)
-
-
 def with_keys(df: DataFrame, key: Column, key_name: str = "key", value_name: str = "value") -> DataFrame:
     """Derive a key; the whole record stays as the value struct."""
     return df.select(key.alias(key_name), F.struct(*[F.col(c) for c in df.columns]).alias(value_name))
@@ -105,8 +96,3 @@ def embed_key(df: DataFrame, record: str, field_name: str, key: Column) -> DataF
 def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
     """Bag union of DataFrames with the same columns (matched by name)."""
     return reduce(lambda a, b: a.unionByName(b), dfs)
-
-
-def require_rows(df: DataFrame, condition: Column, message: Column | str) -> DataFrame:
-    """Keep every row, failing the job on the first row where ``condition`` is false."""
-    return df.where(require(condition, message))
