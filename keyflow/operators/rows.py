@@ -11,7 +11,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.functions.guards import require
 
 
 def flat_map(df: DataFrame, array_expr: Column, name: str, keep: Sequence[str] = (),

@@ -14,6 +14,15 @@ MIN_SHARED_DEVICES = 3
 LEADERBOARD_RANKS = 10
 DAY_MS = 86_400_000
 
+# Per key and UTC day: total and count as known from each date on which events of that day arrived.
+DAILY_TOTALS_AS_KNOWN_SQL = f"""
+SELECT key, day, known_from, lead(known_from) OVER dates AS known_until,
+       CAST(sum(coalesce(sum(value), 0)) OVER dates AS BIGINT) AS total, CAST(sum(count(*)) OVER dates AS BIGINT) AS n
+FROM (SELECT key, value, CAST(epoch_ms(event_ms) AS DATE) AS day, CAST(epoch_ms(arrival_ms) AS DATE) AS known_from
+      FROM (SELECT DISTINCT * FROM key_events) WHERE event_ms IS NOT NULL)
+GROUP BY key, day, known_from WINDOW dates AS (PARTITION BY key, day ORDER BY known_from)
+"""
+
 # Per app: distinct events and their values beside purchases, buyers and net revenue.
 APP_USAGE_AND_REVENUE_SQL = f"""
 WITH usage AS (
@@ -81,6 +90,23 @@ def apps_bought_together(spark: SparkSession, base_dir: str, minimum: int = MIN_
     return both.select("app_a", "app_b", "n_both", "n_a", "n_b", lift.alias("lift"))
 
 
+def daily_totals_as_known(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every key's daily totals, with a row for each date on which late events restated them.
+
+    A row holds from ``known_from`` until the day before ``known_until``, and the
+    one without an end is the final total. Events are added up per date of
+    arrival first, so the running totals order dates, not events.
+    """
+    date = lambda ms: F.date_from_unix_date(F.floor(F.col(ms) / DAY_MS).cast("int"))
+    arrived = (read_table(spark, base_dir, "key_events").where(F.col("event_ms").isNotNull()).dropDuplicates(["event_id"])
+               .groupBy("key", date("event_ms").alias("day"), date("arrival_ms").alias("known_from"))
+               .agg(total(F.col("value")).alias("new"), F.count("*").alias("rows")))
+    dates = Window.partitionBy("key", "day").orderBy("known_from")
+    so_far = dates.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return arrived.select("key", "day", "known_from", F.lead("known_from").over(dates).alias("known_until"),
+                          F.sum("new").over(so_far).alias("total"), F.sum("rows").over(so_far).alias("n"))
+
+
 def daily_top_keys(spark: SparkSession, base_dir: str, ranks: int = LEADERBOARD_RANKS) -> DataFrame:
     """Each UTC day's keys with the largest totals, ties included, with their rank the day before.
 

@@ -75,6 +75,7 @@ CASES = [
     (windowed.peak_open_sessions, windowed.PEAK_OPEN_SESSIONS_SQL),
     (layouts.compare_integer_encodings, layouts.INTEGER_ENCODINGS_SQL),
     (layouts.compare_map_layouts, layouts.MAP_LAYOUTS_SQL),
+    (apps.daily_totals_as_known, apps.DAILY_TOTALS_AS_KNOWN_SQL),
     (ledger.book_purchases, ledger.LEDGER_SQL),
     (sharing.reconcile_cleaned_purchases, sharing.RECONCILE_CLEANED_PURCHASES_SQL),
 ]
