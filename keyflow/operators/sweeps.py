@@ -1,4 +1,4 @@
-"""How many intervals are open at once, found without ordering a whole key in one task."""
+"""Running totals over all rows, found without ordering them in one task."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyflow.session import materialize
+
 #: Sizes in milliseconds of the stretches of time that are swept apart, smallest first.
 STRETCHES = (60_000, 86_400_000)
 
@@ -34,3 +36,18 @@ def most_at_once(intervals: DataFrame, keys: Sequence[str], start: str = "start_
         rows = (rows.withColumn("peak", open_now).groupBy(*group)
                 .agg(F.min("at").alias("at"), F.sum("total").alias("total"), F.max("peak").alias("peak")).drop("stretch"))
     return rows.select(*keys, F.col("peak.n").alias("peak"), (-F.col("peak.earliest")).alias("peak_from"))
+
+
+def sum_of_larger(rows: DataFrame, value: str, name: str) -> DataFrame:
+    """(value, name) for each distinct whole number: the sum of all larger ones, repeats included, or 0.
+
+    Equal values are added up first. The rest is split into ranges, and a range
+    gets only the total of those above it.
+    """
+    ranges = materialize(rows.groupBy(value).agg(F.sum(value).alias("_sum")).repartitionByRange(value)
+                         .withColumn("_range", F.spark_partition_id()))
+    before = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    above = (ranges.groupBy("_range").agg(F.sum("_sum").alias("_total"))
+             .select("_range", F.sum("_total").over(before().orderBy(F.desc("_range"))).alias("_above")))
+    inside = F.sum("_sum").over(before("_range").orderBy(F.desc(value)))
+    return ranges.join(above, "_range").select(value, (F.coalesce("_above", F.lit(0)) + F.coalesce(inside, F.lit(0))).alias(name))

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.operators.aggregate import total
+from keyflow.operators.pairs import pairs_within
 from keyflow.plans.purchases import VALID_PURCHASE_ROWS_SQL, valid_purchases
 from keyflow.session import materialize
 from keyflow.sources.tables import read_table
 
 MIN_SHARED_DEVICES = 3
 LEADERBOARD_RANKS = 10
+RECOMMENDED_APPS = 10
 DAY_MS = 86_400_000
 
 # Per key and UTC day: total and count as known from each date on which events of that day arrived.
@@ -47,6 +49,18 @@ SELECT app_a, app_b, n_both, x.n AS n_a, y.n AS n_b,
 FROM together JOIN sizes x ON x.app = app_a JOIN sizes y ON y.app = app_b
 """
 
+# Score of every app that a device lacks: its summed likeness to the apps the device has.
+APP_SCORES_SQL = f"""
+WITH pairs AS (SELECT DISTINCT device, app FROM {VALID_PURCHASE_ROWS_SQL}),
+sizes AS (SELECT app, count(*) AS n FROM pairs GROUP BY app),
+likeness AS (
+  SELECT a.app, b.app AS other, count(*) / sqrt(any_value(x.n) * any_value(y.n)) AS likeness
+  FROM pairs a JOIN pairs b ON a.device = b.device AND a.app <> b.app
+  JOIN sizes x ON x.app = a.app JOIN sizes y ON y.app = b.app GROUP BY a.app, b.app)
+SELECT device AS dev_id, other AS app, sum(likeness) AS score
+FROM pairs JOIN likeness USING (app) WHERE (device, other) NOT IN (SELECT (device, app) FROM pairs) GROUP BY ALL
+"""
+
 # Each day's keys with the ten largest totals, and their rank the day before.
 DAILY_TOP_KEYS_SQL = """
 WITH totals AS (
@@ -77,19 +91,50 @@ def app_usage_and_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
 def apps_bought_together(spark: SparkSession, base_dir: str, minimum: int = MIN_SHARED_DEVICES) -> DataFrame:
     """Pairs of apps that at least ``minimum`` devices both have, and how much more often than by chance.
 
-    Apps on fewer devices than that are left out before devices' apps are paired.
+    Apps on fewer devices than that are left out before devices' apps are paired,
+    and a device with very many apps is paired in several tasks.
     """
     owned = materialize(valid_purchases(spark, base_dir).select("device", "app").distinct())
     devices = owned.select("device").distinct().count()
     sizes = owned.groupBy("app").agg(F.count("*").alias("n")).where(F.col("n") >= minimum)
-    known = owned.join(sizes, "app")
-    side = lambda s: known.select("device", F.col("app").alias(f"app_{s}"), F.col("n").alias(f"n_{s}"))
-    both = (side("a").join(side("b"), "device").where("app_a < app_b")
-            .groupBy("app_a", "app_b", "n_a", "n_b").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= minimum))
+    both = count_shared_devices(owned.join(sizes, "app", "left_semi"), sizes).where(F.col("n_both") >= minimum)
     lift = F.col("n_both") * F.lit(devices) / (F.col("n_a") * F.col("n_b"))
     return both.select("app_a", "app_b", "n_both", "n_a", "n_b", lift.alias("lift"))
 
 
+def count_shared_devices(owned: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(app_a, app_b, n_both, n_a, n_b) for every two apps that a device has, app_a being the smaller."""
+    both = (pairs_within(owned, "device", "app").groupBy(F.col("first").alias("app_a"), F.col("second").alias("app_b"))
+            .agg(F.count("*").alias("n_both")))
+    size = lambda s: sizes.select(F.col("app").alias(f"app_{s}"), F.col("n").alias(f"n_{s}"))
+    return both.join(size("a"), "app_a").join(size("b"), "app_b")
+
+
+def score_apps(owned: DataFrame) -> DataFrame:
+    """(device, app, score) for every app that a device lacks and that shares a device with one it has.
+
+    Two apps are alike by the cosine of the sets of devices that have them. A
+    score adds up the likeness to all apps of the device.
+    """
+    sizes = owned.groupBy("app").agg(F.count("*").alias("n"))
+    likeness = F.col("n_both") / F.sqrt(F.col("n_a") * F.col("n_b"))
+    way = lambda a, b: F.struct(F.col(a).alias("app"), F.col(b).alias("other"), likeness.alias("likeness"))
+    alike = materialize(count_shared_devices(owned, sizes).select(F.inline(F.array(way("app_a", "app_b"), way("app_b", "app_a")))))
+    scores = owned.join(alike, "app").groupBy("device", F.col("other").alias("app")).agg(F.sum("likeness").alias("score"))
+    return scores.join(owned, ["device", "app"], "left_anti")
+
+
+def recommend_apps(spark: SparkSession, base_dir: str, count: int = RECOMMENDED_APPS) -> DataFrame:
+    """For each device, the ``count`` apps it lacks that are most like the apps it has, best first.
+
+    Equal scores are ordered by app. A device whose apps nobody else combines gets no row.
+    """
+    owned = materialize(valid_purchases(spark, base_dir).select("device", "app").distinct())
+    best = F.row_number().over(Window.partitionBy("device").orderBy(F.desc("score"), "app"))
+    return (score_apps(owned).withColumn("rank", best).where(F.col("rank") <= count)
+            .select(F.col("device").alias("dev_id"), "rank", "app", "score"))
+
+
 def daily_totals_as_known(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every key's daily totals, with a row for each date on which late events restated them.
 

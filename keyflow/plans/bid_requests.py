@@ -41,6 +41,16 @@ BLOCKED_APP_FREQUENCY_SQL = """
 SELECT app, count(*) AS n FROM (SELECT unnest(bapp) AS app FROM bid_requests) GROUP BY app
 """
 
+# For every advertiser and category, the distinct requests whose lists hold neither.
+CAMPAIGN_INVENTORY_SQL = """
+WITH requests AS (SELECT DISTINCT ON (id) badv, bcat FROM bid_requests),
+advertisers AS (SELECT DISTINCT x AS advertiser FROM (SELECT unnest(badv) AS x FROM requests) WHERE x IS NOT NULL),
+categories AS (SELECT DISTINCT x AS category FROM (SELECT unnest(bcat) AS x FROM requests) WHERE x IS NOT NULL)
+SELECT advertiser, category, count(*) FILTER (WHERE NOT coalesce(list_contains(badv, advertiser), false)
+                                              AND NOT coalesce(list_contains(bcat, category), false)) AS n_requests
+FROM advertisers, categories, requests GROUP BY ALL
+"""
+
 
 def _varint_len(x: str) -> str:
     """DuckDB expression: bytes of the varint of the 64-bit integer ``x``."""
@@ -230,6 +240,25 @@ def blocked_app_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     return apps.groupBy("app").agg(F.count(F.lit(1)).alias("n"))
 
 
+def campaign_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every advertiser and category, the requests that block neither.
+
+    Requests that block both are counted from the pairs in their lists. The
+    others follow from the number of requests that block one of the two, so no
+    request meets an advertiser it doesn't name. A request logged twice counts once.
+    """
+    blocked = lambda name: F.array_distinct(F.array_compact(F.coalesce(name, F.array().cast("array<string>"))))
+    requests = materialize(_requests(spark, base_dir).select("id", "badv", "bcat").dropDuplicates(["id"])
+                           .select(blocked("badv").alias("badv"), blocked("bcat").alias("bcat")))
+    count = lambda name, item, n: requests.select(F.explode(name).alias(item)).groupBy(item).agg(F.count("*").alias(n))
+    both = (requests.select(F.explode("badv").alias("advertiser"), "bcat").select("advertiser", F.explode("bcat").alias("category"))
+            .groupBy("advertiser", "category").agg(F.count("*").alias("n_both")))
+    # The result is this grid: one row for every advertiser and category.
+    grid = count("badv", "advertiser", "n_advertiser").crossJoin(count("bcat", "category", "n_category"))
+    free = F.lit(requests.count()) - F.col("n_advertiser") - F.col("n_category") + F.coalesce("n_both", F.lit(0))
+    return grid.join(both, ["advertiser", "category"], "left").select("advertiser", "category", free.alias("n_requests"))
+
+
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "encoded_requests")
 

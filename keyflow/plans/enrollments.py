@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from keyflow.operators.aggregate import count_per_key, distinct, group_values
 from keyflow.operators.joins import cogroup
+from keyflow.operators.pairs import pairs_within
 from keyflow.operators.rows import swap_key_value
+from keyflow.operators.slots import assign_slots
+from keyflow.session import materialize
 from keyflow.sources.tables import read_table
 
 # Per student, all courses and all majors side by side ([] where absent).
@@ -70,6 +73,13 @@ UNION ALL
 SELECT 'value' AS part, CAST(course AS VARCHAR) AS item, count(*) AS n FROM enrollments GROUP BY course
 """
 
+# Per course: distinct students, and courses that share at least one of them.
+COURSE_CONFLICTS_SQL = """
+WITH taken AS (SELECT DISTINCT student, course FROM enrollments WHERE student IS NOT NULL AND course IS NOT NULL)
+SELECT a.course, count(DISTINCT a.student) AS n_students, count(DISTINCT b.course) AS n_conflicts
+FROM taken a LEFT JOIN taken b ON a.student = b.student AND a.course <> b.course GROUP BY a.course
+"""
+
 
 def _enrollments(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "enrollments")
@@ -141,3 +151,20 @@ def enrollment_keys_values(spark: SparkSession, base_dir: str) -> DataFrame:
         F.struct(F.lit("value").alias("part"), F.col("course").cast("string").alias("item")))).alias("p"))
     return parts.groupBy(F.col("p.part").alias("part"), F.col("p.item").alias("item")).agg(
         F.count(F.lit(1)).alias("n"))
+
+
+def exam_timetable(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A slot for every course's exam, such that no student has two exams at once.
+
+    No exam could move to an earlier slot. ``n_conflicts`` counts the courses
+    that share a student with this one.
+    """
+    taken = materialize(_enrollments(spark, base_dir).dropna().select("student", "course").distinct())
+    pairs = pairs_within(taken, "student", "course").distinct()
+    way = lambda a, b: F.struct(F.col(a).alias("item"), F.col(b).alias("other"))
+    conflicts = materialize(pairs.select(F.inline(F.array(way("first", "second"), way("second", "first")))))
+    courses = taken.groupBy("course").agg(F.count("*").alias("n_students"))
+    counts = conflicts.groupBy(F.col("item").alias("course")).agg(F.count("*").alias("n_conflicts"))
+    slots = assign_slots(conflicts).withColumnRenamed("item", "course")
+    return (courses.join(counts, "course", "left").join(slots, "course", "left")
+            .select("course", F.coalesce("slot", F.lit(1)).alias("slot"), "n_students", F.coalesce("n_conflicts", F.lit(0)).alias("n_conflicts")))

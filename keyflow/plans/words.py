@@ -7,10 +7,17 @@ again. Lines are routed by their first code point.
 
 from __future__ import annotations
 
+import unicodedata
+from collections import Counter
+from collections.abc import Callable
+from itertools import groupby
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.text import contains_any, first_char, words
+from keyflow.operators.custom import apply_table_fn
 from keyflow.operators.rows import flat_map, route_index, write_routes
 from keyflow.operators.sketches import heavy_hitters
 from keyflow.session import materialize, run_dir
@@ -21,6 +28,8 @@ FREQUENT_MIN = 100
 HEAVY_ERROR = 0.0001
 ROUTE_CHARS = ("a", "p", "x")
 GZIP_SHARDS = 16
+#: Stretches of text that hold whole words in any Unicode form: ASCII letters and everything beyond ASCII.
+UNSPLIT = r"[A-Za-z\x{80}-\x{10FFFF}]+"
 
 _WORDS = r"(SELECT line_id, path, unnest(regexp_extract_all(value, '\p{L}+')) AS word FROM text_lines)"
 
@@ -116,6 +125,40 @@ def approx_frequent_words(spark: SparkSession, base_dir: str) -> DataFrame:
                          name="word", estimate="n_est")
 
 
+def without_accents(word: str) -> str:
+    """The word without accents and case, the same in every language."""
+    return "".join(c for c in unicodedata.normalize("NFKD", word) if unicodedata.category(c) != "Mn").casefold()
+
+
+def merge_spellings(texts: DataFrame, text: str, merge: Callable[[str], str]) -> DataFrame:
+    """Words that ``merge`` maps to the same form, with their count, spellings and the usual one.
+
+    Texts are put into Unicode form NFC before words are told apart. Equal
+    stretches of text are counted first, so Python sees each of them about once a task.
+    """
+    stretches = (texts.select(F.explode(F.regexp_extract_all(text, F.lit(UNSPLIT), 0)).alias("stretch"))
+                 .groupBy("stretch").agg(F.count("*").alias("n")))
+
+    def spell(rows: pd.DataFrame) -> pd.DataFrame:
+        found = Counter()
+        for stretch, n in zip(rows["stretch"], rows["n"]):
+            for is_word, letters in groupby(unicodedata.normalize("NFC", stretch), str.isalpha):
+                if is_word:
+                    found["".join(letters)] += n
+        return pd.DataFrame([(merge(spelling), spelling, n) for spelling, n in found.items()], columns=["word", "spelling", "n"])
+
+    spellings = (apply_table_fn(stretches, spell, "word string, spelling string, n long")
+                 .groupBy("word", "spelling").agg(F.sum("n").alias("n")))
+    return spellings.groupBy("word").agg(
+        F.sum("n").alias("n"), F.min_by("spelling", F.struct(-F.col("n"), "spelling")).alias("usual"),
+        F.array_sort(F.collect_list("spelling")).alias("spellings"))
+
+
+def merge_word_spellings(spark: SparkSession, base_dir: str, merge: Callable[[str], str] = without_accents) -> DataFrame:
+    """All words of the text lines, with spellings merged that differ only in case or accents."""
+    return merge_spellings(_lines(spark, base_dir), "value", merge)
+
+
 def branch_of(value) -> object:
     """0, 1 or 2 by the first code point: <= 'e' is 1, >= 'x' is 2, else (and empty) 0."""
     c = first_char(value)

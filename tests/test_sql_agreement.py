@@ -77,6 +77,8 @@ CASES = [
     (layouts.compare_map_layouts, layouts.MAP_LAYOUTS_SQL),
     (apps.daily_totals_as_known, apps.DAILY_TOTALS_AS_KNOWN_SQL),
     (ledger.book_purchases, ledger.LEDGER_SQL),
+    (revenue.revenue_classes, revenue.REVENUE_CLASSES_SQL),
+    (bid_requests.campaign_inventory, bid_requests.CAMPAIGN_INVENTORY_SQL),
     (sharing.reconcile_cleaned_purchases, sharing.RECONCILE_CLEANED_PURCHASES_SQL),
 ]
 
