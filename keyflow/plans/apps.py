@@ -114,14 +114,16 @@ def score_apps(owned: DataFrame) -> DataFrame:
     """(device, app, score) for every app that a device lacks and that shares a device with one it has.
 
     Two apps are alike by the cosine of the sets of devices that have them. A
-    score adds up the likeness to all apps of the device.
+    score adds up the likeness to all apps of the device. An app's likeness to
+    itself is set to minus infinity, which rules out the apps that the device has.
     """
     sizes = owned.groupBy("app").agg(F.count("*").alias("n"))
     likeness = F.col("n_both") / F.sqrt(F.col("n_a") * F.col("n_b"))
     way = lambda a, b: F.struct(F.col(a).alias("app"), F.col(b).alias("other"), likeness.alias("likeness"))
-    alike = materialize(count_shared_devices(owned, sizes).select(F.inline(F.array(way("app_a", "app_b"), way("app_b", "app_a")))))
+    alike = count_shared_devices(owned, sizes).select(F.inline(F.array(way("app_a", "app_b"), way("app_b", "app_a"))))
+    alike = alike.union(sizes.select("app", "app", F.lit(float("-inf"))))
     scores = owned.join(alike, "app").groupBy("device", F.col("other").alias("app")).agg(F.sum("likeness").alias("score"))
-    return scores.join(owned, ["device", "app"], "left_anti")
+    return scores.where("score > 0")
 
 
 def recommend_apps(spark: SparkSession, base_dir: str, count: int = RECOMMENDED_APPS) -> DataFrame:
