@@ -110,18 +110,33 @@ def test_mix_keeps_each_source_within_a_block(spark):
     for position, source in found[:592]:  # the smallest source lasts for 600 rows
         seen[source] += 1
         for name, w in weights.items():
-            assert abs(seen[name] - (position + 1) * w / 6) <= 2 * 4
+            assert abs(seen[name] - (position + 1) * w / 6) <= 2 * 4 - 1
     assert mixing.mix_sources(rows.limit(0)).count() == 0
 
 
 def test_mix_keeps_exact_weights_over_many_blocks():
     weights = {f"s{i}": 1 + i * 0.37 for i in range(19)} | {"big": 41.3, "tiny": 0.03}
-    paths, blocks = mixing.tree_paths(mixing.whole_weights(weights)), 1_000_000
-    for name, path in paths.items():
-        for slot in [*range(1, 2000), *range(2000, blocks, 997), blocks]:
-            before = mixing.blocks_before(path, slot)
-            assert abs(before - slot * weights[name] / sum(weights.values())) < 2
-            assert mixing.slot_of_block(path, before) >= slot > mixing.slot_of_block(path, before - 1) or not before
+    whole, seen = tuple(mixing.whole_weights(weights).values()), [0] * len(weights)
+    share = np.array(list(weights.values())) / sum(weights.values())
+    for slot, _ in enumerate(mixing.interleave(whole, seen, 0, 1_000_000), 1):
+        if slot < 3000 or slot % 997 == 0:
+            assert np.abs(np.array(seen) - slot * share).max() < 1
+        if slot < 3000 or slot % 99_700 == 0:
+            assert mixing.blocks_before(whole, slot) == seen
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_slots_follow_from_the_weights_alone(seed):
+    rng = random.Random(seed)
+    weights = tuple(rng.choice([1, 2, 3, 7, 50, rng.randint(1, 400)]) for _ in range(rng.randint(1, 9)))
+    seen, order = [0] * len(weights), []
+    for slot, source in enumerate(mixing.interleave(weights, seen, 0, 2500), 1):
+        order.append(source)
+        assert mixing.blocks_before(weights, slot) == seen
+        assert all(abs(n * sum(weights) - slot * w) < sum(weights) for n, w in zip(seen, weights))
+    for source in range(len(weights)):
+        slots = np.flatnonzero(np.array(order) == source)
+        assert (mixing.slots_of_blocks(weights, source, np.arange(len(slots))) == slots).all()
 
 
 def test_packing_round_trip(spark, docs):
