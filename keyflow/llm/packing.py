@@ -227,7 +227,16 @@ def pack_in_order(pieces: DataFrame, capacity: int = 1024, stretch: int = STRETC
     return placed.unionByName(full).select(*unpacked(pieces, "sequence_id", "offset", "place"), "sequence_id", "offset")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, *, place: str | None = None, **options) -> DataFrame:
-    """Tokenize ``docs`` once, write the pieces to the shared checkpoint folder and pack them, in the order of ``place`` if given."""
-    pieces = materialize(token_pieces(docs, tokenizer, capacity, place=place, **options))
-    return pack_in_order(pieces, capacity) if place else pack(pieces, capacity)
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, *, place: str | None = None,
+                   with_ids: bool = False, **options) -> DataFrame:
+    """Tokenize ``docs`` once, write the pieces to the shared checkpoint folder and pack them, in the order of ``place`` if given.
+
+    With ``with_ids`` each piece also has its token ids, as little-endian 32-bit
+    numbers. Packing looks at lengths alone, and the ids join its result.
+    """
+    pieces = materialize(token_pieces(docs, tokenizer, capacity, place=place, with_ids=with_ids, **options))
+    if with_ids:
+        pieces = pieces.withColumn("_row", F.monotonically_increasing_id())  # fixed, as the pieces are written
+    light = pieces.drop("ids")
+    packed = pack_in_order(light, capacity) if place else pack(light, capacity)
+    return packed.join(pieces.select("_row", "ids"), "_row").drop("_row") if with_ids else packed
