@@ -51,8 +51,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place them in sequences of 1024 tokens, numbered in the order of the mix."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), place="position")
+    """Tokenize the documents and place them in sequences of 1024 tokens, numbered in the order of the mix.
+
+    A sequence is the ``ids`` of its pieces, little-endian 32-bit numbers, in the order of ``offset``.
+    """
+    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), place="position", with_ids=True)
 
 
 STAGES = [
