@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keyflow.llm import (fingerprints, language, line_chunks, mixing, near_duplicates, neighbours, packing, phrases, repetition,
                          search, sharding, toxicity, warc)
-from keyflow.session import run_dir
+from keyflow.session import materialize, run_dir
 
 SHARDS = 8
 TOXIC_FROM = 0.3
@@ -24,14 +24,18 @@ def fold(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
 
 
-def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document's shard, of near-equal bytes, and its place there."""
+def document_shards(spark: SparkSession, base_dir: str, maps: str | None = None) -> DataFrame:
+    """Every document's shard, of near-equal bytes, and its place there.
+
+    ``maps`` names the folder with the versions of the slot map. Give the same one
+    again when the documents have grown, and few of them change their shard.
+    """
     text = F.coalesce("text", F.lit(""))
     docs = read(spark, base_dir, "documents").select(
         F.col("doc_id").alias("key"), (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"))
-    sizes = sharding.slot_sizes(docs)
-    placed = sharding.assign_shards(docs, sharding.edit_slot_map(sizes, SHARDS), sizes)
+    sizes = materialize(sharding.slot_sizes(docs))
+    placed = sharding.assign_shards(docs, sharding.rebalance(sizes, SHARDS, maps or run_dir(spark, "slot-maps")), sizes)
     return placed.select(F.col("key").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                          F.col("place").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
 

@@ -3,11 +3,12 @@
 Each record's key hashes to one of a few thousand slots. Bytes are summed per
 slot, and a small versioned table maps slots to shards. Rebalancing edits that
 table: records never hash anew, and only the slots that it moves change place.
+Every version of the map is stored, and the next run starts from the newest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.llm.rows import pack_row, unpacked
@@ -65,6 +66,28 @@ def edit_slot_map(sizes: DataFrame, shards: int, previous: DataFrame | None = No
     return packed.select((F.col("version") + 1).alias("version"), F.inline(entries))
 
 
+def stored_slot_map(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The newest version of the slot map in ``folder``, or None if there is none yet."""
+    written = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/v*/_SUCCESS")
+    found = written.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(written)
+    versions = [int(status.getPath().getParent().getName()[1:]) for status in found or []]
+    return spark.read.parquet(f"{folder}/v{max(versions)}") if versions else None
+
+
+def rebalance(sizes: DataFrame, shards: int, folder: str) -> DataFrame:
+    """Edit the newest slot map in ``folder`` for today's ``sizes``, store it as the next version and return it.
+
+    Earlier versions stay, so that records can still be found where they were.
+    A second run that would store the same version fails. So does one after a run
+    that was cut short while storing, until that version's folder is removed.
+    """
+    spark = sizes.sparkSession
+    newest = stored_slot_map(spark, folder)
+    version = 1 + (newest.first()["version"] if newest else 0)
+    edit_slot_map(sizes, shards, newest).write.parquet(f"{folder}/v{version}")
+    return spark.read.parquet(f"{folder}/v{version}")
+
+
 def assign_shards(records: DataFrame, slot_map: DataFrame, sizes: DataFrame, slots: int = SLOTS) -> DataFrame:
     """Each record with its ``virtual_slot``, its ``shard`` and its ``place`` there, gapless from 0.
 

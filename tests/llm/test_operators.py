@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from keyflow.llm import language, line_chunks, mixing, near_duplicates, neighbours, packing, repetition, sharding, toxicity, warc
+from keyflow.llm import language, line_chunks, mixing, near_duplicates, neighbours, packing, queries, repetition, sharding, toxicity, warc
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [(1, None, "a"), (2, "", None), (3, " \n\t ", "a"), (4, "one", "b"), (5, "one", "b"), (6, "é ü " * 3000, "b")]
@@ -101,6 +101,22 @@ def test_slots_balance_and_stay(spark):
     assert len(moved) < 0.25 * len(old)
 
 
+def test_documents_stay_in_their_shards_as_the_table_grows(spark, scratch):
+    texts = [(i, "é" * (i % 61) if i % 50 else None) for i in range(20_000)]
+    runs = []
+    for name, n in (("old", 18_000), ("new", 20_000)):
+        spark.createDataFrame(texts[:n], "doc_id long, text string").write.parquet(f"{scratch}/{name}/documents.parquet")
+        rows = queries.document_shards(spark, f"{scratch}/{name}", f"{scratch}/maps").collect()
+        assert [(r["doc_id"], r["size"], r["text_crc32"]) for r in sorted(rows)] == [
+            (i, 1 + len((t or "").encode()), zlib.crc32((t or "").encode())) for i, t in texts[:n]]
+        loads = [sum(r["size"] for r in rows if r["shard"] == shard) for shard in range(8)]
+        assert sum(loads) == sum(r["size"] for r in rows) and max(loads) - min(loads) < 0.01 * max(loads)
+        assert all(sorted(r["slot"] for r in rows if r["shard"] == s) == list(range(sum(r["shard"] == s for r in rows))) for s in range(8))
+        runs.append({r["doc_id"]: r["shard"] for r in rows})
+    assert sharding.stored_slot_map(spark, f"{scratch}/maps").first()["version"] == 2
+    assert 0 < sum(runs[1][i] != shard for i, shard in runs[0].items()) < 0.1 * len(runs[0])
+
+
 def test_mix_keeps_each_source_within_a_block(spark):
     rows = spark.range(3000).selectExpr("id as doc_id", "case when id < 1500 then 'big' when id < 2900 then 'mid' end as source", "0 as position")
     weights = {"big": 3, "mid": 2, None: 1}
