@@ -126,7 +126,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end: int
                     part = ids[4 * start:4 * (start + length)]
                     out.append((i.as_py(), piece, start, length, zlib.crc32(part), *(x.as_py() for x in at), *([part] if with_ids else [])))
                 size += len(ids)
-                if with_ids and size > 16 << 20:
+                if with_ids and size > 2 << 20:
                     yield as_batch(out)
                     out, size = [], 0
             yield as_batch(out)
