@@ -79,4 +79,4 @@ def count_panes_stream(spark: SparkSession, source: ev.Source, out_dir: str | No
 
 def stream_count_panes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count-triggered panes over ``key_events`` read as a stream."""
-    return count_panes_stream(spark, ev.Source(base_dir, "key_events.parquet"), out_dir)
+    return count_panes_stream(spark, ev.table_source(spark, base_dir), out_dir)

@@ -28,6 +28,7 @@ from keyflow.functions.time import from_epoch_ms
 from keyflow.operators.aggregate import total
 from keyflow.operators.lateness import Clock, largest_delay_ms, window_lateness
 from keyflow.session import ship_code
+from keyflow.sources.paths import folder_names
 from keyflow.sources.tables import KEY_EVENTS
 from keyflow.streaming.sinks import BatchTable, UpsertTable, read_append_table, read_batches
 
@@ -67,6 +68,12 @@ class Source:
     files: str | None = None
 
 
+def table_source(spark: SparkSession, base_dir: str) -> Source:
+    """The table ``key_events`` in ``base_dir``, which is one file or a folder of files."""
+    name = "key_events.parquet"
+    return Source(f"{base_dir}/{name}") if name in folder_names(spark, base_dir) else Source(base_dir, name)
+
+
 def event_stream(spark: SparkSession, source: Source, max_files_per_trigger: int | None = None,
                  markers: str | None = None) -> DataFrame:
     """``key_events`` rows read as a stream, plus the end-marker source when given.

@@ -61,6 +61,13 @@ def test_append_jobs_equal_batch(spark, data_root, scale, scratch):
           windowed.window_values(spark, base))
 
 
+@pytest.mark.parametrize("name", ["stream_count_panes"])
+def test_a_table_may_be_a_folder_of_files(spark, sf_small, scratch, name):
+    spark.read.parquet(f"{sf_small}/key_events.parquet").repartition(3).write.parquet(f"{scratch}/key_events.parquet")
+    job = getattr(streams, name)
+    _same(job(spark, scratch), job(spark, sf_small))
+
+
 def test_restart_from_checkpoint_counts_nothing_twice(spark, sf_small, scratch):
     staged = _split_by_arrival(spark, sf_small, f"{scratch}/staged", 4)
     src = f"{scratch}/landing"
