@@ -24,7 +24,7 @@ def _run(spark: SparkSession, name: str, out_dir: str | None) -> ev.StreamRun:
 def stream_fixed_window_totals(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                source: ev.Source | None = None) -> DataFrame:
     """Per key and 5-minute window: total and count, revised until the end; nothing dropped."""
-    return ev.run_update_job(spark, source or ev.Source(base_dir, "key_events.parquet"),
+    return ev.run_update_job(spark, source or ev.table_source(spark, base_dir),
                              _run(spark, "stream_fixed_window_totals", out_dir),
                              ev.fixed_window_totals_query, ["key", "window_start"], ev.WINDOW_TOTALS_SCHEMA)
 
@@ -40,7 +40,7 @@ def stream_global_key_totals(spark: SparkSession, base_dir: str, out_dir: str |
 def stream_session_totals(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                           source: ev.Source | None = None, lateness: str | None = None) -> DataFrame:
     """Per key and session (gap 6 minutes): each session emitted once, after it closes."""
-    source = source or ev.Source(base_dir, "key_events.parquet")
+    source = source or ev.table_source(spark, base_dir)
     lateness = lateness or ev.safe_lateness(spark, source)
     return ev.run_append_job(spark, source,
                              _run(spark, "stream_session_totals", out_dir),
@@ -51,7 +51,7 @@ def stream_session_totals(spark: SparkSession, base_dir: str, out_dir: str | Non
 def stream_window_values(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                          source: ev.Source | None = None, lateness: str | None = None) -> DataFrame:
     """Per key and 10-minute window: all values, emitted once when the window closes."""
-    source = source or ev.Source(base_dir, "key_events.parquet")
+    source = source or ev.table_source(spark, base_dir)
     lateness = lateness or ev.safe_lateness(spark, source)
     return ev.run_append_job(spark, source,
                              _run(spark, "stream_window_values", out_dir),
