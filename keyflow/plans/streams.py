@@ -66,7 +66,7 @@ PANE_WINDOW_MS = 10 * 60 * 1000
 def stream_late_rows(spark: SparkSession, base_dir: str, out_dir: str | None = None, source: ev.Source | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Per key and 10-minute window: total and count without the rows that come after the window has closed."""
-    return ev.run_on_time_windows(spark, source or ev.Source(base_dir, "key_events.parquet"), _run(spark, "stream_late_rows", out_dir),
+    return ev.run_on_time_windows(spark, source or ev.table_source(spark, base_dir), _run(spark, "stream_late_rows", out_dir),
                                   PANE_WINDOW_MS, max_files_per_trigger)
 
 

@@ -61,7 +61,8 @@ def test_append_jobs_equal_batch(spark, data_root, scale, scratch):
           windowed.window_values(spark, base))
 
 
-@pytest.mark.parametrize("name", ["stream_count_panes", "stream_fixed_window_totals", "stream_global_key_totals", "stream_session_totals", "stream_window_values"])
+@pytest.mark.parametrize("name", ["stream_count_panes", "stream_fixed_window_totals", "stream_global_key_totals", "stream_late_rows",
+                                  "stream_session_totals", "stream_window_values"])
 def test_a_table_may_be_a_folder_of_files(spark, sf_small, scratch, name):
     spark.read.parquet(f"{sf_small}/key_events.parquet").repartition(3).write.parquet(f"{scratch}/key_events.parquet")
     job = getattr(streams, name)
