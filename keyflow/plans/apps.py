@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.operators.aggregate import total
 from keyflow.operators.pairs import pairs_within
 from keyflow.plans.purchases import VALID_PURCHASE_ROWS_SQL, valid_purchases
-from keyflow.session import materialize
+from keyflow.session import materialize, ship_code
 from keyflow.sources.tables import read_table
 
 MIN_SHARED_DEVICES = 3
 LEADERBOARD_RANKS = 10
 RECOMMENDED_APPS = 10
+#: Pairs of a device and an app, and pairs of alike apps, that one task scores.
+DEVICE_PAIRS, LIKENESS_PAIRS = 200_000, 2_000_000
 DAY_MS = 86_400_000
 
 # Per key and UTC day: total and count as known from each date on which events of that day arrived.
@@ -110,20 +114,65 @@ def count_shared_devices(owned: DataFrame, sizes: DataFrame) -> DataFrame:
     return both.join(size("a"), "app_a").join(size("b"), "app_b")
 
 
-def score_apps(owned: DataFrame) -> DataFrame:
-    """(device, app, score) for every app that a device lacks and that shares a device with one it has.
+def score_apps(owned: DataFrame, count: int, device_pairs: int = DEVICE_PAIRS, likeness_pairs: int = LIKENESS_PAIRS) -> DataFrame:
+    """(device, app, score, rank) for the ``count`` apps a device lacks that are most like those it has, best first.
 
-    Two apps are alike by the cosine of the sets of devices that have them. A
-    score adds up the likeness to all apps of the device. An app's likeness to
-    itself is set to minus infinity, which rules out the apps that the device has.
+    Two apps are alike by the cosine of the sets of devices that have them, and
+    a score adds up the likeness to all apps of the device. ``app`` must be a
+    number here. Devices and likenesses are dealt into parts, and every part of
+    the one meets every part of the other in a task of its own. A task passes on
+    only the best apps of each device, as all scores are as many as devices times apps.
     """
+    ship_code(owned.sparkSession)
     sizes = owned.groupBy("app").agg(F.count("*").alias("n"))
     likeness = F.col("n_both") / F.sqrt(F.col("n_a") * F.col("n_b"))
     way = lambda a, b: F.struct(F.col(a).alias("app"), F.col(b).alias("other"), likeness.alias("likeness"))
-    alike = count_shared_devices(owned, sizes).select(F.inline(F.array(way("app_a", "app_b"), way("app_b", "app_a"))))
-    alike = alike.union(sizes.select("app", "app", F.lit(float("-inf"))))
-    scores = owned.join(alike, "app").groupBy("device", F.col("other").alias("app")).agg(F.sum("likeness").alias("score"))
-    return scores.where("score > 0")
+    alike = materialize(count_shared_devices(owned, sizes).select(F.inline(F.array(way("app_a", "app_b"), way("app_b", "app_a")))))
+    n_devices, n_alike = (max(1, -(-rows.count() // size)) for rows, size in ((owned, device_pairs), (alike, likeness_pairs)))
+    part = lambda column, parts: F.pmod(F.xxhash64(column), F.lit(parts)).cast("int")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    devices = (owned.groupBy("device").agg(F.array_sort(F.collect_list("app")).alias("apps"))
+               .select(part("device", n_devices).alias("i"), every(n_alike).alias("j"), "device", "apps"))
+    alike = alike.select(every(n_devices).alias("i"), part("other", n_alike).alias("j"), "app", "other", "likeness")
+
+    def best(devices: pa.Table, alike: pa.Table) -> pa.Table:
+        return best_unowned(devices, alike, count)
+
+    found = devices.groupBy("i", "j").cogroup(alike.groupBy("i", "j")).applyInArrow(best, "device string, app long, score double")
+    rank = F.row_number().over(Window.partitionBy("device").orderBy(F.desc("score"), "app"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= count)
+
+
+def best_unowned(devices: pa.Table, alike: pa.Table, count: int) -> pa.Table:
+    """(device, app, score) of the ``count`` highest scores above 0 of each device, for apps in ``alike.other`` that it lacks."""
+    alike = alike.sort_by("app")
+    apps, starts = np.unique(alike["app"].to_numpy(), return_index=True)
+    ends = np.append(starts[1:], len(alike))
+    others, column = np.unique(alike["other"].to_numpy(), return_inverse=True)
+    likeness = alike["likeness"].to_numpy()
+    lists = devices["apps"].combine_chunks()
+    owned, bounds = lists.flatten().to_numpy(), np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+
+    def place(values: np.ndarray) -> np.ndarray:
+        """Where each owned app stands in ``values``; -1 if it doesn't."""
+        at = np.minimum(np.searchsorted(values, owned), len(values) - 1)
+        return np.where(values[at] == owned, at, -1)
+
+    row, own = (place(values) if len(values) else np.full(len(owned), -1) for values in (apps, others))
+    found, scores = [], []
+    for start, end in zip(bounds.tolist(), bounds[1:].tolist()):
+        score = np.zeros(len(others) + 1)  # the last one takes what has no place
+        for i in row[start:end].tolist():
+            if i >= 0:
+                score[column[starts[i]:ends[i]]] += likeness[starts[i]:ends[i]]
+        score[own[start:end]] = score[-1] = 0
+        least = np.partition(score, -count)[-count] if len(score) > count else 0
+        top = np.flatnonzero(score >= least) if least > 0 else np.flatnonzero(score)
+        top = top[np.argsort(-score[top], kind="stable")][:count]
+        found.append(others[top])
+        scores.append(score[top])
+    device = devices["device"].take(pa.array(np.repeat(np.arange(len(found)), [len(top) for top in found])))
+    return pa.table({"device": device, "app": np.concatenate([np.empty(0, np.int64), *found]), "score": np.concatenate([np.empty(0), *scores])})
 
 
 def recommend_apps(spark: SparkSession, base_dir: str, count: int = RECOMMENDED_APPS) -> DataFrame:
@@ -132,9 +181,10 @@ def recommend_apps(spark: SparkSession, base_dir: str, count: int = RECOMMENDED_
     Equal scores are ordered by app. A device whose apps nobody else combines gets no row.
     """
     owned = materialize(valid_purchases(spark, base_dir).select("device", "app").distinct())
-    best = F.row_number().over(Window.partitionBy("device").orderBy(F.desc("score"), "app"))
-    return (score_apps(owned).withColumn("rank", best).where(F.col("rank") <= count)
-            .select(F.col("device").alias("dev_id"), "rank", "app", "score"))
+    numbers = materialize(owned.select("app").distinct().orderBy("app").select(F.monotonically_increasing_id().alias("number"), F.col("app").alias("name")))
+    numbered = materialize(owned.join(numbers, F.col("app") == F.col("name")).select("device", F.col("number").alias("app")))
+    return (score_apps(numbered, count).join(numbers, F.col("app") == F.col("number"))
+            .select(F.col("device").alias("dev_id"), "rank", F.col("name").alias("app"), "score"))
 
 
 def daily_totals_as_known(spark: SparkSession, base_dir: str) -> DataFrame:

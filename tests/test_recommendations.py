@@ -33,6 +33,18 @@ def test_recommended_apps_have_the_highest_scores(spark, data_root, scale):
         assert [scores[device][r["app"]] for r in rows] == pytest.approx(best[:10])
 
 
+def test_scores_do_not_depend_on_how_devices_and_apps_are_dealt(spark):
+    owned = [(f"d{d}", a) for d in range(60) for a in range(30) if (d * a + d) % 7 < 3]
+    table = spark.createDataFrame(owned, "device string, app long")
+    whole = apps.score_apps(table, 2)
+    parts = apps.score_apps(table, 2, device_pairs=100, likeness_pairs=50)
+    key = lambda r: (r["device"], r["rank"])
+    one, many = (sorted(rows.collect(), key=key) for rows in (whole, parts))
+    assert [key(r) for r in one] == [key(r) for r in many]
+    assert [r["score"] for r in one] == pytest.approx([r["score"] for r in many])
+    assert not {(r["device"], r["app"]) for r in many} & set(owned)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_no_student_has_two_exams_at_once(spark, data_root, scale):
     base = os.path.join(data_root, scale)
