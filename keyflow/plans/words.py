@@ -215,8 +215,8 @@ def document_word_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", words(F.col("text")).alias("words"))
     docs = docs.where(F.size("words") > 0)
-    counts = materialize(docs.select("doc_id", F.size("words").alias("length"), F.explode("words").alias("word"))
-                         .groupBy("doc_id", "length", "word").agg(F.count("*").alias("n")))
-    spread = counts.groupBy("word").agg(F.count("*").alias("d"))
+    counts = (docs.select("doc_id", F.size("words").alias("length"), F.explode("words").alias("word"))
+              .groupBy("doc_id", "length", "word").agg(F.count("*").alias("n")))
+    spread = counts.groupBy("word").agg(F.count_if(F.col("n") > 0).alias("d"))  # reads n, so that Spark counts and shuffles once for both
     weight = F.col("n") / F.col("length") * F.ln(F.lit(docs.count()) / F.col("d"))
     return counts.join(spread, "word").select("doc_id", "word", "n", weight.alias("weight"))

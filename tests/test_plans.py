@@ -67,3 +67,8 @@ def test_sessions_shuffle_fragments_not_rows(spark, sf_small):
     plan = _plan(windowed.session_totals(spark, sf_small))
     scan_to_exchange = plan.split("Exchange hashpartitioning")[-1]
     assert "MapInArrow" in scan_to_exchange or "PythonMapInArrow" in scan_to_exchange
+
+
+def test_words_are_counted_and_shuffled_once_for_their_weights(spark, sf_small):
+    weights = words.document_word_weights(spark, sf_small)
+    assert "ReusedExchange" in _final_plan(weights)
