@@ -100,14 +100,15 @@ def clock_passes(rows: DataFrame, clock: DataFrame, limit: Column, name: str) ->
     kind = rows.select(F.struct(*rows.columns).alias("row")).schema["row"].dataType
     points = (rows.select(F.struct(*rows.columns).alias("row"), limit.alias("x"), F.lit(None).cast("long").alias("at"))
               .unionByName(steps.select(F.lit(None).cast(kind).alias("row"), F.col("high").alias("x"), F.col("arrival_ms").alias("at")))
-              .withColumn("minute", F.floor(F.col("x") / MINUTE_MS)).withColumn("day", F.floor(F.col("x") / DAY_MS)))
-    minutes = points.groupBy("day", "minute").agg(F.min("at").alias("at"))
+              .withColumn("minute", F.floor(F.col("x") / MINUTE_MS)))
+    day = F.floor(F.col("x") / DAY_MS).alias("day")
+    minutes = points.groupBy(day, "minute").agg(F.min("at").alias("at"))
     days = minutes.groupBy("day").agg(F.min("at").alias("at"))
 
     def above(order: str, *within: str) -> Column:
         return F.min("at").over(Window.partitionBy(*within).orderBy(F.desc(order)).rangeBetween(Window.unboundedPreceding, -1))
 
-    return (points.withColumn("in_minute", above("x", "minute")).where("row is not null")
+    return (points.withColumn("in_minute", above("x", "minute")).where("row is not null").select("*", day)
             .join(minutes.select("minute", above("minute", "day").alias("in_day")), "minute")
             .join(days.select("day", above("day").alias("in_days")), "day")
             .select("row.*", F.least("in_minute", "in_day", "in_days").alias(name)))

@@ -25,16 +25,17 @@ def most_at_once(intervals: DataFrame, keys: Sequence[str], start: str = "start_
     keys = list(keys)
     change = F.array(F.struct(F.col(start).alias("at"), F.lit(1).alias("change")), F.struct(F.col(end).alias("at"), F.lit(-1).alias("change")))
     rows = (intervals.select(*keys, F.inline(change)).where(F.col("at").isNotNull())
-            .groupBy(*keys, "at").agg(F.sum("change").alias("total"))
-            .select(*keys, "at", "total", F.struct(F.col("total").alias("n"), (-F.col("at")).alias("earliest")).alias("peak")))
+            .groupBy(*keys, "at").agg(F.sum("change").alias("total")))
+    peak = F.struct(F.col("total").alias("n"), (-F.col("at")).alias("earliest"))  # of an instant: not shuffled, as it follows from the others
     for stretch in (*STRETCHES, None):
         group = keys
         if stretch:
             rows, group = rows.withColumn("stretch", F.floor(F.col("at") / stretch)), [*keys, "stretch"]
         before = F.sum("total").over(Window.partitionBy(*group).orderBy("at").rowsBetween(Window.unboundedPreceding, -1))
-        open_now = F.struct((F.coalesce(before, F.lit(0)) + F.col("peak.n")).alias("n"), F.col("peak.earliest").alias("earliest"))
+        open_now = F.struct((F.coalesce(before, F.lit(0)) + peak["n"]).alias("n"), peak["earliest"].alias("earliest"))
         rows = (rows.withColumn("peak", open_now).groupBy(*group)
                 .agg(F.min("at").alias("at"), F.sum("total").alias("total"), F.max("peak").alias("peak")).drop("stretch"))
+        peak = F.col("peak")
     return rows.select(*keys, F.col("peak.n").alias("peak"), (-F.col("peak.earliest")).alias("peak_from"))
 
 

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from keyflow.operators import joins
+from keyflow.operators.sweeps import most_at_once
 from keyflow.plans import enrollments, keyed, revenue, windowed, words
 
 
@@ -72,3 +73,11 @@ def test_sessions_shuffle_fragments_not_rows(spark, sf_small):
 def test_words_are_counted_and_shuffled_once_for_their_weights(spark, sf_small):
     weights = words.document_word_weights(spark, sf_small)
     assert "ReusedExchange" in _final_plan(weights)
+
+
+def test_instants_are_shuffled_without_their_peaks(spark):
+    intervals = spark.range(9).selectExpr("id % 3 as k", "id as start_ms", "id + 4 as end_ms")
+    formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = most_at_once(intervals, ["k"])._jdf.queryExecution().explainString(formatted)
+    shuffled = re.findall(r"\) Exchange\s*\nInput \[\d+\]: (.*)", plan)
+    assert ["peak" in columns for columns in shuffled] == [False, False, True, True]
