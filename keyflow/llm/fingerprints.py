@@ -29,9 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm.components import connected_components
-from keyflow.llm.rows import bound_batches
 from keyflow.llm.words import slices
-from keyflow.session import materialize, ship_code
+from keyflow.session import bound_batches, materialize, ship_code
 
 SHINGLE = 3
 SEED = 42

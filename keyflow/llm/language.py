@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.llm.rows import bound_batches, field, pack_row, packed_schema, unpacked
+from keyflow.llm.rows import field, pack_row, packed_schema, unpacked
 from keyflow.llm.words import slices
-from keyflow.session import ship_code
+from keyflow.session import bound_batches, ship_code
 
 BUCKETS = 1 << 15
 ORDERS = (1, 2, 3)

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.rows import bound_batches, field, pack_row, packed_schema, unpacked
-from keyflow.session import materialize, ship_code
+from keyflow.llm.rows import field, pack_row, packed_schema, unpacked
+from keyflow.session import bound_batches, materialize, ship_code
 
 #: Words from which a repeated passage is removed.
 MIN_WORDS = 50

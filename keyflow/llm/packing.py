@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from keyflow.llm.rows import bound_batches, pack_row, packed_schema, unpacked
+from keyflow.llm.rows import pack_row, packed_schema, unpacked
 from keyflow.llm.words import slices
-from keyflow.session import materialize, ship_code
+from keyflow.session import bound_batches, materialize, ship_code
 
 #: Pieces that one task packs together; each such group leaves a few sequences partly filled.
 GROUP_PIECES = 200_000

@@ -22,9 +22,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.llm.rows import bound_batches
 from keyflow.llm.words import slices, text_bytes, word_hashes_in_parts, word_spans
-from keyflow.session import materialize, ship_code
+from keyflow.session import bound_batches, materialize, ship_code
 
 #: Occurrences from which a phrase is frequent.
 LEAST = 100

@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.rows import bound_batches, field, pack_row, packed_schema, unpacked
+from keyflow.llm.rows import field, pack_row, packed_schema, unpacked
 from keyflow.llm.words import mix, slices, text_bytes, windows, word_hashes, word_spans
-from keyflow.session import ship_code
+from keyflow.session import bound_batches, ship_code
 
 MIN_WORDS = 8
 #: A document fails when repeats cover more than this share of its words, or one repeat is longer than this share

@@ -22,9 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyflow.llm.rows import bound_batches
 from keyflow.llm.words import slices, text_bytes, word_hashes_in_parts, word_spans
-from keyflow.session import ship_code
+from keyflow.session import bound_batches, ship_code
 
 SEGMENT_BYTES = 8 << 20
 #: Queries that go over the index together.

@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.llm.rows import bound_batches, field, pack_row, packed_schema, unpacked
-from keyflow.session import ship_code
+from keyflow.llm.rows import field, pack_row, packed_schema, unpacked
+from keyflow.session import bound_batches, ship_code
 
 #: Learning uses at most so many examples of each label, those with the smallest hashes of their keys.
 EXAMPLES_PER_LABEL = 4000

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyflow.session import ship_code
+from keyflow.session import bound_batches, ship_code
 
 # Strict standard Base64: groups of four from A-Z a-z 0-9 + /, padding only at the end.
 STRICT_BASE64 = r"\A(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
@@ -216,7 +216,8 @@ def _request(cls, id_, device, badv, bapp, bcat, cur, tmax, fields):
 def _lists(col: pa.Array) -> list:
     """A list<string> column as Python lists (None where null), via offsets: ~10x faster than to_pylist."""
     offs = col.offsets.to_numpy()
-    vals = col.values.to_numpy(zero_copy_only=False)
+    vals = col.values[offs[0]:offs[-1]].to_numpy(zero_copy_only=False)
+    offs = offs - offs[0]
     valid = col.is_valid().to_numpy(zero_copy_only=False)
     return [vals[offs[i]:offs[i + 1]].tolist() if valid[i] else None for i in range(len(col))]
 
@@ -230,9 +231,20 @@ def _requests_of(batch: pa.RecordBatch, fields):
     return [_request(cls, *vals, fields) for vals in zip(*cols)]
 
 
+#: Records that are Python objects at a time: what a task holds does not grow with its batches.
+RECORDS_AT_ONCE = 500
+
+
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = RECORDS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def _encode_requests(keep: str, fields):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             payloads = [m.SerializeToString() for m in _requests_of(batch, fields)]
             yield pa.RecordBatch.from_arrays([batch.column(keep), pa.array(payloads, pa.binary())],
                                              names=[keep, "payload"])
@@ -242,13 +254,14 @@ def _encode_requests(keep: str, fields):
 def encode_bid_requests(df: DataFrame, keep: str = "id", layout: str = "full") -> DataFrame:
     """``(keep, payload)``: each typed request as version 1 record bytes under ``layout``."""
     ship_code(df.sparkSession)
+    bound_batches(df.sparkSession)
     schema = T.StructType([df.schema[keep], T.StructField("payload", T.BinaryType())])
     cols = list(dict.fromkeys([keep, "id", "device", "badv", "bapp", "bcat", "cur", "tmax"]))
     return df.select(*cols).mapInArrow(_encode_requests(keep, LAYOUTS[layout]), schema)
 
 
 def _request_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         out = {f"{name}_bytes": [m.ByteSize() for m in _requests_of(batch, f)] for name, f in LAYOUTS.items()}
         yield pa.RecordBatch.from_pydict(out, schema=pa.schema([(k, pa.int64()) for k in out]))
 
@@ -256,6 +269,7 @@ def _request_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def encoded_sizes(df: DataFrame) -> DataFrame:
     """Per request, its encoded size under every layout (``full_bytes``, ``core_bytes``)."""
     ship_code(df.sparkSession)
+    bound_batches(df.sparkSession)
     schema = T.StructType([T.StructField(f"{n}_bytes", T.LongType()) for n in LAYOUTS])
     return df.select("id", "device", "badv", "bapp", "bcat", "cur", "tmax").mapInArrow(_request_sizes, schema)
 

@@ -9,6 +9,7 @@ import random
 import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from google.protobuf.json_format import MessageToDict
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from keyflow.plans import bid_requests as br
 from keyflow.plans import purchases
 from keyflow.sources import tfrecord
-from keyflow.sources.records import build_request, message_class, summary_class
+from keyflow.sources.records import _encode_requests, build_request, message_class, summary_class
 
 
 def _typed_rows(spark, base):
@@ -71,6 +72,16 @@ def test_base64_export_decodes_to_the_input(spark, sf_mid, scratch):
     assert sorted(x.value for x in written.collect()) == sorted(r.line for r in out.collect())
 
 
+def test_a_task_turns_few_records_at_a_time_into_objects():
+    text, texts = pa.string(), pa.list_(pa.string())
+    rows = [{"id": str(i), "device": {"os": "x"}, "badv": None if i % 3 else [str(i), None], "bapp": [], "bcat": ["a"] * (i % 4), "cur": [], "tmax": i}
+            for i in range(1200)]
+    schema = pa.schema([("id", text), ("device", pa.struct([("os", text)])), *((c, texts) for c in ("badv", "bapp", "bcat", "cur")), ("tmax", pa.int32())])
+    encoded = list(_encode_requests("id", None)([pa.RecordBatch.from_pylist(rows, schema)]))
+    assert max(map(len, encoded)) <= 500
+    assert [x for batch in encoded for x in batch["payload"].to_pylist()] == [build_request(row).SerializeToString() for row in rows]
+
+
 def test_encoding_matches_protobuf_field_by_field(spark, sf_small):
     rows = _typed_rows(spark, sf_small)
     enc = {r.id: bytes(r.payload) for r in br.encoded_requests(spark, sf_small).collect()}
