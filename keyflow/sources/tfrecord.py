@@ -111,7 +111,7 @@ def frames(payloads: list[bytes]) -> bytes:
     return b"".join(part for i, header, payload in zip(at, headers, payloads) for part in (header, checks[0][i:i + 4], payload, checks[1][i:i + 4]))
 
 
-def portions(payloads: Iterable[bytes], size: int = 8 << 20) -> Iterator[list[bytes]]:
+def portions(payloads: Iterable[bytes], size: int = 2 << 20) -> Iterator[list[bytes]]:
     """Payloads in lists of about ``size`` bytes; a longer one ends its list."""
     own, held = [], 0
     for payload in payloads:
