@@ -316,7 +316,7 @@ def _decode_batches(reader_version: int | None):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = DECODED.names
-        for batch in batches:
+        for batch in in_slices(batches):
             cols = {n: [] for n in names}
             ids = batch.column("line_id").to_pylist()
             versions = batch.column("version").to_pylist()
@@ -380,6 +380,7 @@ def decode_bid_requests(lines: DataFrame, reader_version: int | None = None, kee
     record's own bytes.
     """
     ship_code(lines.sparkSession)
+    bound_batches(lines.sparkSession)
     payload = strict_base64_bytes(F.col("value"))
     prepared = lines.select("line_id", version_from_path(F.col("path")).alias("version"), payload.alias("payload"),
                             *(payload.alias(name) if name == "record" else F.col(name) for name in keep))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from keyflow.plans import bid_requests as br
 from keyflow.plans import purchases
 from keyflow.sources import tfrecord
-from keyflow.sources.records import _encode_requests, build_request, message_class, summary_class
+from keyflow.sources.records import _decode_batches, _encode_requests, build_request, message_class, summary_class
 
 
 def _typed_rows(spark, base):
@@ -80,6 +80,9 @@ def test_a_task_turns_few_records_at_a_time_into_objects():
     encoded = list(_encode_requests("id", None)([pa.RecordBatch.from_pylist(rows, schema)]))
     assert max(map(len, encoded)) <= 500
     assert [x for batch in encoded for x in batch["payload"].to_pylist()] == [build_request(row).SerializeToString() for row in rows]
+    lines = pa.record_batch({"line_id": list(range(1200)), "version": [1] * 1200, "payload": [x for batch in encoded for x in batch["payload"].to_pylist()]})
+    decoded = list(_decode_batches(None)([lines]))
+    assert max(map(len, decoded)) <= 500 and [x for batch in decoded for x in batch["id"].to_pylist()] == [row["id"] for row in rows]
 
 
 def test_encoding_matches_protobuf_field_by_field(spark, sf_small):
