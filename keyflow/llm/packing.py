@@ -34,11 +34,20 @@ STRETCH = 2000
 #: A document has fewer pieces than 2 to this power.
 _PIECE_BITS = 22
 #: Chunks whose ids a process remembers: up to this many used lately, and as many before them.
-_CACHED_CHUNKS = 700_000
-_CHUNKS = re.compile(r" (?=\S)")
+_CACHED_CHUNKS = 300_000
+#: Chunks that are encoded as one text.
+_CHUNKS_AT_ONCE = 500
+_CHUNKS, _WIDE_GAP = re.compile(r" (?=\S)"), re.compile(r" (?!\S)")
+#: What stands for a space in the vocabulary of byte-level pair encodings.
+_SPACE_SIGN = "\u0120"
 _encoders: dict[str, Callable[[list[str]], list[bytes]]] = {}
 
 
+def chunks(text: str) -> list[str]:
+    """``text`` cut at each space that stands before a visible character."""
+    return _CHUNKS.split(text) if _WIDE_GAP.search(text) else text.split(" ")
+
+
 def encoder(path: str) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their token ids, as little-endian unsigned 32-bit integers.
 
@@ -54,22 +63,41 @@ def encoder(path: str) -> Callable[[list[str]], list[bytes]]:
 
     tokenizer = Tokenizer.from_file(path)
     special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    after_space = np.zeros(max(tokenizer.get_vocab().values()) + 1, bool)
+    after_space[[i for token, i in tokenizer.get_vocab().items() if token.startswith(_SPACE_SIGN)]] = True
     recent: dict[str, bytes] = {}
     older: dict[str, bytes] = {}
 
+    def encode_apart(texts: list[str]) -> list[bytes]:
+        return [array("I", found.ids).tobytes() for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_chunks(some: list[str]) -> list[bytes]:
+        """The ids of each chunk and the space before it, encoded as one text and parted where a token begins with a space."""
+        text = " " + " ".join(some)
+        if not any(token in text for token in special):
+            ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            starts = (4 * np.flatnonzero(after_space[ids])).tolist()
+            if len(starts) == len(some):
+                found = ids.tobytes()
+                return [found[start:stop] for start, stop in zip(starts, [*starts[1:], len(found)])]
+        return encode_apart([" " + chunk for chunk in some])
+
     def encode(texts: list[str]) -> list[bytes]:
         nonlocal recent, older
         if len(recent) > _CACHED_CHUNKS:
             recent, older = {}, recent
-        parts = [[text] if any(token in text for token in special) else _CHUNKS.split(text) for text in texts]
-        firsts = [part.pop(0) for part in parts]
+        parts = [[text] if any(token in text for token in special) else chunks(text) for text in texts]
+        firsts = encode_apart([part.pop(0) for part in parts])
         missing = set(chain.from_iterable(parts)).difference(recent)
         recent.update((chunk, older[chunk]) for chunk in missing.intersection(older))
         unseen = [chunk for chunk in missing if chunk not in recent]
-        new = tokenizer.encode_batch_fast([" " + chunk for chunk in unseen] + firsts, add_special_tokens=False)
-        ids = [array("I", found.ids).tobytes() for found in new]
-        recent.update(zip(unseen, ids))
-        encoded = [b"".join([first, *map(recent.__getitem__, part)]) for first, part in zip(ids[len(unseen):], parts)]
+        spaced = [chunk for chunk in unseen if " " in chunk]
+        recent.update(zip(spaced, encode_apart([" " + chunk for chunk in spaced])))
+        plain = [chunk for chunk in unseen if " " not in chunk]
+        for i in range(0, len(plain), _CHUNKS_AT_ONCE):
+            part = plain[i:i + _CHUNKS_AT_ONCE]
+            recent.update(zip(part, encode_chunks(part)))
+        encoded = [b"".join([first, *map(recent.__getitem__, part)]) for first, part in zip(firsts, parts)]
         for chunk in unseen:
             if len(chunk) > 64:
                 del recent[chunk]

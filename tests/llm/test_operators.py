@@ -177,6 +177,34 @@ def test_packing_round_trip(spark, docs):
         assert at <= 1024
 
 
+def test_new_words_are_encoded_together(monkeypatch):
+    import tokenizers
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    calls = []
+
+    class Counting:
+        """A tokenizer that notes how many texts it is given."""
+
+        def __init__(self, inner):
+            self.inner = inner
+
+        def __getattr__(self, name):
+            return getattr(self.inner, name)
+
+        def encode_batch_fast(self, texts, **options):
+            calls.append(len(texts))
+            return self.inner.encode_batch_fast(texts, **options)
+
+    inner = tokenizers.Tokenizer.from_file(path)
+    monkeypatch.setattr(tokenizers, "Tokenizer", type("Tokenizer", (), {"from_file": staticmethod(lambda _: Counting(inner))}))
+    monkeypatch.setattr(packing, "_encoders", {})
+    texts = [" ".join(f"w{i * j}é's\nx" for j in range(200)) + "  y \u00a0z " for i in range(20)]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in packing.encoder(path)(texts)]
+    assert found == [inner.encode(text, add_special_tokens=False).ids for text in texts]
+    assert sum(calls) < 100
+
+
 def test_sequences_follow_the_mix(spark):
     # Texts of "big" are short and those of "small" long; "small" is used up after about 2,500 of 6,600 documents.
     rows = [(i, " ".join(prose(i, 200 if i % 11 == 0 else 40)), "small" if i % 11 == 0 else "big") for i in range(6600)]
