@@ -98,7 +98,7 @@ def test_session_fragments_equal_a_sequential_scan(spark, data, parts):
                  for r in session_totals(df.repartition(parts), ["key"], "ms", "value", gap).collect())
     want = []
     for key in {k for k, _, _ in data}:
-        rows = sorted((m * 60_000, v) for k, m, v in data if k == key)
+        rows = sorted(((m * 60_000, v) for k, m, v in data if k == key), key=lambda row: row[0])
         start = prev = rows[0][0]
         total = n = 0
         for t, v in rows:
