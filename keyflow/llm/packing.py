@@ -13,7 +13,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +35,9 @@ STRETCH = 2000
 _PIECE_BITS = 22
 #: Chunks whose ids a process remembers: up to this many used lately, and as many before them.
 _CACHED_CHUNKS = 300_000
-#: Chunks that are encoded as one text.
-_CHUNKS_AT_ONCE = 500
 _CHUNKS, _WIDE_GAP = re.compile(r" (?=\S)"), re.compile(r" (?!\S)")
+#: A word of Latin letters that a chunk begins with, where what follows is surely no letter.
+_WORD = re.compile(r"[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+(?=[\x00-@\[-`{-\x7F]|\Z)")
 #: What stands for a space in the vocabulary of byte-level pair encodings.
 _SPACE_SIGN = "\u0120"
 _encoders: dict[str, Callable[[list[str]], list[bytes]]] = {}
@@ -53,55 +53,60 @@ def encoder(path: str) -> Callable[[list[str]], list[bytes]]:
 
     Byte-level pair encodings of this family never join text across a space
     that stands before a visible character, so a text is cut there and the ids
-    of short chunks are remembered. A text that holds one of the tokenizer's own
-    special strings is encoded in one piece.
+    of short chunks are remembered. Nor do they join a word with the punctuation
+    after it, so the word is encoded once for all that may follow. A text that
+    holds one of the tokenizer's own special strings is encoded in one piece.
     """
     if path in _encoders:
         return _encoders[path]
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel
 
     tokenizer = Tokenizer.from_file(path)
     special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    after_space = np.zeros(max(tokenizer.get_vocab().values()) + 1, bool)
-    after_space[[i for token, i in tokenizer.get_vocab().items() if token.startswith(_SPACE_SIGN)]] = True
-    recent: dict[str, bytes] = {}
-    older: dict[str, bytes] = {}
+    normalizer, split, model = tokenizer.normalizer, tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model
+    whole_words = normalizer is None and isinstance(tokenizer.pre_tokenizer, ByteLevel)
+    spell = ByteLevel(add_prefix_space=True, use_regex=False).pre_tokenize_str
 
-    def encode_apart(texts: list[str]) -> list[bytes]:
+    def whole_ids(texts: list[str]) -> list[bytes]:
         return [array("I", found.ids).tobytes() for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode_chunks(some: list[str]) -> list[bytes]:
-        """The ids of each chunk and the space before it, encoded as one text and parted where a token begins with a space."""
-        text = " " + " ".join(some)
-        if not any(token in text for token in special):
-            ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-            starts = (4 * np.flatnonzero(after_space[ids])).tolist()
-            if len(starts) == len(some):
-                found = ids.tobytes()
-                return [found[start:stop] for start, stop in zip(starts, [*starts[1:], len(found)])]
-        return encode_apart([" " + chunk for chunk in some])
+    def ids_of(spelled: list[tuple]) -> bytes:
+        return array("I", [token.id for word, _ in spelled for token in model.tokenize(word)]).tobytes()
+
+    @lru_cache(10_000)
+    def rest_ids(text: str) -> bytes:
+        return ids_of(split(normalizer.normalize_str(text) if normalizer else text))
+
+    class Remembered(dict):
+        """The ids of each chunk and the space before it, found when first asked for."""
+
+        def __missing__(self, chunk: str) -> bytes:
+            if len(chunk) > 64:
+                return whole_ids([" " + chunk])[0]
+            ids = older.get(chunk)
+            if ids is None:
+                word = _WORD.match(chunk) if whole_words else None
+                if word is None:
+                    ids = rest_ids(" " + chunk)
+                elif word.end() < len(chunk):  # "word," and "word.\nNext" share the ids of "word"
+                    ids = self[word[0]] + rest_ids(chunk[word.end():])
+                else:
+                    ids = ids_of([(_SPACE_SIGN + chunk, None)] if chunk.isascii() else spell(chunk))
+            if "\n" not in chunk:
+                self[chunk] = ids
+            return ids
+
+    recent, older = Remembered(), {}
 
     def encode(texts: list[str]) -> list[bytes]:
         nonlocal recent, older
         if len(recent) > _CACHED_CHUNKS:
-            recent, older = {}, recent
+            recent, older = Remembered(), dict(recent)
         parts = [[text] if any(token in text for token in special) else chunks(text) for text in texts]
-        firsts = encode_apart([part.pop(0) for part in parts])
-        missing = set(chain.from_iterable(parts)).difference(recent)
-        recent.update((chunk, older[chunk]) for chunk in missing.intersection(older))
-        unseen = [chunk for chunk in missing if chunk not in recent]
-        spaced = [chunk for chunk in unseen if " " in chunk]
-        recent.update(zip(spaced, encode_apart([" " + chunk for chunk in spaced])))
-        plain = [chunk for chunk in unseen if " " not in chunk]
-        for i in range(0, len(plain), _CHUNKS_AT_ONCE):
-            part = plain[i:i + _CHUNKS_AT_ONCE]
-            recent.update(zip(part, encode_chunks(part)))
-        encoded = [b"".join([first, *map(recent.__getitem__, part)]) for first, part in zip(firsts, parts)]
-        for chunk in unseen:
-            if len(chunk) > 64:
-                del recent[chunk]
-        return encoded
+        firsts = whole_ids([part.pop(0) for part in parts])
+        return [b"".join([first, *map(recent.__getitem__, part)]) for first, part in zip(firsts, parts)]
 
     _encoders[path] = encode
     return encode

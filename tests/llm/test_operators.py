@@ -205,6 +205,33 @@ def test_new_words_are_encoded_together(monkeypatch):
     assert sum(calls) < 100
 
 
+def test_a_word_is_encoded_once_whatever_follows_it(monkeypatch):
+    import tokenizers
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    inner, words = tokenizers.Tokenizer.from_file(path), []
+
+    class Noting:
+        """A tokenizer, or its model, that notes the words which the model is given."""
+
+        def __init__(self, inner):
+            self.inner = inner
+
+        def __getattr__(self, name):
+            return Noting(self.inner.model) if name == "model" else getattr(self.inner, name)
+
+        def tokenize(self, word):
+            words.append(word)
+            return self.inner.tokenize(word)
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", type("Tokenizer", (), {"from_file": staticmethod(lambda _: Noting(inner))}))
+    monkeypatch.setattr(packing, "_encoders", {})
+    texts = ["A harbour, a harbour. The harbour!\nHarbour harbour's h\u00e4rbour; harbour\u00e9 harbour  ", "No harbour? harbour"]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in packing.encoder(path)(texts)]
+    assert found == [inner.encode(text, add_special_tokens=False).ids for text in texts]
+    assert words.count("\u0120harbour") == 1
+
+
 def test_sequences_follow_the_mix(spark):
     # Texts of "big" are short and those of "small" long; "small" is used up after about 2,500 of 6,600 documents.
     rows = [(i, " ".join(prose(i, 200 if i % 11 == 0 else 40)), "small" if i % 11 == 0 else "big") for i in range(6600)]
