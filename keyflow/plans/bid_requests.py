@@ -8,8 +8,6 @@ version 2 for migration; lines that do not decode are quarantined.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from google.protobuf.descriptor import Descriptor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +17,7 @@ from keyflow.operators.rows import flat_map
 from keyflow.session import materialize, run_dir, ship_code
 from keyflow.sources import tfrecord
 from keyflow.sources.evolution import ListFields, enum_values, read_with
+from keyflow.sources.joined import one_file
 from keyflow.sources.records import (base64_line, decode_bid_requests, decode_one, encode_bid_requests,
                                      encoded_sizes, message_class)
 from keyflow.sources.tables import read_table
@@ -191,16 +190,11 @@ def compare_formats(spark: SparkSession, base_dir: str, out_dir: str | None = No
     out = out_dir or run_dir(spark, "compare_formats")
     enc = materialize(encoded_requests(spark, base_dir))
     b64 = enc.select(base64_line(F.col("payload")).alias("line"))
-    # Each write is a single-shard job. The two text writes run in helper threads while
-    # this thread writes the TFRecord files (the Python data source is resolved here).
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        text_writes = [pool.submit(write_text, b64, "line", f"{out}/base64", num_shards=1),
-                       pool.submit(write_text, b64, "line", f"{out}/base64_gzip", num_shards=1,
-                                   compression="gzip")]
-        tfrecord.write_tfrecord(enc, "payload", f"{out}/tfrecord", num_shards=1)
-        tfrecord.write_tfrecord(enc, "payload", f"{out}/tfrecord_gzip", num_shards=1, compression="gzip")
-        for f in text_writes:
-            f.result()
+    for suffix, compression in (("", None), ("_gzip", "gzip")):
+        with one_file(spark, f"{out}/base64{suffix}") as parts:
+            write_text(b64, "line", parts, compression=compression)
+        with one_file(spark, f"{out}/tfrecord{suffix}") as parts:
+            tfrecord.write_tfrecord(enc, "payload", parts, compression=compression)
     sizes = None
     for fmt in ("base64", "base64_gzip", "tfrecord", "tfrecord_gzip"):
         one = (spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(f"{out}/{fmt}")

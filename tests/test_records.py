@@ -7,16 +7,19 @@ import math
 import os
 import random
 import tracemalloc
+import zlib
 from collections import Counter
 
 import pyarrow as pa
 import pytest
 from google.protobuf.json_format import MessageToDict
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from keyflow.plans import bid_requests as br
 from keyflow.plans import purchases
 from keyflow.sources import tfrecord
+from keyflow.sources.joined import copy_pieces, ranges_of
 from keyflow.sources.records import _decode_batches, _encode_requests, build_request, message_class, summary_class
 
 
@@ -137,6 +140,57 @@ def test_compare_formats_sizes_and_read_back(spark, sf_small, scratch):
         assert sorted(bytes(x.payload) for x in back) == sorted(enc)
 
 
+def _gzip_members(data):
+    members = []
+    while data:
+        member = zlib.decompressobj(wbits=31)
+        members.append(member.decompress(data))
+        data = member.unused_data
+    return members
+
+
+def test_compare_formats_writes_each_shard_by_several_tasks(spark, scratch):
+    # Made-up requests for the test.
+    rows = [(f"r{i}", ("iOS", str(i), i % 4), [f"a{i}"], ["b"] * (i % 5), None, ["USD"], i) for i in range(300)]
+    lists = ", ".join(f"{c} array<string>" for c in ("badv", "bapp", "bcat", "cur"))
+    df = spark.createDataFrame(rows, f"id string, device struct<os: string, ifa: string, devicetype: int>, {lists}, tmax int")
+    for i in range(16):  # files of one task each
+        df.where(F.col("tmax") % 16 == i).coalesce(1).write.mode("append").parquet(f"{scratch}/bid_requests.parquet")
+    br.compare_formats(spark, scratch, out_dir=f"{scratch}/out")
+    want = sorted(bytes(r.payload) for r in br.encoded_requests(spark, scratch).collect())
+    for fmt in ("base64", "base64_gzip", "tfrecord", "tfrecord_gzip"):
+        (name,) = [n for n in os.listdir(f"{scratch}/out/{fmt}") if not n.startswith("_SUCCESS")]
+        with open(f"{scratch}/out/{fmt}/{name}", "rb") as f:
+            members = _gzip_members(f.read()) if fmt.endswith("gzip") else []
+        assert name.startswith("part-") and (len(members) > 1 or not fmt.endswith("gzip"))
+        if fmt.startswith("base64"):
+            found = [base64.b64decode(x.value) for x in spark.read.text(f"{scratch}/out/{fmt}").collect()]
+        else:
+            found = [bytes(x.payload) for x in tfrecord.read_tfrecord(spark, f"{scratch}/out/{fmt}").collect()]
+        assert sorted(found) == want
+
+
+def test_compare_formats_without_requests(spark, sf_small, scratch):
+    spark.read.parquet(f"{sf_small}/bid_requests.parquet").limit(0).write.parquet(f"{scratch}/bid_requests.parquet")
+    sizes = {r.format: r.bytes for r in br.compare_formats(spark, scratch, out_dir=f"{scratch}/out").collect()}
+    assert sizes["base64"] == sizes["tfrecord"] == 0 and len(sizes) == 4
+
+
+@pytest.mark.parametrize("in_order", [False, True])
+def test_ranges_of_parts_fill_one_file(tmp_path, in_order):
+    parts = [bytes([65 + i]) * n for i, n in enumerate((25, 0, 3, 4, 10, 1))]
+    for i, part in enumerate(parts):
+        (tmp_path / str(i)).write_bytes(part)
+    (tmp_path / "whole").write_bytes(b"")
+    # A file system of another type stands for storage that takes no ranges.
+    system, root = (fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), "") if in_order else (fs.LocalFileSystem(), f"{tmp_path}/")
+    ranges = ranges_of([(f"{root}{i}", len(part)) for i, part in enumerate(parts)], None if in_order else 10)
+    assert len(ranges) == 1 if in_order else max(sum(n for *_, n in own) for own in ranges) < 20
+    for own in [*reversed(ranges), ranges[0]]:  # in any order, and one of them twice
+        copy_pieces(system, f"{root}whole", own)
+    assert (tmp_path / "whole").read_bytes() == b"".join(parts)
+
+
 def test_json_export_matches_protobuf_json(spark, sf_small, scratch):
     out = {r.id: r.json for r in br.export_bid_requests_json(spark, sf_small, out_dir=scratch).collect()}
     for r in _typed_rows(spark, sf_small):
